@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from railtally.functions.basics import ColumnOrName
 
@@ -16,14 +16,14 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
 
     A field whose value does not fit its type is null while the others survive. ``from_json`` alone
     gives the same all-null struct for ``{}`` and for garbage, and ignores whatever follows a closed
-    object. So the text is parsed inside an outer object, ahead of a closing field that the parser
-    reaches only if the text is whole.
+    object. So the text is parsed inside an outer object, ahead of a closing key that is the very
+    next thing read only if the text is whole.
     """
-    size = F.octet_length(text)
-    framed = F.concat(F.lit('{"object":'), text, F.lit(',"size":'), size.cast("string"), F.lit("}"))
-    frame = StructType().add("object", schema).add("size", IntegerType())
-    parsed = F.array(F.from_json(framed, frame, _STRICT))
-    return F.get(F.filter(parsed, lambda outer: outer["size"] == size), 0)["object"]
+    closing_key = F.octet_length(text).cast("string")
+    framed = F.concat(F.lit('{"object":'), text, F.lit(',"'), closing_key, F.lit('":null}'))
+    parsed = F.array(F.from_json(framed, MapType(StringType(), schema), _STRICT))
+    whole = F.filter(parsed, lambda outer: F.get(F.map_keys(outer), 1) == closing_key)
+    return F.get(whole, 0)["object"]
 
 
 def unquoted_integer(variant: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The column rules in DuckDB SQL, written for clarity. The other ``*_sql`` modules build on them."""
+"""The column rules in plain DuckDB SQL. The other ``*_sql`` modules build on them."""
 
 
 def valid_time(text: str) -> str:
@@ -67,7 +67,8 @@ def last_rows(table: str, order: str) -> str:
     """The first row by ``order`` of each run and origin."""
     return f"""(SELECT * FROM {table}
         WHERE run_ymd IS NOT NULL AND trn_no IS NOT NULL AND dptre_stn_nm IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY run_ymd, trn_no, dptre_stn_nm ORDER BY {order}) = 1)"""
+        QUALIFY row_number()
+            OVER (PARTITION BY run_ymd, trn_no, dptre_stn_nm ORDER BY {order}) = 1)"""
 
 
 def with_trip_times(plans: str) -> str:
@@ -97,7 +98,7 @@ def with_status(rows: str) -> str:
 
 
 def with_clock_status(rows: str) -> str:
-    """The same for ``rows`` with the clocks ``plan_dep`` and ``plan_arr`` and a timestamp ``now``."""
+    """The same for ``rows`` with clocks ``plan_dep`` and ``plan_arr`` and a timestamp ``now``."""
     dep, arr = real_clock_minutes("plan_dep"), real_clock_minutes("plan_arr")
     return with_status(f"""(SELECT *, now::DATE + to_minutes({dep}) AS dep,
         now::DATE + to_minutes({arr} + CASE WHEN {arr} < {dep} THEN 1440 ELSE 0 END) AS arr

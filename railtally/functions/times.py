@@ -25,7 +25,7 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\.\d{1,6}\z"
 _DATE_TEXT = r"\A(?!0000)\d{8}\z"
 _CLOCK_TEXT = r"\A(?:[01]\d|2[0-3]):[0-5]\d\z"
 
-# Counting from the first day of the calendar keeps every count positive, so truncating rounds down.
+# Counts start on the first day of the calendar. None is negative, so truncating is flooring.
 _FIRST_MOMENT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -157,6 +157,14 @@ def service_date_text(day: date, days_later: int = 0) -> str:
     return f"{day + timedelta(days=days_later):%Y%m%d}"
 
 
+def is_service_date(text: str) -> bool:
+    """Whether a Python text is eight digits that name a date."""
+    try:
+        return date.fromisoformat(text).isoformat().replace("-", "") == text
+    except ValueError:
+        return False
+
+
 def _in_zone(instant: datetime, zone: str) -> datetime:
     aware = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
     return aware.astimezone(ZoneInfo(zone)).replace(tzinfo=None)

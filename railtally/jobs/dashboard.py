@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.concurrency import run_each
-from railtally.jobs.publishing import jobs_in_folder, landed_dates
+from railtally.jobs.publishing import DailyJobs, jobs_in_folder, landed_dates
 from railtally.plans import dashboard
 from railtally.plans.boards import live_view
 from railtally.schemas import BOARD, DELAY, MAIN_STATION, SCHEDULE
 from railtally.sources.inputs import has_table, read_table, read_tables
 from railtally.sources.tables import serving_table, store
-from railtally.streaming.ingest import start_ingest
+from railtally.streaming.ingest import ServingTable, run_ingest
 from railtally.workspace import new_folder, scratch_scope
 
 
@@ -49,18 +49,19 @@ def refresh_dashboard(
 
 
 def pages_to_line_ranking(
-    pages: DataFrame, folder: str, dates: Collection[str] | None = None, station: str = MAIN_STATION
+    pages: DataFrame,
+    jobs: DailyJobs,
+    table: ServingTable,
+    checkpoints: str,
+    dates: Collection[str] | None = None,
+    station: str = MAIN_STATION,
 ) -> DataFrame:
-    """Publish the delays of ``dates``, ingest them, and rank the lines in the stored table.
+    """Publish the delays of ``dates``, ingest them into ``table``, and rank the lines in it.
 
-    Topic, ledger, checkpoint and table all live in ``folder``, so a rerun adds only new dates.
+    The ledger and the checkpoint see to it that a rerun adds only what is new.
     """
-    spark = pages.sparkSession
-    jobs = jobs_in_folder(spark, folder)
     jobs.analyse_delays(pages, dates, station)
-    table = serving_table(spark, folder, DELAY)
-    checkpoint = f"{folder}/checkpoints/{DELAY.table}"
-    start_ingest(jobs.broker.subscribe(DELAY), DELAY, table, checkpoint).awaitTermination()
+    run_ingest(jobs.broker.subscribe, {DELAY: table}, checkpoints)
     return dashboard.line_mean_delay(table.read()).drop("total_delay")
 
 
@@ -73,4 +74,6 @@ def query_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_source_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "response_pages")
-    return pages_to_line_ranking(pages, new_folder(spark, "chain"), landed_dates(pages))
+    folder = new_folder(spark, "chain")
+    jobs, table = jobs_in_folder(spark, folder), serving_table(spark, folder, DELAY)
+    return pages_to_line_ranking(pages, jobs, table, f"{folder}/checkpoints", landed_dates(pages))

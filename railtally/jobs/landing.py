@@ -25,11 +25,12 @@ def land_dates(
     feeds: Sequence[int] = (1,),
     stops_from: str | None = None,
 ) -> None:
-    """Land the timetables of ``dates``, and the stops of the trains that start at ``stops_from``."""
+    """Land the timetables of ``dates``, and the stops of trains that start at ``stops_from``."""
     plan_pages = land_pages(service, plan_requests(landed.spark, dates, feeds), landed)
     if stops_from is not None:
         trains = scan_items(scans_of(plan_pages, PLAN, service.max_pages)).where(
             (F.col("item.dptre_stn_nm") == stops_from) & F.col("item.trn_no").isNotNull()
         )
-        requests = trains.select(F.lit(STOPS).alias("endpoint"), "feed_id", "run_ymd", "item.trn_no")
+        endpoint = F.lit(STOPS).alias("endpoint")
+        requests = trains.select(endpoint, "feed_id", "run_ymd", "item.trn_no")
         land_pages(service, requests, landed)

@@ -50,8 +50,7 @@ def backfill_delays(
         F.lit(DELAY.data_type).alias("data_type"),
         to_utc(F.current_timestamp()).alias("created_at"),
     )
-    with scratch_scope(table.spark):
-        without_rows = sorted(set(dates) - set(table.replace_dates(rows)))
+    without_rows = sorted(set(dates) - set(table.replace_dates(rows, dates)))
     for run_ymd in without_rows:
         log.warning("backfill gave no rows for %s, which keeps what was stored", run_ymd)
     return without_rows
@@ -71,10 +70,11 @@ def compact(table: DatedTable, quarantine_path: str) -> Compaction:
     return outcome
 
 
-def start_merge_target(delays: DataFrame, path: str) -> DatedTable:
-    """Write the current row of each run and origin in ``delays`` as a table to merge into."""
+def merge_target(delays: DataFrame, path: str) -> DatedTable:
+    """The table of current delays at ``path``. A new one starts with those in ``delays``."""
     target = DatedTable(delays.sparkSession, path, MERGED_DELAYS)
-    target.replace(current_rows(delays).withColumn("merge_action", F.lit("kept")))
+    if target.read().isEmpty():
+        target.replace(current_rows(delays).withColumn("merge_action", F.lit("kept")))
     return target
 
 
@@ -140,6 +140,6 @@ def query_delay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of the delay table with all delay messages merged in."""
     delays, messages = read_tables(spark, data_dir, "train_delay", "topic_messages")
     folder = new_folder(spark, "merge")
-    target = start_merge_target(delays, f"{folder}/current_delays")
+    target = merge_target(delays, f"{folder}/current_delays")
     merge_delay_messages(target, messages, f"{folder}/set_aside")
     return target.read().select(*DELAY_FIELDS, "merge_action")

@@ -11,7 +11,8 @@ _PLAN_COLUMNS, _DELAY_COLUMNS = ", ".join(PLAN_FIELDS), ", ".join(DELAY_FIELDS)
 _KEY = "run_ymd, trn_no, dptre_stn_nm"
 
 _REQUESTED_PLANS = f"""({PLAN_SCAN_ROWS})
-    JOIN (SELECT DISTINCT scan_id, feed_id, run_ymd AS requested FROM response_pages) USING (scan_id)"""
+    JOIN (SELECT DISTINCT scan_id, feed_id, run_ymd AS requested FROM response_pages)
+    USING (scan_id)"""
 
 _LAST_SCANNED_PLANS = f"""(
     SELECT * REPLACE (requested AS run_ymd) FROM {_REQUESTED_PLANS}
@@ -34,7 +35,9 @@ SELECT *, 'delay_analysis' AS data_type FROM {_MAIN_STATION_DELAYS}
 WHERE run_ymd NOT IN (SELECT run_ymd FROM publish_ledger WHERE job = 'delay_analysis')
 """
 
-LINE_RANKING_FROM_PAGES = f"SELECT * EXCLUDE (total_delay) FROM ({line_ranking(_MAIN_STATION_DELAYS)})"
+LINE_RANKING_FROM_PAGES = f"""
+SELECT * EXCLUDE (total_delay) FROM ({line_ranking(_MAIN_STATION_DELAYS)})
+"""
 
 SCHEDULE_MESSAGES = f"""
 SELECT src_seq, 'train-schedule' AS topic,

@@ -108,10 +108,9 @@ def backtest_arrival_delays(delays: DataFrame, held_out_days: int = HELD_OUT_DAY
 
 
 def _plausible_delays(delays: DataFrame) -> DataFrame:
-    departure, arrival = (
-        F.col(name).between(-PLAUSIBLE_DELAY, PLAUSIBLE_DELAY) for name in ("dep_delay", "arr_delay")
-    )
-    return current_delays(delays).where(departure & arrival)
+    bounds = -PLAUSIBLE_DELAY, PLAUSIBLE_DELAY
+    plausible = F.col("dep_delay").between(*bounds) & F.col("arr_delay").between(*bounds)
+    return current_delays(delays).where(plausible)
 
 
 def _split_by_date(runs: DataFrame, held_out_days: int) -> tuple[DataFrame, DataFrame]:

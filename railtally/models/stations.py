@@ -37,7 +37,7 @@ def station_profiles(stops: DataFrame) -> DataFrame:
 
 
 def station_profile_clusters(stops: DataFrame, groups: int = 4) -> DataFrame:
-    """Each station's ``cluster_no`` in a k-means grouping of the profiles, all weighing the same."""
+    """Each station's ``cluster_no`` by k-means on the profiles. All stations weigh the same."""
     stations = materialize(station_profiles(stops))
     shapes, found = materialize_measuring(stations.groupBy("profile").count(), shapes=F.count("*"))
     if found["shapes"] < 2:
@@ -54,9 +54,9 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def _fit(shapes: DataFrame, groups: int) -> KMeansModel:
     """Cluster the distinct profiles, starting afresh in the rare case that a group stays empty."""
+    means = KMeans(k=groups, weightCol="count", predictionCol="cluster_no", maxIter=50)
     for seed in _SEEDS:
-        means = KMeans(k=groups, weightCol="count", predictionCol="cluster_no", maxIter=50, seed=seed)
-        model = means.fit(shapes)
+        model = means.setSeed(seed).fit(shapes)
         if all(model.summary.clusterSizes):
             break
     return model

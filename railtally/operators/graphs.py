@@ -24,13 +24,14 @@ def lowest_costs(
     """
     known = materialize(start.select(*keys, cost))
     improved = known
+    lowest = F.min(cost)
     while True:
         offers = expand(improved).select(*keys, cost)
         merged = (
             known.withColumn("_before", F.col(cost))
             .unionByName(offers, allowMissingColumns=True)
             .groupBy(*keys)
-            .agg(F.min(cost).alias(cost), (~F.min(cost).eqNullSafe(F.min("_before"))).alias("_fell"))
+            .agg(lowest.alias(cost), (~lowest.eqNullSafe(F.min("_before"))).alias("_fell"))
         )
         merged, figures = materialize_measuring(merged, fallen=F.count_if("_fell"))
         known, improved = merged.drop("_fell"), merged.where("_fell").drop("_fell")

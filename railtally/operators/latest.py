@@ -1,4 +1,8 @@
-"""One row per key out of a history."""
+"""One row per key out of a history.
+
+Rows with a null in the key are ignored, and ``order`` must not tie between different rows of a key.
+Both forms reduce a key to one row per task before the shuffle, however often it occurs.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import ColumnOrName
+from railtally.operators.ranking import first_per_group
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -15,20 +20,21 @@ def has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, count_as: str | None = None
+def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """For each key, the row that is greatest in ``order``."""
+    newest_first = [F.desc(column) for column in order]
+    return first_per_group(rows.where(has_key(keys)), keys, newest_first, limit=1).drop("place")
+
+
+def latest_with_count(
+    rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, count_as: str
 ) -> DataFrame:
-    """For each key, the row that is greatest in ``order``. Rows with a null in the key are ignored.
-
-    ``order`` must not tie between different rows of a key. ``count_as`` names an added column with
-    the key's number of rows.
-
-    This is an aggregation, so it also runs on streams and a key shrinks to one row per task before
-    the shuffle. Each column is picked by itself, which lets unused ones be pruned from the scan.
-    """
-    recency = order[0] if len(order) == 1 else F.struct(*order)
-    picks = [F.max_by(name, recency).alias(name) for name in rows.columns if name not in keys]
-    counted = [count_as] if count_as else []
-    counts = [F.count("*").alias(name) for name in counted]
-    latest = rows.where(has_key(keys)).groupBy(*keys).agg(*picks, *counts)
-    return latest.select(*rows.columns, *counted)
+    """Like :func:`latest_per_key`, with the key's number of rows. It also runs on streams."""
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    return (
+        rows.where(has_key(keys))
+        .groupBy(*keys)
+        .agg(F.max_by(others, F.struct(*order)).alias("_latest"), F.count("*").alias(count_as))
+        .select(*keys, "_latest.*", count_as)
+        .select(*rows.columns, count_as)
+    )

@@ -1,38 +1,42 @@
 """Running sums, previous values and as-of joins within groups of any size.
 
-A window sends each group to one task. Here the rows are first cut into slices of similar size
-along their sort order, so that a large group spans many slices. Windows run inside the slices, and
-what a slice needs from the earlier ones is handed to it as a single row.
+A window sends each group to one task. Where that would be too much, the rows are first cut into
+slices of similar size along their sort order, so that a large group spans many slices. Windows then
+run inside the slices, and what a slice needs from the earlier ones is handed to it as a single row.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import ColumnOrName, as_column
-from railtally.workspace import materialize
+from railtally.workspace import materialize_measuring
+
+# The most rows of one group that are left to a plain window.
+MAX_UNSLICED_ROWS = 50_000
 
 _SLICE, _CARRY, _WHOLE = "_slice", "_carry", "_whole"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within their groups. Made by :func:`in_order`."""
+    """Rows in order within their groups. Made by :func:`in_order` or :func:`in_slices`."""
 
-    sliced: DataFrame
+    frame: DataFrame
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
+    is_sliced: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _WHOLE)
+        return self.frame.drop(_SLICE, _WHOLE)
 
     def with_running_sum(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of a non-null ``value`` over the group's rows up to and including each."""
         rows = self._with_carry(F.sum(value), F.sum)
-        within = F.sum(value).over(self._window(through=Window.currentRow))
+        within = self._within_slice(F.sum(value), through=Window.currentRow)
         return self._adding(rows, name, within + F.coalesce(_CARRY, F.lit(0)))
 
     def with_previous(self, name: str, value: ColumnOrName) -> "OrderedGroups":
@@ -40,39 +44,51 @@ class OrderedGroups:
         value = as_column(value)
         closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
         rows = self._with_carry(closing, lambda summary: F.last(summary, ignorenulls=True))
-        within = F.last(value, ignorenulls=True).over(self._window(through=-1))
+        within = self._within_slice(F.last(value, ignorenulls=True), through=-1)
         return self._adding(rows, name, F.coalesce(within, _CARRY))
 
-    def _window(self, through: int) -> WindowSpec:
-        ordered = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        return ordered.rowsBetween(Window.unboundedPreceding, through)
+    def _within_slice(self, aggregate: Column, through: int) -> Column:
+        parts = [*self.keys, _SLICE] if self.is_sliced else self.keys
+        ordered = Window.partitionBy(*parts).orderBy(*self.order)
+        return aggregate.over(ordered.rowsBetween(Window.unboundedPreceding, through))
 
     def _with_carry(self, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
+        """Give each row the combined summaries of its group's earlier slices, if there are any."""
+        if not self.is_sliced:
+            return self.frame.withColumn(_CARRY, F.lit(None))
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            self.sliced.groupBy(*self.keys, _SLICE)
+            self.frame.groupBy(*self.keys, _SLICE)
             .agg(summary.alias(_CARRY))
             .withColumn(_CARRY, combine(_CARRY).over(earlier))
             .where(F.col(_CARRY).isNotNull())
         )
         # Only the first group of a slice can have begun earlier: one row per slice at most.
-        return self.sliced.join(F.broadcast(carries), [*self.keys, _SLICE], "left")
+        return self.frame.join(F.broadcast(carries), [*self.keys, _SLICE], "left")
 
     def _adding(self, rows: DataFrame, name: str, value: Column) -> "OrderedGroups":
-        return replace(self, sliced=rows.withColumn(name, value).drop(_CARRY))
+        return replace(self, frame=rows.withColumn(name, value).drop(_CARRY))
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> OrderedGroups:
+def in_slices(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> OrderedGroups:
     """Arrange rows by ascending ``order`` within ``keys``, or as one group if there are no keys.
 
-    ``order`` must not tie within a group. The slices depend on a sample, so they are written down
-    once, for all later steps to agree on.
+    Keys must not be null, and ``order`` must not tie within a group. The slices depend on a sample,
+    so they are written down once, for all later steps to agree on.
     """
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     if not keys:
         sliced, keys = sliced.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
-    return OrderedGroups(materialize(sliced), keys, order)
+    sliced, found = materialize_measuring(sliced, several=F.min(_SLICE) < F.max(_SLICE))
+    return OrderedGroups(sliced, keys, order, is_sliced=bool(found["several"]))
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> OrderedGroups:
+    """Like :func:`in_slices`, for groups that are usually small: it counts them first."""
+    if rows.groupBy(*keys).count().where(F.col("count") > MAX_UNSLICED_ROWS).count():
+        return in_slices(rows, keys, *order)
+    return OrderedGroups(rows, keys, order, is_sliced=False)
 
 
 def asof_join(
@@ -92,9 +108,8 @@ def asof_join(
     sides are merged into one timeline, along which the latest history row is carried.
     """
     questions = rows.withColumn("_asks", F.lit(True))
-    answers = history.select(
-        *keys, time, identity, F.lit(False).alias("_asks"), F.struct("*").alias("_answer")
-    )
+    answer = F.struct(*(name for name in history.columns if name not in keys)).alias("_answer")
+    answers = history.select(*keys, time, identity, F.lit(False).alias("_asks"), answer)
     goes_last = F.col("_asks") if inclusive else ~F.col("_asks")
     timeline = questions.unionByName(answers, allowMissingColumns=True)
     matched = in_order(timeline, keys, time, goes_last, identity).with_previous("match", "_answer")

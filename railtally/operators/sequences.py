@@ -23,12 +23,14 @@ def piece_number(position: str) -> Column:
 def pieces(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """One row per key and ``piece_no``, whose ``items`` are the other columns in list order.
 
-    Copies fall away in the partial aggregation, so this needs a single shuffle.
+    Copies fall away in the partial aggregation, so this needs a single shuffle. If no list is long,
+    which Parquet statistics answer, that shuffle is by key alone and serves later steps as well.
     """
     others = [name for name in rows.columns if name != position and name not in keys]
-    items = F.sort_array(F.collect_set(F.struct(position, *others)))
-    piece_no = piece_number(position).alias("piece_no")
-    return rows.groupBy(*keys, piece_no).agg(items.alias("items"))
+    items = F.sort_array(F.collect_set(F.struct(position, *others))).alias("items")
+    if rows.where(~F.col(position).between(0, PIECE_LENGTH - 1)).count():
+        return rows.groupBy(*keys, piece_number(position).alias("piece_no")).agg(items)
+    return rows.groupBy(*keys).agg(F.lit(0).alias("piece_no"), items)
 
 
 def first_items(rows: DataFrame, keys: Sequence[str], position: str, limit: int) -> DataFrame:

@@ -20,6 +20,7 @@ from railtally.functions.times import (
     clock,
     clock_of,
     latest_clock_up_to,
+    local_now,
     micros,
     micros_of_day,
     minute_of_day,
@@ -35,6 +36,7 @@ from railtally.operators.sequences import first_items
 from railtally.plans.timetable import current_rows, planned_clocks, with_trip_times
 from railtally.schemas import BOARD_FIELDS, RUN
 from railtally.sources.inputs import read_table, read_tables
+from railtally.workspace import materialize
 
 BOARD_TRAINS = 5
 LOOK_BACK = timedelta(minutes=15)
@@ -64,6 +66,15 @@ REPORT_INSTANTS = (
 _STATION_DAY = ("dptre_stn_nm", "run_ymd")
 
 
+def ticks_at(
+    spark: SparkSession, stations: Sequence[str], instant: datetime | None = None
+) -> DataFrame:
+    """One tick for each station, now or at ``instant``."""
+    as_of = F.lit(local_now(instant).isoformat()).cast("timestamp_ntz").alias("as_of")
+    numbered = F.posexplode(F.lit(list(stations))).alias("tick_id", "stn_nm")
+    return spark.range(1, numPartitions=1).select(numbered, as_of)
+
+
 def run_status(plans: DataFrame, times_of_day: Sequence[time]) -> DataFrame:
     """The status and progress of every plan at each of a few times of day."""
     clocks = F.lit([moment.isoformat() for moment in times_of_day])
@@ -120,7 +131,10 @@ def train_trace(
 
     A tracked train without such stops is still named, in one row with ``stop_no`` 0.
     """
-    shown = stops.select(
+    tracked = tracked_trains(ticks, plans).withColumn("run_ymd", service_date("as_of", -1))
+    tracked = materialize(tracked.drop("as_of"))
+    # Few runs are ever tracked, so the others are dropped before their stops are gathered.
+    shown = lookup(stops, materialize(tracked.select(*RUN).distinct()), RUN).select(
         *RUN,
         "src_seq",
         F.coalesce("stn_nm", F.lit(UNKNOWN_STOP)).alias("stop_nm"),
@@ -128,7 +142,6 @@ def train_trace(
         clock("trn_dptre_dt", NOT_DEPARTED).alias("real_dep"),
         clock("trn_arvl_dt", UNDER_WAY).alias("real_arr"),
     )
-    tracked = tracked_trains(ticks, plans).withColumn("run_ymd", service_date("as_of", -1))
     traced = lookup(tracked, first_items(shown, RUN, "src_seq", limit), RUN, "left")
     return (
         traced.select("*", F.posexplode_outer("items").alias("_index", "stop"))
@@ -223,7 +236,7 @@ def _first_listed(
 
 
 def _with_minutes(rows: DataFrame) -> DataFrame:
-    """Add the planned clocks as minutes of one day; an arrival before its departure is next day's."""
+    """Add the planned clocks as minutes of one day. An arrival before departure is next day's."""
     rows = rows.withColumns({"_dep": minute_of_day("plan_dep"), "_arr": minute_of_day("plan_arr")})
     departs, arrives = F.col("_dep"), F.col("_arr")
     return rows.withColumn("_arr", departs + F.pmod(arrives - departs, F.lit(MINUTES_PER_DAY)))

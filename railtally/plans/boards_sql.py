@@ -23,7 +23,8 @@ SELECT src_seq, now_clock, status, progress_pct FROM {with_clock_status(_PLANS_A
 _SHOWN_PLANS = f"""(
     SELECT *, as_of AS now, row_number() OVER (PARTITION BY tick_id ORDER BY src_seq)::INT AS place
     FROM (SELECT *, strftime(as_of - INTERVAL 15 MINUTE, '%H:%M') AS cutoff FROM board_ticks)
-    JOIN (SELECT *, {clock("trn_plan_dptre_dt", "99:99")} AS leaves, {PLANNED_CLOCKS} FROM run_plans)
+    JOIN (SELECT *, {clock("trn_plan_dptre_dt", "99:99")} AS leaves, {PLANNED_CLOCKS}
+          FROM run_plans)
       ON run_ymd = {ymd("as_of")} AND dptre_stn_nm = stn_nm AND leaves >= cutoff
     QUALIFY place <= 5)"""
 

@@ -97,7 +97,8 @@ def transfer_options(
     options = (
         lookup(arrivals, own_starts, ["trn_no", "station"], "left")
         .withColumn("own", own)
-        .select("entry_id", "station", connections.alias("connections"), first_other.alias("departed"))
+        .withColumns({"connections": connections, "departed": first_other})
+        .select("entry_id", "station", "connections", "departed")
     )
     onward = _numbered_departures(timeline, "trn_no")
     connects = F.col("connections") > 0

@@ -11,6 +11,7 @@ from railtally.plans.delays import run_delays
 from railtally.plans.timetable import select_runs
 from railtally.schemas import MAIN_STATION
 from railtally.sources.inputs import read_table, read_tables
+from railtally.workspace import materialize
 
 WHOLE_NETWORK = "all"
 UNKNOWN_HOUR = -1
@@ -46,10 +47,10 @@ def destination_share(schedule: DataFrame, station: str = MAIN_STATION) -> DataF
     scoped = _dated(schedule).select(
         F.explode(scopes).alias("scope"), "run_ymd", or_else("arvl_stn_nm", "")
     )
-    termini = scoped.groupBy(*day, "arvl_stn_nm").agg(F.count("*").alias("runs"))
-    ranked = with_place(termini, day, "runs", "arvl_stn_nm")
-    return lookup(ranked, scoped.groupBy(*day).count(), day).select(
-        *day, "arvl_stn_nm", "runs", (F.col("runs") / F.col("count")).alias("share"), "place"
+    termini = materialize(scoped.groupBy(*day, "arvl_stn_nm").agg(F.count("*").alias("runs")))
+    totals = termini.groupBy(*day).agg(F.sum("runs").alias("total"))
+    return lookup(with_place(termini, day, "runs", "arvl_stn_nm"), totals, day).select(
+        *day, "arvl_stn_nm", "runs", (F.col("runs") / F.col("total")).alias("share"), "place"
     )
 
 
@@ -89,10 +90,10 @@ def daily_headlines(destinations: DataFrame, hours: DataFrame, delays: DataFrame
         .groupBy("run_ymd")
         .agg(_leader("arvl_stn_nm", runs, among=is_present("arvl_stn_nm")).alias("top_destination"))
     )
-    mean = F.col("mean_delay")
+    mean, mean_if_named = F.col("mean_delay"), F.when(is_present("mrnt_nm"), F.avg("arr_delay"))
     day_before = (
         delays.groupBy("run_ymd", "mrnt_nm")
-        .agg(*arrival_counts(), F.when(is_present("mrnt_nm"), F.avg("arr_delay")).alias("mean_delay"))
+        .agg(*arrival_counts(), mean_if_named.alias("mean_delay"))
         .groupBy(service_date(parse_service_date("run_ymd"), 1).alias("run_ymd"))
         .agg(
             F.sum("late_arrivals").alias("previous_delays"),
@@ -145,6 +146,6 @@ def query_hourly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_main_station_line_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking of lines for trains that leave the main station, straight from plans and stops."""
+    """The ranking of lines for trains from the main station, straight from plans and stops."""
     plans, stops = read_tables(spark, data_dir, "run_plans", "run_stops")
     return line_mean_delay(run_delays(select_runs(plans, origin=MAIN_STATION), stops))

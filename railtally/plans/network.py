@@ -21,7 +21,7 @@ def stations(stops: DataFrame) -> DataFrame:
 
 
 def fewest_trains(stops: DataFrame, hub: str = MAIN_STATION) -> DataFrame:
-    """The fewest ``rides`` from ``hub`` to each station, whatever the times; null if none gets there.
+    """The fewest ``rides`` from ``hub`` to each station, whatever the times; null if unreachable.
 
     Each step boards every route at its first stop that was just reached and rides it to the end,
     so the pairs of stations that a route connects are never listed.
@@ -29,12 +29,12 @@ def fewest_trains(stops: DataFrame, hub: str = MAIN_STATION) -> DataFrame:
     calls = materialize(_route_calls(stops))
 
     def ride(reached: DataFrame) -> DataFrame:
-        boarded = (
+        boarded = materialize(
             lookup(calls, reached, ["stn_nm"])
             .groupBy("route")
             .agg(F.min("src_seq").alias("boarded_at"), (F.min("rides") + 1).alias("rides"))
         )
-        return lookup(calls, boarded, ["route"]).where(F.col("src_seq") > F.col("boarded_at"))
+        return calls.join(boarded, "route").where(F.col("src_seq") > F.col("boarded_at"))
 
     start = stations(calls).where(F.col("stn_nm") == hub).withColumn("rides", F.lit(0))
     return stations(calls).join(lowest_costs(start, ["stn_nm"], "rides", ride), "stn_nm", "left")
@@ -50,16 +50,16 @@ def earliest_arrival(
     number of steps follows the changes of a journey and not its stops.
     """
     hops = materialize(_rides(stops))
-    place, ride_key = ["run_ymd", "stn_nm"], [*RUN, "ride"]
+    place = ["run_ymd", "stn_nm"]
 
     def ride(reached: DataFrame) -> DataFrame:
-        boarded = (
+        boarded = materialize(
             lookup(hops.withColumnRenamed("from_stn", "stn_nm"), reached, place)
             .where(F.col("departs") >= F.col("second"))
-            .groupBy(*ride_key)
+            .groupBy("ride")
             .agg(F.min("departs").alias("boarded_at"))
         )
-        taken = lookup(hops, boarded, ride_key).where(F.col("departs") >= F.col("boarded_at"))
+        taken = hops.join(boarded, "ride").where(F.col("departs") >= F.col("boarded_at"))
         return taken.withColumnsRenamed({"to_stn": "stn_nm", "arrives": "second"})
 
     ready = whole_seconds(parse_service_date("run_ymd").cast("timestamp_ntz") + F.lit(ready_from))
@@ -146,9 +146,10 @@ def _rides(stops: DataFrame) -> DataFrame:
         legs(stops)
         .where(F.col("arrives") > F.col("departs"))
         .withColumn("piece_no", piece_number("src_seq"))
-        .withColumn("ride", F.when(continues, None).otherwise(F.col("src_seq")))
-        .withColumn("ride", F.max("ride").over(in_run))
-        .drop("src_seq", "piece_no")
+        .withColumn("opens", ~F.coalesce(continues, F.lit(False)))
+        .withColumn("ride", F.when(F.col("opens"), F.monotonically_increasing_id()))
+        .withColumn("ride", F.last("ride", ignorenulls=True).over(in_run))
+        .select("ride", "run_ymd", "from_stn", "to_stn", "departs", "arrives")
     )
 
 

@@ -1,4 +1,4 @@
-"""Punctuality of lines and trains. A run that was analysed several times counts once, as last stored.
+"""Punctuality of lines and trains. A run analysed several times counts once, as last stored.
 
 Windows here run over figures that are already reduced to one row per day, delay value or class,
 so their size does not depend on how busy a line is.
@@ -114,7 +114,7 @@ def line_delay_rolling(delays: DataFrame) -> DataFrame:
 
 
 def worst_trains_per_line(delays: DataFrame, trains: int = 5, min_arrivals: int = 5) -> DataFrame:
-    """Each named line's trains with the highest mean arrival delay, among those seen often enough."""
+    """Each named line's trains with the highest mean arrival delay, if seen often enough."""
     judged = (
         known_arrivals(delays)
         .where(is_present("mrnt_nm"))

@@ -53,7 +53,8 @@ SELECT mrnt_nm,
        row_number() OVER (PARTITION BY mrnt_nm ORDER BY mean_delay DESC, trn_no)::INT AS place,
        trn_no, known_arrivals, late_arrivals, mean_delay
 FROM (SELECT mrnt_nm, trn_no, count(*) AS known_arrivals,
-             count(*) FILTER (arr_delay > 0) AS late_arrivals, sum(arr_delay) / count(*) AS mean_delay
+             count(*) FILTER (arr_delay > 0) AS late_arrivals,
+             sum(arr_delay) / count(*) AS mean_delay
       FROM {_ARRIVALS} WHERE mrnt_nm <> '' GROUP BY ALL HAVING count(*) >= 5)
 QUALIFY place <= 5
 """

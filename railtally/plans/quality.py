@@ -1,4 +1,4 @@
-"""How complete and how sound the feed of actual stops is, and what that does to the delay figures."""
+"""How complete and sound the feed of actual stops is, and what that does to the delay figures."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import ColumnOrName, is_present
-from railtally.functions.delays import delay_minutes
+from railtally.functions.delays import clock_minutes, wrap_midnight
 from railtally.functions.times import (
     MICROS_PER_MINUTE,
     clock,
@@ -19,8 +19,8 @@ from railtally.operators.joins import lookup
 from railtally.operators.latest import latest_per_key
 from railtally.operators.projection import with_computed
 from railtally.operators.sequences import neighbours
-from railtally.plans.delays import actual_arrival
-from railtally.plans.timetable import latest_plans, planned_clocks
+from railtally.plans.delays import position_if_present
+from railtally.plans.timetable import latest_plans
 from railtally.schemas import RUN
 from railtally.sources.inputs import read_table, read_tables
 
@@ -59,34 +59,44 @@ def early_analysis_drift(
 
     One aggregation over the stops yields the final arrival and the one known at every hour.
     """
-    listed = with_computed(stops, listed=_into_next_day("listed_at"))
+    calls = with_computed(
+        stops,
+        listed=_into_next_day("listed_at"),
+        arrival=clock_minutes(clock("trn_arvl_dt")),
+        position=position_if_present("trn_arvl_dt"),
+    )
 
     def known_at(hour: int) -> Column:
-        cutoff = hour * _MICROS_PER_HOUR
+        ready = F.col("listed") <= hour * _MICROS_PER_HOUR
         return F.struct(
             F.lit(hour).alias("cutoff_hour"),
-            (F.min("listed") > cutoff).alias("missing"),
-            actual_arrival(among=F.col("listed") <= cutoff).alias("early_arrival"),
+            (~F.bool_or(ready)).alias("missing"),
+            F.max_by("arrival", F.when(ready, F.col("position"))).alias("early"),
         )
 
     runs = (
-        listed.where(F.col("listed").isNotNull())
+        calls.where(F.col("listed").isNotNull())
         .groupBy(*RUN)
-        .agg(actual_arrival().alias("arrival"), F.array(*map(known_at, hours)).alias("early"))
-    )
-    compared = (
-        lookup(latest_plans(plans).select(*RUN, *planned_clocks()), runs, RUN)
-        .select("*", F.inline("early"))
-        .withColumns({"final": clock("arrival"), "early": clock("early_arrival")})
-        .withColumns({name: delay_minutes("plan_arr", name) for name in ("final", "early")})
+        .agg(
+            F.max_by("arrival", "position").alias("final"),
+            F.array(*map(known_at, hours)).alias("cutoffs"),
+        )
     )
+    due = clock_minutes(clock("trn_plan_arvl_dt")).alias("due")
+    delays = {name: wrap_midnight(F.col(name) - F.col("due")) for name in ("early", "final")}
     wrong = ~F.col("missing") & ~F.col("early").eqNullSafe(F.col("final"))
-    return compared.groupBy("run_ymd", "cutoff_hour").agg(
-        F.count("*").alias("final_runs"),
-        F.count_if("missing").alias("missing_runs"),
-        F.count_if(wrong).alias("wrong_runs"),
-        F.avg("early").alias("early_mean"),
-        F.avg("final").alias("final_mean"),
+    return (
+        lookup(latest_plans(plans).select(*RUN, due), runs, RUN)
+        .select("*", F.inline("cutoffs"))
+        .withColumns(delays)
+        .groupBy("run_ymd", "cutoff_hour")
+        .agg(
+            F.count("*").alias("final_runs"),
+            F.count_if("missing").alias("missing_runs"),
+            F.count_if(wrong).alias("wrong_runs"),
+            F.avg("early").alias("early_mean"),
+            F.avg("final").alias("final_mean"),
+        )
     )
 
 
@@ -137,11 +147,9 @@ def stop_feed_quality(stops: DataFrame) -> DataFrame:
         "leaves_before_arrival": F.col("this.departs") < arrives,
         "arrives_before_previous": arrives < F.col("previous.departs"),
     }
-    days = (
-        neighbours(calls, RUN, "src_seq")
-        .groupBy("run_ymd")
-        .agg(F.count("*").alias("stops"), *(F.count_if(f).alias(name) for name, f in faults.items()))
-    )
+    counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
+    by_date = neighbours(calls, RUN, "src_seq").groupBy("run_ymd")
+    days = by_date.agg(F.count("*").alias("stops"), *counts)
     return days.join(stops.groupBy("run_ymd").count(), "run_ymd").select(
         "run_ymd", "stops", (F.col("count") - F.col("stops")).alias("extra_copies"), *faults
     )

@@ -31,7 +31,8 @@ def daily_train_sketches(stops: DataFrame) -> DataFrame:
     """One theta sketch of the ``trains`` that called at each station on each service date."""
     # The sketch would skip an empty text, so it is fed the number's hash.
     trains = F.theta_sketch_agg(F.xxhash64("trn_no"), TRAIN_SKETCH_BITS)
-    return stops.where(is_present("stn_nm")).groupBy("stn_nm", "run_ymd").agg(trains.alias("trains"))
+    named = stops.where(is_present("stn_nm"))
+    return named.groupBy("stn_nm", "run_ymd").agg(trains.alias("trains"))
 
 
 def approx_station_trains(sketches: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def arrival_second() -> Column:
 
 
 def measured_calls(stops: DataFrame, name: str, measure: Column) -> DataFrame:
-    """The distinct stops at named stations for which ``measure`` is not null, with it as ``name``."""
+    """The distinct stops at named stations that have a ``measure``, with it as ``name``."""
     measured = with_computed(stops.where(is_present("stn_nm")), **{name: measure})
     usable = measured.where(F.col(name).isNotNull())
     return usable.select(*RUN, "src_seq", "stn_nm", name).distinct()

@@ -1,6 +1,6 @@
 """The timetable: which plan holds, how it changes, and what it means for the network."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from railtally.functions.basics import or_else
 from railtally.functions.times import clock, correct_arrival, parse_service_date, parse_time
 from railtally.operators.joins import lookup
-from railtally.operators.latest import has_key, latest_per_key
-from railtally.operators.ordered import in_order
+from railtally.operators.latest import has_key, latest_per_key, latest_with_count
+from railtally.operators.ordered import in_slices
 from railtally.operators.projection import with_computed
 from railtally.schemas import PLAN_FIELDS, RUN_AND_ORIGIN, TRAIN_AND_ORIGIN
 from railtally.sources.inputs import read_table
 
+# Gives a stream the plans of some service dates, as they are at the time of asking.
+PlanReader = Callable[[Collection[str]], DataFrame]
+
 
 def select_runs(
     rows: DataFrame,
@@ -32,8 +35,14 @@ def select_runs(
 
 
 def latest_plans(plans: DataFrame) -> DataFrame:
-    """The last listed plan of each run and origin, with the number of its ``listings``."""
-    return latest_per_key(plans, RUN_AND_ORIGIN, "src_seq", count_as="listings")
+    """The last listed plan of each run and origin."""
+    return latest_per_key(plans, RUN_AND_ORIGIN, "src_seq")
+
+
+def latest_plans_with_listings(plans: DataFrame) -> DataFrame:
+    """The :func:`latest_plans`, each with the number of ``listings`` of its run and origin."""
+    listed = plans.select(*PLAN_FIELDS, "src_seq")
+    return latest_with_count(listed, RUN_AND_ORIGIN, "src_seq", count_as="listings")
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -70,8 +79,8 @@ def plan_clocks(plans: DataFrame) -> DataFrame:
 def timetable_changes(plans: DataFrame) -> DataFrame:
     """Trains added, removed, rerouted or retimed since the previous date that has a timetable."""
     listed_dates = plans.where(has_key(RUN_AND_ORIGIN)).select("run_ymd").distinct()
-    steps = in_order(listed_dates, [], "run_ymd").with_previous("earlier", "run_ymd").rows
-    # A date takes part in two comparisons: as the new side of its own, and the old side of the next.
+    steps = in_slices(listed_dates, [], "run_ymd").with_previous("earlier", "run_ymd").rows
+    # A date is the new side of its own comparison, and the old side of the next.
     sides = F.array(
         F.struct("run_ymd", F.lit(True).alias("is_new")),
         F.struct(F.col("earlier").alias("run_ymd"), F.lit(False).alias("is_new")),
@@ -146,7 +155,7 @@ def trains_under_way(plans: DataFrame) -> DataFrame:
         )
     )
     change = F.col("departures") - F.col("arrivals")
-    return in_order(moments, [], "moment").with_running_sum("under_way", change).rows
+    return in_slices(moments, [], "moment").with_running_sum("under_way", change).rows
 
 
 def _pattern() -> Column:
@@ -155,7 +164,7 @@ def _pattern() -> Column:
 
 
 def query_latest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_plans(read_table(spark, data_dir, "run_plans").select(*PLAN_FIELDS, "src_seq"))
+    return latest_plans_with_listings(read_table(spark, data_dir, "run_plans"))
 
 
 def query_plan_clocks(spark: SparkSession, data_dir: str) -> DataFrame:

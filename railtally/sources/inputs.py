@@ -1,11 +1,9 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.schemas import TABLES
-from railtally.workspace import hadoop_path
+from railtally.workspace import hadoop_path, verbatim
 
 # Caps a batch, so that a stream works through a long backlog in steps that it can resume from.
 MAX_BATCH_BYTES = 64 * 2**30
@@ -13,7 +11,7 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(_location(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(_location(verbatim(data_dir), name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -28,8 +26,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, which also picks up files that are added later."""
     # A stream cannot be given a single file, but it can be given a pattern that matches one.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return stream_files(spark, _location(folder, f"{{{name}}}"), name)
+    return stream_files(spark, _location(verbatim(data_dir), f"{{{name}}}"), name)
 
 
 def stream_files(spark: SparkSession, pattern: str, name: str) -> DataFrame:

@@ -76,7 +76,7 @@ def http_transport(
 
 @dataclass(frozen=True)
 class RailService:
-    """The service, with what it tolerates: so many callers at once, so many pages a second in all."""
+    """The service and what it tolerates: callers at once, and pages a second from all of them."""
 
     transport: Transport
     connections: int = 4
@@ -95,8 +95,8 @@ class RailService:
         wanted = materialize(distinct.select(scan_id, F.lit(1).alias("page_no"), *REQUEST))
         landed = unfinished = materialize(self._answers(wanted))
         while True:
-            wanted, figures = materialize_measuring(self._next_pages(unfinished), pages=F.count("*"))
-            if not figures["pages"]:
+            wanted, found = materialize_measuring(self._next_pages(unfinished), pages=F.count("*"))
+            if not found["pages"]:
                 return landed
             landed = landed.unionByName(materialize(self._answers(wanted)))
             unfinished = landed.join(wanted, "scan_id", "left_semi")

@@ -14,19 +14,21 @@ readers are not disturbed. Do not write to a table while another job is replacin
 
 import uuid
 from collections.abc import Collection, Iterator, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from railtally.functions.times import parse_service_date
+from railtally.functions.times import is_service_date, parse_service_date
 from railtally.operators.latest import latest_per_key
 from railtally.schemas import Topic
-from railtally.workspace import hadoop_path, materialize_measuring
+from railtally.workspace import hadoop_path, materialize_measuring, verbatim
 
 _ADD, _ALL, _DAYS = "add", "all", "days"
 _DAY, _UNDATED = "day", "undated"
 _WRITE_NO = "_write_no"
+_DIGITS = 10
 
 
 class Table:
@@ -42,39 +44,40 @@ class Table:
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Add rows and return how many. A second write with the same ``token`` adds none."""
-        if token and len(self._matching(f"{self.path}/*-{_ADD}-{token}/_SUCCESS")):
+        if token and self._matching(self.path, f"{'?' * _DIGITS}-{_ADD}-{token}/_SUCCESS"):
             return 0
-        return self._write(rows, _ADD, token)
+        return self._write(rows, _ADD, F.count("*"), token)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return how many they are."""
-        return self._write(rows, _ALL)
+        return self._write(rows, _ALL, F.count("*"))
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None = None) -> int:
-        folders = self._matching(f"{self.path}/[0-9]*")
+    def _write(self, rows: DataFrame, kind: str, figure: Column, token: str | None = None) -> Any:
+        """Write the next folder, and return an aggregate ``figure`` of the rows that went in."""
+        folders = self._matching(self.path, "[0-9]*")
         number = int(_name_parts(folders[-1])[0]) + 1 if len(folders) else 1
         written = Observation()
-        counted = self._laid_out(rows, number).observe(written, F.count("*").alias("rows"))
+        counted = self._laid_out(rows, number).observe(written, figure.alias("figure"))
         counted.write.partitionBy(*self._partition_columns).option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-        ).parquet(f"{self.path}/{number:010d}-{kind}-{token or uuid.uuid4().hex}")
-        return written.get["rows"]
+        ).parquet(f"{self.path}/{number:0{_DIGITS}d}-{kind}-{token or uuid.uuid4().hex}")
+        return written.get["figure"]
 
     def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
         return rows.select(*self.schema.names)
 
     def _writes_in_force(self) -> Iterator[tuple[str, str]]:
         """The kind and folder of finished writes, newest first, back to the last of kind 'all'."""
-        for folder in reversed(self._matching(f"{self.path}/[0-9]*")):
+        for folder in reversed(self._matching(self.path, "[0-9]*")):
             location = folder.getPath().toString()
-            if len(self._matching(f"{location}/_SUCCESS")):
+            if self._matching(location, "_SUCCESS"):
                 kind = _name_parts(folder)[1]
                 yield kind, location
                 if kind == _ALL:
                     return
 
-    def _matching(self, pattern: str) -> Sequence:
-        file_system, path = hadoop_path(self.spark, pattern)
+    def _matching(self, folder: str, pattern: str) -> Sequence:
+        file_system, path = hadoop_path(self.spark, f"{verbatim(folder)}/{pattern}")
         return file_system.globStatus(path) or []
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -82,7 +85,7 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*folders)
+        return reader.parquet(*map(verbatim, folders))
 
 
 class DatedTable(Table):
@@ -98,7 +101,7 @@ class DatedTable(Table):
         """The whole table, or only the given day folders."""
         folders, superseded = [], set()
         for kind, folder in self._writes_in_force():
-            held = [day.getPath().getName() for day in self._matching(f"{folder}/{_DAY}=*")]
+            held = [day.getPath().getName() for day in self._matching(folder, f"{_DAY}=*")]
             wanted = [
                 name
                 for name in held
@@ -111,18 +114,19 @@ class DatedTable(Table):
 
     def replace_days(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the day folders to which they belong."""
-        return self._write(rows, _DAYS)
-
-    def replace_dates(self, rows: DataFrame) -> list[str]:
-        """Replace the stored rows of exactly the ``run_ymd`` texts in ``rows``, and return those."""
-        rows, found = materialize_measuring(
-            rows, dates=F.collect_set("run_ymd"), undated=F.bool_or(_day_folder() == _UNDATED)
-        )
-        if found["undated"]:
-            others = F.col("run_ymd").isNull() | ~F.col("run_ymd").isin(found["dates"])
+        return self._write(rows, _DAYS, F.count("*"))
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> list[str]:
+        """Replace each of ``dates`` that occurs in ``rows``, as exact text, and return those."""
+        rows = rows.where(F.col("run_ymd").isin(list(dates)))
+        odd = [text for text in dates if not is_service_date(text)]
+        if odd:
+            # These share their folder with other rows, which have to be carried over.
+            odd = rows.where(F.col("run_ymd").isin(odd)).agg(F.collect_set("run_ymd")).first()[0]
+            others = F.col("run_ymd").isNull() | ~F.col("run_ymd").isin(odd)
             rows = rows.unionByName(self.read([_UNDATED]).where(others))
-        self.replace_days(rows)
-        return found["dates"]
+        days = self._write(rows, _DAYS, F.collect_set(_DAY))
+        return sorted({*days} - {_UNDATED} | {*odd})
 
     def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
         # Rebalancing gives a small day one file and still spreads a large one over many tasks.

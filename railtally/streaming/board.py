@@ -1,6 +1,6 @@
 """The live departure board: each poll becomes up to five messages on the board topic."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from railtally.functions.json import parse_object
 from railtally.functions.times import service_date, to_local, to_utc
 from railtally.plans.boards import departure_board
 from railtally.plans.snapshots import POLL_INTERVAL
-from railtally.plans.timetable import select_runs
+from railtally.plans.timetable import PlanReader, select_runs
 from railtally.schemas import BOARD, MAIN_STATION, schema_of
 from railtally.sources.brokers import Broker, FolderBroker
 from railtally.sources.inputs import read_table, stream_table
@@ -23,21 +23,21 @@ _POSITION_FIELDS = ("tick_id", "place")
 
 def start_departure_board(
     ticks: DataFrame,
-    read_plans: Callable[[], DataFrame],
+    plans_of: PlanReader,
     broker: Broker,
     checkpoint: str,
     continuous: bool = False,
 ) -> StreamingQuery:
     """Publish the board of every tick as it arrives, however late that is.
 
-    ``read_plans`` is called for each batch, and only the ticks' own dates are scanned. So the board
-    follows the date across midnight and sees a timetable as soon as it is loaded.
+    ``plans_of`` is asked anew for the dates of each batch's ticks. So the board follows the date
+    across midnight, and sees a timetable as soon as it is loaded.
     """
 
     def publish(batch: Batch) -> None:
         polls, found = materialize_measuring(batch.rows, dates=F.collect_set(service_date("as_of")))
         if found["dates"]:
-            boards = departure_board(polls, select_runs(read_plans(), found["dates"]))
+            boards = departure_board(polls, plans_of(found["dates"]))
             created_at = F.replace(F.col("as_of").cast("string"), F.lit(" "), F.lit("T"))
             messages = boards.select(encode(BOARD, created_at, _POSITION_FIELDS))
             broker.publish(BOARD, messages, batch.token)
@@ -71,7 +71,7 @@ def query_departure_board_stream(spark: SparkSession, data_dir: str) -> DataFram
     broker = FolderBroker(spark, f"{folder}/topics")
     start_departure_board(
         stream_table(spark, data_dir, "board_ticks"),
-        lambda: read_table(spark, data_dir, "run_plans"),
+        lambda dates: select_runs(read_table(spark, data_dir, "run_plans"), dates),
         broker,
         f"{folder}/checkpoint",
     ).awaitTermination()

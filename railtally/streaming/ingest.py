@@ -23,7 +23,11 @@ ServingTable = Table | DatabaseTable
 
 
 def start_ingest(
-    messages: DataFrame, topic: Topic, table: ServingTable, checkpoint: str, continuous: bool = False
+    messages: DataFrame,
+    topic: Topic,
+    table: ServingTable,
+    checkpoint: str,
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Append every message of ``topic`` to ``table``: repeated, late and unreadable ones too."""
 

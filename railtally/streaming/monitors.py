@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.basics import quotient
 from railtally.functions.times import from_whole_seconds, whole_seconds
-from railtally.operators.latest import latest_per_key
+from railtally.operators.latest import latest_with_count
 from railtally.plans.snapshots import LONGEST_PAUSE, activity_slots, end_of_previous_slot
 from railtally.schemas import BOARD, TRAIN_AND_ORIGIN
 from railtally.sources.inputs import stream_table
@@ -24,7 +24,7 @@ class TrainStates(LiveAggregate):
             "dptre_stn_nm", "trn_no", "msg_id", "sent_at", "status", "progress_pct"
         )
         keys = list(TRAIN_AND_ORIGIN)
-        states = latest_per_key(snapshots, keys, "sent_at", "msg_id", count_as="snapshots")
+        states = latest_with_count(snapshots, keys, "sent_at", "msg_id", count_as="snapshots")
         super().__init__(states, keys, folder)
 
 

@@ -24,7 +24,7 @@ def relay_messages(messages: DataFrame, broker: Broker) -> None:
     run_each(messages.sparkSession, send, TOPICS)
 
 
-def subscribe_to_all(broker: Broker) -> DataFrame:
+def all_topics(broker: Broker) -> DataFrame:
     """The three topics as one stream."""
     return reduce(DataFrame.unionByName, map(broker.subscribe, TOPICS))
 
@@ -45,4 +45,4 @@ def query_live_broker_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "relay")
     broker = FolderBroker(spark, f"{folder}/topics")
     relay_messages(read_table(spark, data_dir, "topic_messages"), broker)
-    return MessageLog(subscribe_to_all(broker), folder).catch_up().select("topic", "value")
+    return MessageLog(all_topics(broker), folder).catch_up().select("topic", "value")

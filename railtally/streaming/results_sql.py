@@ -37,7 +37,8 @@ QUALIFY row_number() OVER (PARTITION BY dptre_stn_nm, trn_no ORDER BY sent_at DE
 
 TOPIC_WINDOWS = f"""
 SELECT topic, time_bucket(INTERVAL 10 MINUTE, sent_at) AS window_start, count(*) AS messages,
-       count(*) - count(record) AS unreadable, coalesce(sum(strlen(value)), 0)::BIGINT AS value_bytes
+       count(*) - count(record) AS unreadable,
+       coalesce(sum(strlen(value)), 0)::BIGINT AS value_bytes
 FROM {PARSED_MESSAGES} GROUP BY ALL
 """
 

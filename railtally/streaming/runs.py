@@ -5,7 +5,6 @@ must be remembered is mostly kept in tables by service date, of which a batch re
 dates, and not in a state store that would carry all history along.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from railtally.operators.latest import has_key, latest_per_key
 from railtally.operators.ordered import asof_join
 from railtally.plans.dashboard import arrival_counts
 from railtally.plans.delays import delay_records, run_endpoints
-from railtally.plans.timetable import latest_plans, select_runs
+from railtally.plans.timetable import PlanReader, latest_plans, select_runs
 from railtally.schemas import (
     DELAY,
     DELAY_FIELDS,
@@ -116,11 +115,14 @@ class PlanResults(LiveTable):
         if days:
             self.received.append(arrived, batch.token)
             touched = arrived.select(*RUN_AND_ORIGIN).distinct()
-            self.table.upsert(self._pairs(lookup(self.received.read(days), touched, RUN_AND_ORIGIN)))
+            so_far = lookup(self.received.read(days), touched, RUN_AND_ORIGIN)
+            self.table.upsert(self._pairs(so_far))
 
     def _pairs(self, messages: DataFrame) -> DataFrame:
         # With time and ids reversed, the last result before a plan is the first one after it.
-        mirrored = messages.withColumns({"until": -micros("sent_at"), "nth": F.bitwise_not("msg_id")})
+        mirrored = messages.withColumns(
+            {"until": -micros("sent_at"), "nth": F.bitwise_not("msg_id")}
+        )
         plans, results = (mirrored.where(F.col("topic") == t.name) for t in (SCHEDULE, DELAY))
         paired = asof_join(plans, results, RUN_AND_ORIGIN, "until", "nth", inclusive=True)
         in_time = F.col("match.sent_at") <= F.col("sent_at") + F.lit(self.deadline)
@@ -139,17 +141,16 @@ class RunDelays(LiveTable):
     The state store keeps only the two ends and the line of each run, never its stops.
     """
 
-    def __init__(self, stops: DataFrame, read_plans: Callable[[], DataFrame], folder: str):
+    def __init__(self, stops: DataFrame, plans_of: PlanReader, folder: str):
         super().__init__(run_endpoints(stops), folder)
-        self.read_plans = read_plans
+        self.plans_of = plans_of
         records = schema_of(*DELAY_FIELDS)
         self.table = KeyedTable(self.spark, f"{folder}/table", records, RUN_AND_ORIGIN)
 
     def apply(self, batch: Batch) -> None:
         changed, found = materialize_measuring(batch.rows, dates=F.collect_set("run_ymd"))
         if found["dates"]:
-            plans = latest_plans(select_runs(self.read_plans(), found["dates"]))
-            self.table.upsert(delay_records(plans, changed))
+            self.table.upsert(delay_records(latest_plans(self.plans_of(found["dates"])), changed))
 
 
 def query_stream_schedule_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +171,7 @@ def query_stream_schedule_delay_match(spark: SparkSession, data_dir: str) -> Dat
 def query_stream_run_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     delays = RunDelays(
         stream_table(spark, data_dir, "run_stops"),
-        lambda: read_table(spark, data_dir, "run_plans"),
+        lambda dates: select_runs(read_table(spark, data_dir, "run_plans"), dates),
         new_folder(spark, "run-delays"),
     )
     return delays.catch_up().select(

@@ -5,6 +5,7 @@ outlives the executor that computed it. Each application makes a subfolder of it
 removed when the application ends.
 """
 
+import re
 import tempfile
 import threading
 import uuid
@@ -28,6 +29,11 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def verbatim(location: str) -> str:
+    """A location as a pattern that matches only itself. Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a one-machine session may do without one."""
     context = spark.sparkContext
@@ -70,7 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(verbatim(folder))
 
 
 def materialize_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
