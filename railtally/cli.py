@@ -5,11 +5,11 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.times import is_service_date, service_date_text
+from railtally.functions.times import is_service_date, service_date_range
 from railtally.jobs import dashboard, delivery, landing, maintenance
 from railtally.jobs.publishing import default_date
 from railtally.plans.boards import live_view, ticks_at, train_trace
@@ -19,10 +19,10 @@ from railtally.session import build_session
 from railtally.sources.brokers import KafkaBroker
 from railtally.sources.database import Database
 from railtally.sources.service import RailService, http_transport
-from railtally.sources.tables import serving_table
 from railtally.streaming import monitors, relay, runs
 from railtally.streaming.board import clock_ticks, start_departure_board
 from railtally.streaming.ingest import run_ingest
+from railtally.streaming.live_table import LiveTable
 from railtally.warehouse import Warehouse
 
 # Secrets come from the environment, where process listings do not show them.
@@ -39,9 +39,7 @@ LIVE_TABLES = {
     "plan_results": lambda house, to: runs.PlanResults(
         house.broker.subscribe(SCHEDULE), house.broker.subscribe(DELAY), to
     ),
-    "run_delays": lambda house, to: runs.RunDelays(
-        house.stream("run_stops"), house.plans_of, to
-    ),
+    "run_delays": lambda house, to: runs.RunDelays(house.stream("run_stops"), house.plans_of, to),
     "train_states": lambda house, to: monitors.TrainStates(house.broker.subscribe(BOARD), to),
     "board_sessions": lambda house, to: monitors.BoardSessions(house.broker.subscribe(BOARD), to),
     "topic_windows": lambda house, to: monitors.TopicWindows(relay.all_topics(house.broker), to),
@@ -87,11 +85,16 @@ def ingest(house: Warehouse, args: Namespace) -> None:
 
 def follow(house: Warehouse, args: Namespace) -> DataFrame:
     """Bring a live table up to date, or with --every keep it so."""
-    table = LIVE_TABLES[args.live_table](house, f"{house.path}/live/{args.live_table}")
+    table = _live_table(house, args.live_table)
     table.start(args.every).awaitTermination()
     return table.read()
 
 
+def consolidate(house: Warehouse, args: Namespace) -> None:
+    """Gather the small files of a live table."""
+    _live_table(house, args.live_table).consolidate()
+
+
 def replay(house: Warehouse, args: Namespace) -> None:
     """Send the message log among the inputs to the topics."""
     relay.relay_messages(house.read("topic_messages"), house.broker)
@@ -106,14 +109,14 @@ def check_messages(house: Warehouse, args: Namespace) -> DataFrame:
 def backfill(house: Warehouse, args: Namespace) -> None:
     """Recompute --dates, or all planned dates, and replace them in the Parquet delay table."""
     plans, stops = (house.read(name, args.dates) for name in ("run_plans", "run_stops"))
-    table = serving_table(house.spark, house.path, DELAY)
-    maintenance.backfill_delays(table, plans, stops, args.dates)
+    maintenance.backfill_delays(house.serving_tables[DELAY], plans, stops, args.dates)
 
 
 def compact(house: Warehouse, args: Namespace) -> None:
-    """Keep one row per run and origin in the Parquet schedule table."""
-    table = serving_table(house.spark, house.path, SCHEDULE)
-    maintenance.compact(table, f"{house.path}/quarantine/{SCHEDULE.table}")
+    """Keep one schedule row per run and origin, and gather the other Parquet tables' files."""
+    maintenance.compact(house.serving_tables[SCHEDULE], f"{house.path}/quarantine/{SCHEDULE.table}")
+    for topic in (BOARD, DELAY):
+        house.serving_tables[topic].consolidate()
 
 
 def merge_delays(house: Warehouse, args: Namespace) -> None:
@@ -166,8 +169,7 @@ def service_dates(text: str) -> list[str]:
         ends = span.split("..")
         if len(ends) > 2 or not all(map(is_service_date, ends)) or ends[0] > ends[-1]:
             raise argparse.ArgumentTypeError(f"not a date or a range of dates: {span}")
-        first, last = date.fromisoformat(ends[0]), date.fromisoformat(ends[-1])
-        dates += [service_date_text(first, days) for days in range((last - first).days + 1)]
+        dates += service_date_range(ends[0], ends[-1])
     return dates
 
 
@@ -196,6 +198,7 @@ COMMANDS: dict[Callable[[Warehouse, Namespace], DataFrame | None], str] = {
     board: "--stations --continuous",
     ingest: "--continuous",
     follow: "live_table --every",
+    consolidate: "live_table",
     replay: "",
     check_messages: "--into",
     backfill: "--dates",
@@ -242,6 +245,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _live_table(house: Warehouse, name: str) -> LiveTable:
+    return LIVE_TABLES[name](house, f"{house.path}/live/{name}")
+
+
 def _open_warehouse(args: Namespace) -> Warehouse:
     spark = build_session(f"railtally {args.run.__name__}")
     login = {key: os.environ[v] for key, v in DATABASE_VARIABLES.items() if v in os.environ}

@@ -157,6 +157,12 @@ def service_date_text(day: date, days_later: int = 0) -> str:
     return f"{day + timedelta(days=days_later):%Y%m%d}"
 
 
+def service_date_range(first: str, last: str) -> list[str]:
+    """The service dates from ``first`` to ``last``, both included."""
+    start, end = date.fromisoformat(first), date.fromisoformat(last)
+    return [service_date_text(start, days) for days in range((end - start).days + 1)]
+
+
 def is_service_date(text: str) -> bool:
     """Whether a Python text is eight digits that name a date."""
     try:

@@ -12,8 +12,7 @@ from railtally.sources.tables import Table
 
 def land_pages(service: RailService, requests: DataFrame, landed: Table) -> DataFrame:
     """Read each request as a new scan, append its raw pages to ``landed`` and return them."""
-    last_scan_id = landed.read().agg(F.max("scan_id")).first()[0] or 0
-    pages = service.fetch(requests, first_scan_id=last_scan_id + 1)
+    pages = service.fetch(requests, first_scan_id=landed.highest("scan_id") + 1)
     landed.append(pages)
     return pages
 

@@ -38,7 +38,8 @@ def backfill_delays(
 ) -> list[str]:
     """Recompute ``dates``, by default all that have plans, and replace them in the delay table.
 
-    A date that gives no rows keeps what is stored. Those dates are logged and returned.
+    A whole ``service_date_range`` is one job. A date that gives no rows keeps what is stored; those
+    dates are logged and returned.
     """
     if dates is None:
         dates = [row.run_ymd for row in plans.select("run_ymd").distinct().collect()]
@@ -61,10 +62,10 @@ def compact(table: DatedTable, quarantine_path: str) -> Compaction:
 
     Rows without a whole key are first copied to a quarantine table, keyed by their ``id``.
     """
-    stored = table.read()
     quarantine = KeyedTable(table.spark, quarantine_path, table.schema, ["id"])
+    stored, version = table.snapshot()
     quarantined = quarantine.upsert(stored.where(~has_key(RUN_AND_ORIGIN)))
-    kept = table.replace(current_rows(stored))
+    kept = table.replace(current_rows(stored), up_to=version)
     outcome = Compaction(kept, stored.count() - kept - quarantined, quarantined)
     log.info("compacted %s: %s", table.path, outcome)
     return outcome
@@ -94,7 +95,7 @@ def merge_delay_messages(target: DatedTable, messages: DataFrame, set_aside_path
         )
         set_aside = KeyedTable(target.spark, set_aside_path, as_sent, ["msg_id"])
         set_aside.upsert(checked.where(~F.col("usable")))
-        target.replace_days(_merged(target.read(days), checked.where("usable")))
+        target.replace_days(_merged(target.read_days(days), checked.where("usable")))
 
 
 def _merged(stored: DataFrame, messages: DataFrame) -> DataFrame:

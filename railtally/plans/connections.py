@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railtally.functions.basics import is_present, quotient
 from railtally.functions.times import parse_time
 from railtally.operators.joins import lookup
-from railtally.operators.ordered import in_order
+from railtally.operators.ordered import in_slices
 from railtally.operators.projection import with_computed
 from railtally.plans.boards import BOARD_TRAINS
 from railtally.plans.timetable import latest_plans, with_planned_times
@@ -114,7 +114,7 @@ def transfer_options(
 def _count_departures(entries: DataFrame) -> DataFrame:
     """Add to each entry the number of trains that have ``departed`` from its station by then."""
     timed = entries.where(F.col("moment").isNotNull())
-    timeline = in_order(timed, ["station"], "moment", "kind", "entry_id")
+    timeline = in_slices(timed, ["station"], "moment", "kind", "entry_id")
     departs = (F.col("kind") == _DEPARTURE).cast("int")
     return materialize(timeline.with_running_sum("departed", departs).rows)
 

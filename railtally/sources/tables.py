@@ -3,18 +3,18 @@
 Every write is an ordinary Spark write into a new numbered folder, and counts only once Spark has
 left its ``_SUCCESS`` marker there::
 
-    train_delay/0000000001-all-<token>/day=20240212/part-....parquet
-    train_delay/0000000002-add-<token>/...
-    train_delay/0000000003-days-<token>/...
+    train_delay/0000000001-add-<token>/day=20240212/part-....parquet
+    train_delay/0000000002-days-<token>/...
+    train_delay/0000000003-all-2/...
 
-``add`` appends, ``all`` supersedes everything before it and ``days`` supersedes the days that it
-holds. No file is ever overwritten or removed, so a job can rewrite a table from its own rows, and
-readers are not disturbed. Do not write to a table while another job is replacing rows in it.
+``add`` appends, ``days`` supersedes the days that it holds, and ``all-2`` supersedes all writes up
+to number 2. No file is ever overwritten or removed, so a job can rewrite a table from its own rows
+while readers and the stream that feeds it carry on.
 """
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from typing import Any
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,27 @@ from railtally.workspace import hadoop_path, materialize_measuring, verbatim
 _ADD, _ALL, _DAYS = "add", "all", "days"
 _DAY, _UNDATED = "day", "undated"
 _WRITE_NO = "_write_no"
-_DIGITS = 10
+_ANY_NUMBER = "[0-9]" * 10
+
+
+class _Write(NamedTuple):
+    number: int
+    kind: str
+    tag: str
+
+    @classmethod
+    def from_status(cls, status: Any) -> "_Write":
+        number, kind, tag = status.getPath().getName().split("-", 2)
+        return cls(int(number), kind, tag)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.kind}-{self.tag}"
+
+    @property
+    def version(self) -> int:
+        """The write's place in the table's history: for a rewrite, that of the rows it read."""
+        return int(self.tag) if self.kind == _ALL else self.number
 
 
 class Table:
@@ -40,44 +60,79 @@ class Table:
         self.spark, self.path, self.schema = spark, str(path), schema
 
     def read(self) -> DataFrame:
-        return self._scan([folder for _, folder in self._writes_in_force()])
+        return self._rows_of(self._writes_in_force())
+
+    def snapshot(self) -> tuple[DataFrame, int]:
+        """The rows, with the version of the table that they are."""
+        writes = list(self._writes_in_force())
+        return self._rows_of(writes), writes[0].version if writes else 0
+
+    def highest(self, column: str) -> int:
+        """The highest value of a counter that rises from write to write; 0 in an empty table."""
+        newest_first = (self._scan([write.name]) for write in self._writes_in_force())
+        maxima = (rows.agg(F.max(column)).first()[0] for rows in newest_first)
+        return next((value for value in maxima if value is not None), 0)
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Add rows and return how many. A second write with the same ``token`` adds none."""
-        if token and self._matching(self.path, f"{'?' * _DIGITS}-{_ADD}-{token}/_SUCCESS"):
+        if token and self._matching(f"{_ANY_NUMBER}-{_ADD}-{token}/_SUCCESS"):
             return 0
-        return self._write(rows, _ADD, F.count("*"), token)
+        return self._write(rows, _ADD, token or uuid.uuid4().hex)
+
+    def replace(self, rows: DataFrame, up_to: int | None = None) -> int:
+        """Make ``rows`` the whole table and return how many they are.
+
+        With ``up_to``, the version of a :meth:`snapshot`, whatever was appended since then stays.
+        """
+        return self._write(rows, _ALL, self._last_number() + 1 if up_to is None else up_to)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table and return how many they are."""
-        return self._write(rows, _ALL, F.count("*"))
+    def consolidate(self) -> int:
+        """Gather many small writes into one, leaving the rows as they are."""
+        return self.replace(*self.snapshot())
 
-    def _write(self, rows: DataFrame, kind: str, figure: Column, token: str | None = None) -> Any:
-        """Write the next folder, and return an aggregate ``figure`` of the rows that went in."""
-        folders = self._matching(self.path, "[0-9]*")
-        number = int(_name_parts(folders[-1])[0]) + 1 if len(folders) else 1
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str | int, figure: Column | None = None
+    ) -> Any:
+        """Write the next folder. Returns the number of its rows, or another aggregate of them."""
+        write = _Write(self._last_number() + 1, kind, str(tag))
+        figure = F.count("*") if figure is None else figure
         written = Observation()
-        counted = self._laid_out(rows, number).observe(written, figure.alias("figure"))
-        counted.write.partitionBy(*self._partition_columns).option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-        ).parquet(f"{self.path}/{number:0{_DIGITS}d}-{kind}-{token or uuid.uuid4().hex}")
+        (
+            self._laid_out(rows, write)
+            .observe(written, figure.alias("figure"))
+            .write.partitionBy(*self._partition_columns)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self.path}/{write.name}")
+        )
         return written.get["figure"]
 
-    def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, write: _Write) -> DataFrame:
         return rows.select(*self.schema.names)
 
-    def _writes_in_force(self) -> Iterator[tuple[str, str]]:
-        """The kind and folder of finished writes, newest first, back to the last of kind 'all'."""
-        for folder in reversed(self._matching(self.path, "[0-9]*")):
-            location = folder.getPath().toString()
-            if self._matching(location, "_SUCCESS"):
-                kind = _name_parts(folder)[1]
-                yield kind, location
-                if kind == _ALL:
-                    return
-
-    def _matching(self, folder: str, pattern: str) -> Sequence:
-        file_system, path = hadoop_path(self.spark, f"{verbatim(folder)}/{pattern}")
+    def _rows_of(self, writes: Iterable[_Write]) -> DataFrame:
+        return self._scan([write.name for write in writes])
+
+    def _writes_in_force(self) -> Iterator[_Write]:
+        """The finished writes that are not superseded as a whole, from the latest version back."""
+        base = None
+        for write in map(_Write.from_status, reversed(self._matching(f"{_ANY_NUMBER}-*"))):
+            if base and write.number <= base.version:
+                break
+            if not self._matching(f"{write.name}/_SUCCESS"):
+                continue
+            if write.kind != _ALL:
+                yield write
+            elif base is None or write.version > base.version:
+                base = write
+        if base:
+            yield base
+
+    def _last_number(self) -> int:
+        folders = self._matching(f"{_ANY_NUMBER}-*")
+        return _Write.from_status(folders[-1]).number if folders else 0
+
+    def _matching(self, pattern: str) -> Sequence:
+        file_system, path = hadoop_path(self.spark, f"{verbatim(self.path)}/{pattern}")
         return file_system.globStatus(path) or []
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -85,7 +140,7 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*map(verbatim, folders))
+        return reader.parquet(*(f"{verbatim(self.path)}/{folder}" for folder in folders))
 
 
 class DatedTable(Table):
@@ -97,24 +152,13 @@ class DatedTable(Table):
 
     _partition_columns = (_DAY,)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the given day folders."""
-        folders, superseded = [], set()
-        for kind, folder in self._writes_in_force():
-            held = [day.getPath().getName() for day in self._matching(folder, f"{_DAY}=*")]
-            wanted = [
-                name
-                for name in held
-                if name not in superseded and (days is None or name.split("=")[1] in days)
-            ]
-            folders += [folder] if wanted == held else [f"{folder}/{name}" for name in wanted]
-            if kind == _DAYS:
-                superseded.update(held)
-        return self._scan(folders)
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The rows of some day folders. The files of the others are not even listed."""
+        return self._rows_of(self._writes_in_force(), days)
 
-    def replace_days(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the day folders to which they belong."""
-        return self._write(rows, _DAYS, F.count("*"))
+    def replace_days(self, rows: DataFrame) -> list[str]:
+        """Make ``rows`` the whole content of the day folders they belong to, and return those."""
+        return self._write(rows, _DAYS, uuid.uuid4().hex, F.collect_set(_DAY))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> list[str]:
         """Replace each of ``dates`` that occurs in ``rows``, as exact text, and return those."""
@@ -124,35 +168,47 @@ class DatedTable(Table):
             # These share their folder with other rows, which have to be carried over.
             odd = rows.where(F.col("run_ymd").isin(odd)).agg(F.collect_set("run_ymd")).first()[0]
             others = F.col("run_ymd").isNull() | ~F.col("run_ymd").isin(odd)
-            rows = rows.unionByName(self.read([_UNDATED]).where(others))
-        days = self._write(rows, _DAYS, F.collect_set(_DAY))
-        return sorted({*days} - {_UNDATED} | {*odd})
+            rows = rows.unionByName(self.read_days([_UNDATED]).where(others))
+        days = [day for day in self.replace_days(rows) if day != _UNDATED]
+        return sorted(days + odd)
 
-    def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, write: _Write) -> DataFrame:
         # Rebalancing gives a small day one file and still spreads a large one over many tasks.
         return rows.select(*self.schema.names, _day_folder().alias(_DAY)).hint("rebalance", _DAY)
 
+    def _rows_of(self, writes: Iterable[_Write], days: Collection[str] | None = None) -> DataFrame:
+        folders, replaced = [], set()
+        for write in writes:
+            prefix = f"{write.name}/{_DAY}="
+            held = {day.getPath().getName().split("=")[1] for day in self._matching(f"{prefix}*")}
+            wanted = (held if days is None else held & set(days)) - replaced
+            folders += [write.name] if wanted == held else [prefix + day for day in sorted(wanted)]
+            if write.kind == _DAYS:
+                replaced |= held
+        return self._scan(folders)
+
 
 class KeyedTable(Table):
-    """A table with one row per key, in which an appended row replaces that of its key.
+    """A table with one row per key.
 
-    A write costs only as much as the changed rows, and reading picks the newest version of each.
-    ``table.replace(table.read())`` folds the versions together.
+    An upsert writes only the changed rows, and reading picks the newest version of each.
+    Consolidating drops the older versions.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, StructType([*schema, StructField(_WRITE_NO, LongType())]))
         self.keys = keys
 
-    def read(self) -> DataFrame:
-        return latest_per_key(super().read(), self.keys, _WRITE_NO).drop(_WRITE_NO)
-
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace ``rows``, which have distinct keys without nulls."""
+        """Insert or replace ``rows``, which have distinct keys without nulls. Returns how many."""
         return self.append(rows)
 
-    def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
-        return rows.withColumn(_WRITE_NO, F.lit(write_no).cast("long")).select(*self.schema.names)
+    def _laid_out(self, rows: DataFrame, write: _Write) -> DataFrame:
+        numbered = rows.withColumn(_WRITE_NO, F.lit(write.version).cast("long"))
+        return numbered.select(*self.schema.names)
+
+    def _rows_of(self, writes: Iterable[_Write]) -> DataFrame:
+        return latest_per_key(super()._rows_of(writes), self.keys, _WRITE_NO).drop(_WRITE_NO)
 
 
 def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -177,7 +233,3 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def _day_folder() -> Column:
     is_date = parse_service_date("run_ymd").isNotNull()
     return F.when(is_date, F.col("run_ymd")).otherwise(_UNDATED)
-
-
-def _name_parts(folder) -> list[str]:
-    return folder.getPath().getName().split("-", 2)

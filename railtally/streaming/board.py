@@ -52,7 +52,8 @@ def clock_ticks(
 ) -> DataFrame:
     """A stream that polls each of ``stations`` at regular intervals of the wall clock."""
     seconds = spark.readStream.format("rate").option("numPartitions", 1).load()
-    polls = seconds.where(F.col("value") % every_seconds == 0)
+    # Batches start on whole intervals. A poll two seconds earlier is the freshest that they get.
+    polls = seconds.where((F.unix_seconds("timestamp") + 2) % every_seconds == 0)
     return polls.select("*", F.posexplode(F.lit(list(stations))).alias("nth", "stn_nm")).select(
         (F.col("value") * len(stations) + F.col("nth")).alias("tick_id"),
         "stn_nm",

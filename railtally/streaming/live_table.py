@@ -1,6 +1,7 @@
 """The common form of the streams that keep a result table up to date."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,8 @@ class LiveTable(ABC):
     """
 
     table: Table
+    # Further tables, in which the stream keeps what it has to remember of earlier batches.
+    memory: Sequence[Table] = ()
 
     def __init__(self, changes: DataFrame, folder: str):
         self.spark, self.changes, self.folder = changes.sparkSession, changes, str(folder)
@@ -36,6 +39,11 @@ class LiveTable(ABC):
         self.start().awaitTermination()
         return self.read()
 
+    def consolidate(self) -> None:
+        """Gather the small writes of past batches. The stream may be running meanwhile."""
+        for table in (self.table, *self.memory):
+            table.consolidate()
+
 
 class LiveAggregate(LiveTable):
     """A streaming aggregation whose changed groups are upserted after each batch.

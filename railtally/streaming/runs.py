@@ -48,7 +48,7 @@ class DistinctPlans(LiveTable):
     def apply(self, batch: Batch) -> None:
         plans, days = materialize_with_days(batch.rows.distinct())
         if days:
-            self.table.append(plans.subtract(self.table.read(days)))
+            self.table.append(plans.subtract(self.table.read_days(days)))
 
 
 class LineDelays(LiveTable):
@@ -63,13 +63,14 @@ class LineDelays(LiveTable):
         )
         super().__init__(results, folder)
         self.results = DatedTable(self.spark, f"{folder}/results", results.schema)
+        self.memory = [self.results]
         self.table = DatedTable(self.spark, f"{folder}/table", self._figures(results).schema)
 
     def apply(self, batch: Batch) -> None:
         results, days = materialize_with_days(self._last_sent(batch.rows))
         if days:
             self.results.append(results, batch.token)
-            self.table.replace_days(self._figures(self._last_sent(self.results.read(days))))
+            self.table.replace_days(self._figures(self._last_sent(self.results.read_days(days))))
 
     @staticmethod
     def _last_sent(results: DataFrame) -> DataFrame:
@@ -105,6 +106,7 @@ class PlanResults(LiveTable):
         super().__init__(both, folder)
         self.deadline = deadline
         self.received = DatedTable(self.spark, f"{folder}/received", both.schema)
+        self.memory = [self.received]
         pairs = schema_of(
             "schedule_msg_id", "run_ymd", "trn_no", "dptre_stn_nm", "delay_msg_id", "arr_delay"
         )
@@ -115,7 +117,7 @@ class PlanResults(LiveTable):
         if days:
             self.received.append(arrived, batch.token)
             touched = arrived.select(*RUN_AND_ORIGIN).distinct()
-            so_far = lookup(self.received.read(days), touched, RUN_AND_ORIGIN)
+            so_far = lookup(self.received.read_days(days), touched, RUN_AND_ORIGIN)
             self.table.upsert(self._pairs(so_far))
 
     def _pairs(self, messages: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def start_stream(
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_DEFAULTS):
+    with _defaults(spark, STATE_DEFAULTS | _partitions_on_one_machine(spark)):
         return writer.start()
 
 
@@ -64,6 +64,14 @@ def supervise(streams: Sequence[StreamingQuery], until_all_end: bool = False) ->
         pass
 
 
+def _partitions_on_one_machine(spark: SparkSession) -> dict[str, str]:
+    """Each partition has a state store, and Spark's default of 200 is meant for clusters."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return {}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for the block. A stream keeps the ones under which it started."""

@@ -16,6 +16,7 @@ from railtally.sources.inputs import has_table, read_table, stream_table
 from railtally.sources.pages import PLAN, STOPS, scans_of
 from railtally.sources.tables import DatedTable
 from railtally.streaming.ingest import ServingTable, serving_tables
+from railtally.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Warehouse:
         if self.has_input(name):
             return select_runs(read_table(self.spark, self.inputs, name), dates)
         if name == "response_pages":
-            return self.landed_pages.read(dates)
+            return self.landed_pages.read() if dates is None else self.landed_pages.read_days(dates)
         if name == "run_plans":
             return as_run_plans(scans_of(self.read("response_pages", dates), PLAN))
         if name == "run_stops":
@@ -71,7 +72,9 @@ class Warehouse:
         raise LookupError(f"the table {name} has to come from a folder of inputs")
 
     def plans_of(self, dates: Collection[str]) -> DataFrame:
-        return self.read("run_plans", dates)
+        """The plans for one batch of a stream. Those from landed pages are parsed only once."""
+        plans = self.read("run_plans", dates)
+        return plans if self.has_input("run_plans") else materialize(plans)
 
     def stream(self, name: str) -> DataFrame:
         """A table among the inputs as a stream."""

@@ -51,7 +51,9 @@ def test_from_landed_pages_to_the_dashboard(spark, tmp_path, capsys):
     assert rows_of(house.read(SCHEDULE.table), "trn_no") == [("00001",)]
     assert "지연(+7분)" in run("refresh", "--sql", "SELECT arr_status FROM train_delay")
     assert "7.0" in run("rank-lines", "--dates", DAY)
-    assert "7.0" in run("follow", "line_delays")
+    followed = run("follow", "line_delays")
+    run("consolidate", "line_delays")
+    assert "7.0" in followed and run("follow", "line_delays") == followed
     assert "50%진행" in run("live", "--at", "2026-03-17T11:00+09:00")
     assert "서울➡️나루" in run("trace", "--at", "2026-03-18T11:00+09:00")
 

@@ -35,7 +35,7 @@ def published(jobs, topic, *columns):
     return rows_of(decode(jobs.broker.read(topic), topic), *columns)
 
 
-def fail(*_):
+def fail(*args, **kwargs):
     raise ConnectionError("made-up outage")
 
 

@@ -96,6 +96,15 @@ def test_scans_are_fetched_as_far_as_they_will_be_read(spark):
     ]
 
 
+def test_the_http_transport_runs_on_the_executors(spark):
+    def echo_path(address, timeout):
+        return BytesIO(urlsplit(address).path.encode())
+
+    service = RailService(http_transport("https://rail.invalid/{feed_id}", "key", opener=echo_path))
+    [(body,)] = rows_of(service.fetch(plan_requests(spark, ["20260317"], [7])), "body")
+    assert body.startswith("/7/")
+
+
 def test_calls_are_spaced_out(spark):
     service = RailService(listing_transport(), connections=1, pages_per_second=10)
     landed = service.fetch(plan_requests(spark, ["20260317"], [1, 2, 3, 4]))

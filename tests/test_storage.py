@@ -49,24 +49,47 @@ def test_a_failed_or_unfinished_write_changes_nothing(spark, tmp_path):
     assert stored.append(runs(spark, ("20240301", "retried")), "batch") == 1
 
 
+@pytest.mark.parametrize("kind", [Table, DatedTable])
+def test_rows_appended_during_a_rewrite_are_kept(spark, tmp_path, kind):
+    stored = kind(spark, tmp_path, RUNS)
+    stored.append(runs(spark, ("20240301", "dropped"), ("20240301", "kept")))
+    rows, version = stored.snapshot()
+    stored.append(runs(spark, ("20240301", "meanwhile")))
+    stored.replace(rows.where("trn_no = 'kept'"), up_to=version)
+    assert stored.consolidate() == 2
+    assert rows_of(stored.read(), "trn_no") == [("kept",), ("meanwhile",)]
+
+
+@pytest.mark.parametrize("change", [DatedTable.replace, DatedTable.replace_days])
+def test_a_slow_rewrite_does_not_undo_a_replacement(spark, tmp_path, change):
+    stored = DatedTable(spark, tmp_path, RUNS)
+    stored.append(runs(spark, ("20240301", "old")))
+    snapshot = stored.snapshot()
+    change(stored, runs(spark, ("20240301", "new")))
+    stored.replace(*snapshot)
+    stored.replace(*snapshot)
+    assert rows_of(stored.read(), "trn_no") == [("new",)]
+
+
 def test_dates_are_replaced_as_exact_text_and_others_are_not_rewritten(spark, tmp_path):
     dates = ["20240301", "20240302", "20240230", "00012", "", "a/b=c", None]
     stored = DatedTable(spark, tmp_path, RUNS)
     stored.append(runs(spark, *((day, "old") for day in dates)))
-    untouched = local_files(stored.read(["20240302"]))
+    untouched = local_files(stored.read_days(["20240302"]))
     new = runs(spark, ("20240301", "new"), ("00012", "new"), ("20240309", "not asked for"))
     assert stored.replace_dates(new, ["20240301", "20240302", "00012", ""]) == ["00012", "20240301"]
     expected = [(day, "new" if day in ("20240301", "00012") else "old") for day in dates]
     assert rows_of(stored.read()) == sorted_rows(expected)
-    assert local_files(stored.read(["20240302"])) == untouched and len(untouched) == 1
+    assert local_files(stored.read_days(["20240302"])) == untouched and len(untouched) == 1
 
 
-def test_keyed_table_shows_the_newest_version_also_after_folding(spark, tmp_path):
+def test_keyed_table_shows_the_newest_version_also_after_consolidating(spark, tmp_path):
     stored = KeyedTable(spark, tmp_path, RUNS, ["trn_no"])
     stored.upsert(runs(spark, ("1", "a"), ("1", "b")))
     stored.upsert(runs(spark, (None, "a"), ("2", "c")))
-    stored.replace(stored.read())
+    snapshot = stored.snapshot()
     stored.upsert(runs(spark, ("3", "c")))
+    stored.replace(*snapshot)
     assert rows_of(stored.read(), "trn_no", "run_ymd") == [("a", None), ("b", "1"), ("c", "3")]
 
 

@@ -64,7 +64,13 @@ def test_live_tables_survive_restarts_and_replays(spark, odd_tables, tmp_path, k
     def live_table():
         return kind(*(stream_table(spark, tmp_path, MESSAGES) for _ in range(sources)), tmp_path)
 
-    deliver_in_instalments(MESSAGES, odd_tables, tmp_path, lambda: live_table().catch_up())
+    def catch_up():
+        if next(consolidating):
+            live_table().consolidate()
+        live_table().catch_up()
+
+    consolidating = iter([False, True, False])
+    deliver_in_instalments(MESSAGES, odd_tables, tmp_path, catch_up)
     assert_matches_sql(live_table().read(), sql, odd_tables)
 
 
