@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from railtally.errors import ConfigurationError
 from railtally.functions.times import is_service_date, service_date_range
 from railtally.jobs import dashboard, delivery, landing, maintenance
 from railtally.jobs.publishing import default_date
@@ -158,7 +159,7 @@ def trace(house: Warehouse, args: Namespace) -> DataFrame:
 def report(house: Warehouse, args: Namespace) -> DataFrame:
     """Run one of the standard reports on the folder of inputs."""
     if house.inputs is None:
-        raise LookupError("a report needs a folder of inputs")
+        raise ConfigurationError("a report needs a folder of inputs")
     return standard_reports()[args.report](house.spark, house.inputs)
 
 
@@ -238,7 +239,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("database tables are append-only, so this command cannot be used with --jdbc")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("railtally").setLevel(logging.INFO)
-    result = args.run(_open_warehouse(args), args)
+    try:
+        result = args.run(_open_warehouse(args), args)
+    except ConfigurationError as error:
+        parser.error(str(error))
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -1,59 +1,86 @@
 """Numbered lists, such as the stops of a run, handled in pieces of bounded size.
 
 A list is the rows of one key, ordered by an integer position. Rows that are equal in key and
-position are copies and count once. An ordinary list is a single piece; a very long one is spread
-over as many tasks as it has pieces.
+position are copies and count once; they fall away before the shuffle. A very long list is spread
+over as many tasks as it has pieces. Whether there is one is checked first, which Parquet statistics
+answer, because without one there are no pieces to join up again.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import quotient
+from railtally.operators.joins import lookup
+from railtally.operators.latest import has_key
 from railtally.operators.ranking import first_per_group
 
 PIECE_LENGTH = 1024
 
 
-def piece_number(position: str) -> Column:
-    return quotient(position, PIECE_LENGTH)
+@dataclass(frozen=True)
+class Lists:
+    """Made by :func:`as_lists`. ``pieces`` has the keys, ``piece_no`` and the ordered ``items``."""
+
+    pieces: DataFrame
+    keys: Sequence[str]
+    any_long: bool
+
+    def first_items(self, limit: int) -> DataFrame:
+        """One row per key, whose ``items`` are the first ``limit`` of its list."""
+        heads = self.pieces.withColumn("items", F.slice("items", 1, limit))
+        if not self.any_long:
+            return heads.drop("piece_no")
+        # No piece is empty, so the first items all lie in as many first pieces.
+        heads = first_per_group(heads, self.keys, ["piece_no"], limit)
+        items = F.slice(F.sort_array(F.flatten(F.collect_list("items"))), 1, limit)
+        return heads.groupBy(*self.keys).agg(items.alias("items"))
+
+    def neighbours(self) -> DataFrame:
+        """One row per item: the key, the item as ``this`` and the one ahead of it as ``previous``.
+
+        ``previous`` is null for the first item. Positions may have gaps.
+        """
+        pieces = self.pieces.withColumn("_before", F.lit(None))
+        if self.any_long:
+            in_list = Window.partitionBy(*self.keys).orderBy("piece_no")
+            before = F.lag(F.element_at("items", -1)).over(in_list).alias("_before")
+            seams = self.pieces.select(*self.keys, "piece_no", before).dropna(subset="_before")
+            pieces = self.pieces.join(seams, [*self.keys, "piece_no"], "left")
+        previous = F.concat(F.array("_before"), F.slice("items", 1, F.size("items") - 1))
+        pairs = F.arrays_zip(previous.alias("previous"), F.col("items").alias("this"))
+        return pieces.select(*self.keys, F.inline(pairs))
 
+    def distinct_items(self, name: str) -> DataFrame:
+        """The items of all lists, under a binary ``name`` in place of the key.
 
-def pieces(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """One row per key and ``piece_no``, whose ``items`` are the other columns in list order.
+        Equal lists of one piece share a name, the digest of their items, and are given only once.
+        """
+        pieces, identity = self.pieces, F.to_json("items")
+        if self.any_long:
+            pieces = lookup(pieces, pieces.groupBy(*self.keys).count(), self.keys)
+            own = F.to_json(F.struct(*self.keys))
+            identity = F.when(F.col("count") == 1, identity).otherwise(own)
+        named = pieces.select(F.unhex(F.sha2(identity, 256)).alias(name), "items")
+        return named.distinct().select(name, F.inline("items"))
 
-    Copies fall away in the partial aggregation, so this needs a single shuffle. If no list is long,
-    which Parquet statistics answer, that shuffle is by key alone and serves later steps as well.
-    """
+
+def as_lists(rows: DataFrame, keys: Sequence[str], position: str) -> Lists:
+    """Gather rows into lists whose items are structs of the position and all other columns."""
     others = [name for name in rows.columns if name != position and name not in keys]
     items = F.sort_array(F.collect_set(F.struct(position, *others))).alias("items")
-    if rows.where(~F.col(position).between(0, PIECE_LENGTH - 1)).count():
-        return rows.groupBy(*keys, piece_number(position).alias("piece_no")).agg(items)
-    return rows.groupBy(*keys).agg(F.lit(0).alias("piece_no"), items)
-
-
-def first_items(rows: DataFrame, keys: Sequence[str], position: str, limit: int) -> DataFrame:
-    """One row per key, whose ``items`` are the first ``limit`` of its list."""
-    heads = pieces(rows, keys, position).withColumn("items", F.slice("items", 1, limit))
-    # No piece is empty, so the first items all lie in as many first pieces.
-    heads = first_per_group(heads, keys, ["piece_no"], limit)
-    items = F.slice(F.sort_array(F.flatten(F.collect_list("items"))), 1, limit)
-    return heads.groupBy(*keys).agg(items.alias("items"))
-
-
-def neighbours(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """One row per list item: the key, the item as ``this`` and the one ahead of it as ``previous``.
-
-    ``previous`` is null for the first item. Positions may have gaps.
-    """
-    cut = pieces(rows, keys, position)
-    pairs = F.size("items") - 1
-    zipped = F.arrays_zip(
-        F.slice("items", 1, pairs).alias("previous"), F.slice("items", 2, pairs).alias("this")
-    )
-    end_of_last_piece = F.lag(F.element_at("items", -1)).over(
-        Window.partitionBy(*keys).orderBy("piece_no")
-    )
-    starts = cut.select(*keys, end_of_last_piece.alias("previous"), F.col("items")[0].alias("this"))
-    return cut.select(*keys, F.inline(zipped)).unionByName(starts)
+    any_long = rows.where(~F.col(position).between(0, PIECE_LENGTH - 1)).count() > 0
+    if any_long:
+        piece = [*keys, "piece_no"]
+        # Joining pieces up would add this filter on one side only, and so repeat the shuffle.
+        numbered = rows.withColumn("piece_no", piece_number(position)).where(has_key(piece))
+        pieces = numbered.groupBy(*piece).agg(items)
+    else:
+        pieces = rows.groupBy(*keys).agg(F.lit(0).alias("piece_no"), items)
+    return Lists(pieces, keys, any_long)
+
+
+def piece_number(position: str) -> Column:
+    return quotient(position, PIECE_LENGTH)

@@ -6,7 +6,7 @@ at the end of the same day. :func:`live_view` goes by full dates and times.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from railtally.functions.times import (
     micros,
     micros_of_day,
     minute_of_day,
+    parse_service_date,
     service_date,
     to_local,
     to_utc,
@@ -32,7 +33,7 @@ from railtally.functions.times import (
 from railtally.operators.joins import lookup
 from railtally.operators.projection import with_computed
 from railtally.operators.ranking import first_per_group, with_smallest_before
-from railtally.operators.sequences import first_items
+from railtally.operators.sequences import as_lists
 from railtally.plans.timetable import current_rows, planned_clocks, with_trip_times
 from railtally.schemas import BOARD_FIELDS, RUN
 from railtally.sources.inputs import read_table, read_tables
@@ -142,7 +143,7 @@ def train_trace(
         clock("trn_dptre_dt", NOT_DEPARTED).alias("real_dep"),
         clock("trn_arvl_dt", UNDER_WAY).alias("real_arr"),
     )
-    traced = lookup(tracked, first_items(shown, RUN, "src_seq", limit), RUN, "left")
+    traced = lookup(tracked, as_lists(shown, RUN, "src_seq").first_items(limit), RUN, "left")
     return (
         traced.select("*", F.posexplode_outer("items").alias("_index", "stop"))
         .select(
@@ -159,27 +160,17 @@ def train_trace(
 def live_view(schedule: DataFrame, instants: Sequence[datetime] | None = None) -> DataFrame:
     """Status, progress and countdown of the day's stored runs and of earlier ones still running.
 
-    Without ``instants`` the board is that of the moment at which the result is computed, so it can
-    serve as a live view.
+    Without ``instants`` the board is that of the moment at which the result is computed.
     """
     asked = [utc_literal(at) for at in instants] if instants else [to_utc(F.current_timestamp())]
-    questions = [
-        F.struct(
-            at.alias("asked_at"),
-            micros(to_local(at)).alias("now"),
-            service_date(to_local(at)).alias("today"),
-        )
-        for at in asked
-    ]
-    runs = with_trip_times(current_rows(schedule)).withColumns(
-        {"departs": micros("dep_time"), "arrives": micros("arr_time")}
-    )
-    to_departure, to_arrival = F.col("departs") - F.col("now"), F.col("arrives") - F.col("now")
-    running = (to_departure <= 0) & (to_arrival > 0)
-    shown = runs.select("*", F.inline(F.array(*questions))).where(
-        (F.col("run_ymd") == F.col("today")) | running
-    )
-    return _with_status(shown, to_departure, to_arrival).select(
+    # Only dates with something to show are shuffled to find their current rows. All texts that are
+    # no date count as one, so what is broadcast cannot outgrow the calendar.
+    day = F.coalesce(parse_service_date("run_ymd"), F.lit(date.max))
+    dated = schedule.withColumn("day", day)
+    days = F.broadcast(_on_view(dated, asked).select("day").distinct())
+    shown = _on_view(current_rows(dated.join(days, "day", "left_semi")), asked)
+    ahead = F.col("to_departure"), F.col("to_arrival")
+    return _with_status(shown, *ahead).select(
         "asked_at",
         "id",
         "run_ymd",
@@ -188,7 +179,28 @@ def live_view(schedule: DataFrame, instants: Sequence[datetime] | None = None) -
         "arvl_stn_nm",
         "status",
         "progress_pct",
-        countdown_seconds(to_departure, to_arrival).alias("countdown_seconds"),
+        countdown_seconds(*ahead).alias("countdown_seconds"),
+    )
+
+
+def _on_view(runs: DataFrame, asked: Sequence[Column]) -> DataFrame:
+    """Each run once for every one of a few instants that is on its date or during its trip."""
+    questions = [
+        F.struct(
+            at.alias("asked_at"),
+            micros(to_local(at)).alias("now"),
+            service_date(to_local(at)).alias("today"),
+        )
+        for at in asked
+    ]
+    now = F.col("now")
+    running = (F.col("to_departure") <= 0) & (F.col("to_arrival") > 0)
+    return (
+        with_trip_times(runs)
+        .withColumns({"departs": micros("dep_time"), "arrives": micros("arr_time")})
+        .select("*", F.inline(F.array(*questions)))
+        .withColumns({"to_departure": F.col("departs") - now, "to_arrival": F.col("arrives") - now})
+        .where((F.col("run_ymd") == F.col("today")) | running)
     )
 
 
@@ -209,13 +221,8 @@ def _first_listed(
     look their answer up.
     """
     minute = (*_STATION_DAY, "minute")
-    polls = ticks.select(
-        "tick_id",
-        "as_of",
-        F.col("stn_nm").alias("dptre_stn_nm"),
-        service_date("as_of").alias("run_ymd"),
-        cutoff.alias("minute"),
-    )
+    polls = ticks.select("tick_id", "as_of", F.col("stn_nm").alias("dptre_stn_nm"))
+    polls = with_computed(polls, run_ymd=service_date("as_of"), minute=cutoff)
     timed = with_computed(plans.where(F.col("dptre_stn_nm").isNotNull()), _clock=plan_clock)
     timed = timed.select(*_STATION_DAY, latest_clock_up_to("_clock").alias("minute"), "src_seq")
     contenders = first_per_group(timed, minute, ["src_seq"], limit).drop("place")
@@ -229,8 +236,7 @@ def _first_listed(
         .select(*minute, F.posexplode("chosen").alias("_index", "src_seq"))
     )
     described = plans.select("src_seq", F.struct(*details).alias("details"))
-    answers = lookup(chosen, described, ["src_seq"])
-    return lookup(polls, answers, minute).select(
+    return lookup(polls, chosen.join(described, "src_seq"), minute).select(
         "tick_id", "as_of", (F.col("_index") + 1).alias("place"), "details.*"
     )
 

@@ -9,7 +9,7 @@ from railtally.functions.basics import is_present
 from railtally.functions.times import from_whole_seconds, parse_service_date, whole_seconds
 from railtally.operators.graphs import connected_components, lowest_costs, page_rank
 from railtally.operators.joins import lookup
-from railtally.operators.sequences import piece_number, pieces
+from railtally.operators.sequences import as_lists, piece_number
 from railtally.plans.stops import legs
 from railtally.schemas import MAIN_STATION, RUN
 from railtally.sources.inputs import read_table
@@ -26,7 +26,9 @@ def fewest_trains(stops: DataFrame, hub: str = MAIN_STATION) -> DataFrame:
     Each step boards every route at its first stop that was just reached and rides it to the end,
     so the pairs of stations that a route connects are never listed.
     """
-    calls = materialize(_route_calls(stops))
+    named = stops.where(is_present("stn_nm")).select(*RUN, "src_seq", "stn_nm")
+    # Most runs repeat the stops of others, and the search needs each such route only once.
+    calls = materialize(as_lists(named, RUN, "src_seq").distinct_items("route"))
 
     def ride(reached: DataFrame) -> DataFrame:
         boarded = materialize(
@@ -117,21 +119,6 @@ def station_rank(stops: DataFrame, steps: int = 20, damping: float = 0.85) -> Da
     return page_rank(edges, steps, damping).withColumnRenamed("node", "stn_nm")
 
 
-def _route_calls(stops: DataFrame) -> DataFrame:
-    """The named stops of each distinct ``route``.
-
-    Most runs repeat the stops of others, and the search needs them only once. A run that fits one
-    piece is therefore known by a digest of its stops; a longer one keeps an identity of its own.
-    """
-    named = stops.where(is_present("stn_nm")).select(*RUN, "src_seq", "stn_nm")
-    cut = pieces(named, RUN, "src_seq")
-    sizes = cut.groupBy(*RUN).count()
-    in_one_piece = F.col("count") == 1
-    identity = F.when(in_one_piece, F.to_json("items")).otherwise(F.to_json(F.struct(*RUN)))
-    routes = lookup(cut, sizes, RUN).select(F.unhex(F.sha2(identity, 256)).alias("route"), "items")
-    return routes.distinct().select("route", F.inline("items"))
-
-
 def _rides(stops: DataFrame) -> DataFrame:
     """The timed legs, with a ``ride`` number shared by those on which one can simply stay aboard.
 

@@ -15,10 +15,9 @@ from railtally.functions.times import (
     parse_time,
     to_local,
 )
-from railtally.operators.joins import lookup
 from railtally.operators.latest import latest_per_key
 from railtally.operators.projection import with_computed
-from railtally.operators.sequences import neighbours
+from railtally.operators.sequences import as_lists
 from railtally.plans.delays import position_if_present
 from railtally.plans.timetable import latest_plans
 from railtally.schemas import RUN
@@ -86,7 +85,9 @@ def early_analysis_drift(
     delays = {name: wrap_midnight(F.col(name) - F.col("due")) for name in ("early", "final")}
     wrong = ~F.col("missing") & ~F.col("early").eqNullSafe(F.col("final"))
     return (
-        lookup(latest_plans(plans).select(*RUN, due), runs, RUN)
+        latest_plans(plans)
+        .select(*RUN, due)
+        .join(runs, list(RUN))
         .select("*", F.inline("cutoffs"))
         .withColumns(delays)
         .groupBy("run_ymd", "cutoff_hour")
@@ -148,7 +149,7 @@ def stop_feed_quality(stops: DataFrame) -> DataFrame:
         "arrives_before_previous": arrives < F.col("previous.departs"),
     }
     counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
-    by_date = neighbours(calls, RUN, "src_seq").groupBy("run_ymd")
+    by_date = as_lists(calls, RUN, "src_seq").neighbours().groupBy("run_ymd")
     days = by_date.agg(F.count("*").alias("stops"), *counts)
     return days.join(stops.groupBy("run_ymd").count(), "run_ymd").select(
         "run_ymd", "stops", (F.col("count") - F.col("stops")).alias("extra_copies"), *faults

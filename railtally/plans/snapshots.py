@@ -20,6 +20,7 @@ from railtally.functions.times import (
 from railtally.operators.joins import lookup
 from railtally.operators.latest import has_key, latest_per_key
 from railtally.operators.ordered import in_order
+from railtally.operators.projection import with_computed
 from railtally.plans.timetable import current_rows
 from railtally.schemas import RUN_AND_ORIGIN, TRAIN_AND_ORIGIN
 from railtally.sources.inputs import read_table, read_tables
@@ -135,23 +136,25 @@ def board_feed_gaps(snapshots: DataFrame, pause: timedelta = LONGEST_PAUSE) -> D
 
 
 def board_estimate_check(snapshots: DataFrame, delays: DataFrame) -> DataFrame:
-    """Per station, how often the board showed a train as running before it had really left."""
-    running = snapshots.where(F.col("status").startswith(PHASE_OPENINGS["running"]))
-    # Delays are whole minutes, so the minute of a snapshot decides and its seconds do not matter.
-    shown_minute = quotient(micros_of_day("local_time"), MICROS_PER_MINUTE)
-    showings = (
-        running.withColumn("local_time", to_local("created_at"))
-        .groupBy(
-            *TRAIN_AND_ORIGIN,
-            service_date("local_time").alias("run_ymd"),
-            (shown_minute - minute_of_day("plan_dep")).alias("minutes_after_plan"),
-        )
-        .count()
+    """Per station, how often the board showed a train as running before it had really left.
+
+    Delays are whole minutes, so a run's snapshots are counted per minute before they are joined.
+    """
+    running = with_computed(
+        snapshots.where(F.col("status").startswith(PHASE_OPENINGS["running"])),
+        local_time=to_local("created_at"),
+        planned_minute=minute_of_day("plan_dep"),
     )
+    shown_minute = quotient(micros_of_day("local_time"), MICROS_PER_MINUTE)
+    showings = running.groupBy(
+        *TRAIN_AND_ORIGIN,
+        service_date("local_time").alias("run_ymd"),
+        (shown_minute - F.col("planned_minute")).alias("minutes_after_plan"),
+    ).count()
     departures = current_rows(delays).select(*RUN_AND_ORIGIN, "dep_delay")
     too_soon = F.col("minutes_after_plan") < F.col("dep_delay")
     return (
-        lookup(showings, departures, RUN_AND_ORIGIN)
+        showings.join(departures, list(RUN_AND_ORIGIN))
         .where(too_soon.isNotNull())
         .groupBy("dptre_stn_nm")
         .agg(

@@ -7,7 +7,7 @@ from railtally.functions.basics import is_present
 from railtally.functions.times import from_whole_seconds, parse_time, whole_seconds
 from railtally.operators.projection import with_computed
 from railtally.operators.quantiles import histogram, mean, median, row_count, value_count
-from railtally.operators.sequences import neighbours, pieces
+from railtally.operators.sequences import as_lists
 from railtally.schemas import RUN
 from railtally.sources.inputs import read_table
 
@@ -40,7 +40,7 @@ def legs(stops: DataFrame, timed: bool = True) -> DataFrame:
     times = [departure_second().alias("departs"), arrival_second().alias("arrives")]
     ends = [F.col("previous.departs"), F.col("this.arrives")]
     calls = stops.select(*RUN, "src_seq", "stn_nm", *(times if timed else []))
-    moves = neighbours(calls, RUN, "src_seq").select(
+    moves = as_lists(calls, RUN, "src_seq").neighbours().select(
         *RUN,
         F.col("this.src_seq"),
         F.col("previous.stn_nm").alias("from_stn"),
@@ -57,8 +57,8 @@ def train_stop_patterns(stops: DataFrame) -> DataFrame:
     stretch = F.struct("piece_no", F.array_join("items.name", ROUTE_SEPARATOR).alias("names"))
     route = F.array_join(F.sort_array(F.collect_list(stretch))["names"], ROUTE_SEPARATOR)
     routes = (
-        pieces(stops.select(*RUN, "src_seq", name), RUN, "src_seq")
-        .groupBy(*RUN)
+        as_lists(stops.select(*RUN, "src_seq", name), RUN, "src_seq")
+        .pieces.groupBy(*RUN)
         .agg(route.alias("route"))
         .groupBy("trn_no", "route")
         .agg(F.count("*").alias("route_runs"), F.max("run_ymd").alias("last_ymd"))

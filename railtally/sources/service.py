@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from railtally.errors import ConfigurationError
 from railtally.schemas import TABLES
 from railtally.sources.pages import MAX_PAGES, PLAN, REQUEST, STOPS, assemble_scans
 from railtally.workspace import materialize, materialize_measuring
@@ -46,9 +47,9 @@ def http_transport(
     key is accepted plain or percent-encoded, and appears in no result or error.
     """
     if not service_key:
-        raise ValueError("the rail service needs a service key")
+        raise ConfigurationError("the rail service needs a service key")
     if not base_url.startswith(("http://", "https://")):
-        raise ValueError(f"not an HTTP address: {base_url}")
+        raise ConfigurationError(f"not an HTTP address: {base_url}")
 
     def call(page: dict) -> str | None:
         query = {

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.errors import ConfigurationError
 from railtally.jobs.publishing import DailyJobs, jobs_in_folder
 from railtally.plans.listings import as_run_plans, as_run_stops
 from railtally.plans.timetable import select_runs
@@ -69,7 +70,7 @@ class Warehouse:
         for topic in TOPICS:
             if name == topic.table:
                 return select_runs(self.serving_tables[topic].read(), dates)
-        raise LookupError(f"the table {name} has to come from a folder of inputs")
+        raise ConfigurationError(f"the table {name} has to come from a folder of inputs")
 
     def plans_of(self, dates: Collection[str]) -> DataFrame:
         """The plans for one batch of a stream. Those from landed pages are parsed only once."""
@@ -79,5 +80,5 @@ class Warehouse:
     def stream(self, name: str) -> DataFrame:
         """A table among the inputs as a stream."""
         if not self.has_input(name):
-            raise LookupError(f"the stream {name} has to come from a folder of inputs")
+            raise ConfigurationError(f"the stream {name} has to come from a folder of inputs")
         return stream_table(self.spark, self.inputs, name)

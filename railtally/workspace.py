@@ -16,6 +16,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from railtally.errors import ConfigurationError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
@@ -41,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named:
         return named.rstrip("/")
     if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
     return f"file:{tempfile.gettempdir()}"
 
 

@@ -87,6 +87,12 @@ def test_a_report_needs_only_its_inputs(spark, small_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), HOURLY_RUNS, small_tables)
 
 
+def test_a_missing_input_is_named(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--warehouse", str(tmp_path), "replay"])
+    assert "topic_messages has to come from a folder of inputs" in capsys.readouterr().err
+
+
 def test_dates_may_be_lists_and_ranges():
     dates = cli.service_dates("20240101,20240228..20240301")
     assert dates == ["20240101", "20240228", "20240229", "20240301"]

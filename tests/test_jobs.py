@@ -58,6 +58,16 @@ def test_a_failed_send_fails_the_job_and_leaves_the_date_pending(spark, tmp_path
     assert jobs.ledger.pending(SCHEDULE_JOB, [FIRST]) == [FIRST]
 
 
+def test_a_crash_before_marking_publishes_nothing_twice(spark, tmp_path, monkeypatch):
+    jobs, pages = jobs_in_folder(spark, tmp_path), pages_of(spark, FIRST)
+    with monkeypatch.context() as outage, pytest.raises(ConnectionError):
+        outage.setattr(jobs.ledger, "mark", fail)
+        jobs.load_timetable(pages, [FIRST])
+    jobs.load_timetable(pages, [FIRST])
+    assert published(jobs, SCHEDULE, "trn_no") == [("1",), ("2",), ("3",)]
+    assert jobs.ledger.pending(SCHEDULE_JOB, [FIRST]) == []
+
+
 def test_a_date_without_actuals_stays_pending_until_they_land(spark, tmp_path, caplog):
     jobs = jobs_in_folder(spark, tmp_path)
     assert jobs.analyse_delays(pages_of(spark, FIRST, SECOND), [FIRST, SECOND]) == {

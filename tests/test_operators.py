@@ -13,7 +13,7 @@ from railtally.operators.graphs import connected_components, lowest_costs
 from railtally.operators.latest import latest_per_key, latest_with_count
 from railtally.operators.ordered import asof_join, in_order, in_slices
 from railtally.operators.ranking import with_place, with_smallest_before
-from railtally.operators.sequences import first_items, neighbours
+from railtally.operators.sequences import as_lists
 from tests.support import frame, rows_of, sorted_rows
 
 COLUMNS = "key string, position long, value int"
@@ -114,16 +114,24 @@ def test_neighbours_skip_gaps_and_copies(spark, rows):
         for group in groups(rows)
         for previous, this in pairwise([(None, None, None), *group])
     ]
-    paired = neighbours(shuffled(spark, rows + rows[:40]), ["key"], "position")
+    paired = as_lists(shuffled(spark, rows + rows[:40]), ["key"], "position").neighbours()
     assert rows_of(paired, "key", "this.position", "previous.*") == expected
 
 
 def test_first_items_may_lie_in_several_pieces(spark, rows):
     expected = [(group[0][0], [row[1] for row in group[:5]]) for group in groups(rows)]
-    heads = first_items(shuffled(spark, rows + rows), ["key"], "position", 5)
+    heads = as_lists(shuffled(spark, rows + rows), ["key"], "position").first_items(5)
     assert rows_of(heads, "key", "items.position") == expected
 
 
+def test_lists_that_share_only_a_piece_stay_apart(spark):
+    lists = {"a": [1, 2], "twin of a": [1, 2], "b": [1, 2, 3, 4], "c": [1, 2, 3, 5]}
+    rows = [(key, n, value) for key in lists for n, value in enumerate(lists[key])]
+    items = as_lists(shuffled(spark, rows), ["key"], "position").distinct_items("list")
+    found = sorted([row[2] for row in group] for group in groups(rows_of(items)))
+    assert found == [lists["a"], lists["b"], lists["c"]]
+
+
 def test_percentiles_are_values_that_occur(spark, rows):
     expected = [("nulls", 1, None, None, None)]
     for group in groups(rows):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.operators import ordered
 from railtally.operators.joins import lookup
-from railtally.operators.sequences import PIECE_LENGTH, pieces
+from railtally.operators.sequences import PIECE_LENGTH, as_lists
 from railtally.plans.delays import run_delays
 from railtally.plans.punctuality import line_delay_percentiles
 from railtally.plans.timetable import current_rows, select_runs
@@ -80,5 +80,5 @@ def test_a_large_group_is_spread_over_slices(spark):
 
 
 def test_a_long_list_is_never_gathered_whole(spark):
-    cut = pieces(lopsided(spark, 20 * PIECE_LENGTH), ["key"], "id")
+    cut = as_lists(lopsided(spark, 20 * PIECE_LENGTH), ["key"], "id").pieces
     assert cut.agg(F.max(F.size("items"))).first()[0] <= PIECE_LENGTH

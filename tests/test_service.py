@@ -8,6 +8,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
+from railtally.errors import ConfigurationError
 from railtally.jobs.landing import land_dates
 from railtally.sources.pages import scan_completeness
 from railtally.sources.service import RailService, http_transport, plan_requests
@@ -77,7 +78,7 @@ def test_only_passing_faults_are_retried(outcomes, body):
 
 
 def test_a_missing_key_is_refused_before_any_call():
-    with pytest.raises(ValueError, match="service key"):
+    with pytest.raises(ConfigurationError, match="service key"):
         http_transport("https://rail.invalid", "")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from railtally import workspace
 from railtally.concurrency import run_each
+from railtally.errors import ConfigurationError
 from railtally.schemas import BOARD, SCHEDULE, schema_of
 from railtally.sources.database import Database, database_tables, embedded_database
 from railtally.sources.tables import DatedTable, KeyedTable, Table
@@ -129,5 +130,5 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+    with pytest.raises(ConfigurationError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
