@@ -8,22 +8,37 @@ from pyspark.sql.types import MapType, StringType, StructType
 
 from railtally.functions.basics import ColumnOrName
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ERROR = "error"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR,
+}
 
 
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
-    """The fields of a text that is one whole JSON object, and null for any other text.
+    """The fields of a text that is one whole JSON object and fits ``schema``; else null.
 
-    A field whose value does not fit its type is null while the others survive. ``from_json`` alone
-    gives the same all-null struct for ``{}`` and for garbage, and ignores whatever follows a closed
-    object. So the text is parsed inside an outer object, ahead of a closing key that is the very
-    next thing read only if the text is whole.
+    Any value fits a string or variant field. ``from_json`` alone will not do: it ignores whatever
+    follows a closed object, and reads on after an error. So the text is parsed inside a frame,
+    whose closing key is the very next thing read only if the text is whole, and a parse that met
+    any error is discarded.
     """
     closing_key = F.octet_length(text).cast("string")
-    framed = F.concat(F.lit('{"object":'), text, F.lit(',"'), closing_key, F.lit('":null}'))
-    parsed = F.array(F.from_json(framed, MapType(StringType(), schema), _STRICT))
-    whole = F.filter(parsed, lambda outer: F.get(F.map_keys(outer), 1) == closing_key)
-    return F.get(whole, 0)["object"]
+    framed = F.concat(F.lit('{"frame":{"text":'), text, F.lit(',"'), closing_key, F.lit('":null}}'))
+    frame = StructType().add("frame", MapType(StringType(), schema)).add(_ERROR, StringType())
+
+    def is_whole(parsed: Column) -> Column:
+        return parsed[_ERROR].isNull() & (F.get(F.map_keys(parsed["frame"]), 1) == closing_key)
+
+    # Filtering a list of one lets the parse be tested and then used without running it twice.
+    whole = F.filter(F.array(F.from_json(framed, frame, _STRICT)), is_whole)
+    return F.get(whole, 0)["frame"]["text"]
+
+
+def is_object(text: ColumnOrName) -> Column:
+    """Whether a text is one whole JSON object."""
+    return parse_object(text, StructType()).isNotNull()
 
 
 def unquoted_integer(variant: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add new columns that are evaluated exactly once per row.
 
     Catalyst copies a projected expression into every filter that mentions it, which parses a JSON

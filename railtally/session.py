@@ -8,14 +8,13 @@ from pyspark.sql import SparkSession
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 
 def build_session(
     app_name: str = "railtally", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Spark's web page is off unless asked for."""
+    """Start a session, or join the running one. ``settings`` override everything else."""
     chosen = {
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

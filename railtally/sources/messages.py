@@ -49,11 +49,6 @@ def serving_rows(messages: DataFrame, topic: Topic) -> DataFrame:
     return decode(messages, topic).select(F.col("msg_id").alias("id"), *topic.fields, processed_at)
 
 
-def is_unreadable(value: str = "value") -> Column:
-    """Whether a message value is anything but one whole JSON object."""
-    return parse_object(value, StructType()).isNull()
-
-
 def is_too_wide(name: str) -> Column:
     """Whether a decoded text does not fit its column of the serving table."""
     return F.length(name) > text_width(name)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import quotient
+from railtally.functions.json import is_object
 from railtally.functions.times import from_whole_seconds, whole_seconds
 from railtally.operators.latest import latest_with_count
 from railtally.plans.snapshots import LONGEST_PAUSE, activity_slots, end_of_previous_slot
 from railtally.schemas import BOARD, TRAIN_AND_ORIGIN
 from railtally.sources.inputs import stream_table
-from railtally.sources.messages import decode, is_unreadable
+from railtally.sources.messages import decode
 from railtally.streaming.live_table import LiveAggregate
 from railtally.workspace import new_folder
 
@@ -36,7 +37,7 @@ class TopicWindows(LiveAggregate):
         start = from_whole_seconds(quotient(whole_seconds("sent_at"), seconds) * seconds)
         windows = messages.groupBy("topic", start.alias("window_start")).agg(
             F.count("*").alias("messages"),
-            F.sum(is_unreadable().cast("long")).alias("unreadable"),
+            F.sum((~is_object("value")).cast("long")).alias("unreadable"),
             F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("value_bytes"),
         )
         super().__init__(windows, ["topic", "window_start"], folder)

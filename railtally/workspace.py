@@ -81,7 +81,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(verbatim(folder))
 
 
-def materialize_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, /, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates that are taken in the same pass."""
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from railtally import workspace
@@ -72,6 +73,20 @@ def test_a_slow_rewrite_does_not_undo_a_replacement(spark, tmp_path, change):
     assert rows_of(stored.read(), "trn_no") == [("new",)]
 
 
+def test_a_task_that_dies_and_is_retried_counts_once(spark, tmp_path):
+    def die_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    numbers = spark.range(50_000, numPartitions=2)
+    flaky = numbers.mapInArrow(die_after_the_first_attempt, numbers.schema)
+    kept, figures = workspace.materialize_measuring(flaky, rows=F.count("*"))
+    assert figures["rows"] == kept.count() == 50_000
+    stored = Table(spark, tmp_path, numbers.schema)
+    assert stored.append(flaky) == stored.read().count() == 50_000
+
+
 def test_dates_are_replaced_as_exact_text_and_others_are_not_rewritten(spark, tmp_path):
     dates = ["20240301", "20240302", "20240230", "00012", "", "a/b=c", None]
     stored = DatedTable(spark, tmp_path, RUNS)
