@@ -22,8 +22,9 @@ from railtally.workspace import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# The delay table with what the latest merge that touched each row did: kept, updated or inserted.
-MERGED_DELAYS = schema_of(*DELAY.table_schema.names, "merge_action")
+# The delay table, with when each row's message was sent (null for those that it started with) and
+# what the last merge that touched the row did: kept, updated or inserted.
+MERGED_DELAYS = schema_of(*DELAY.table_schema.names, "sent_at", "merge_action")
 
 
 @dataclass(frozen=True)
@@ -75,15 +76,16 @@ def merge_target(delays: DataFrame, path: str) -> DatedTable:
     """The table of current delays at ``path``. A new one starts with those in ``delays``."""
     target = DatedTable(delays.sparkSession, path, MERGED_DELAYS)
     if target.read().isEmpty():
-        target.replace(current_rows(delays).withColumn("merge_action", F.lit("kept")))
+        unmerged = {"sent_at": F.lit(None).cast("timestamp_ntz"), "merge_action": F.lit("kept")}
+        target.replace(current_rows(delays).withColumns(unmerged))
     return target
 
 
 def merge_delay_messages(target: DatedTable, messages: DataFrame, set_aside_path: str) -> None:
     """Let the last sent delay message of each run and origin replace its row, or add one.
 
-    Only the dates that have messages are rewritten. Faulty messages and those without a whole key
-    are set aside as they came.
+    A late message does not undo a newer one from an earlier merge. Only the dates that have
+    messages are rewritten. Faulty messages and those without a whole key are set aside.
     """
     as_sent = TABLES["topic_messages"]
     usable = (F.size("faults") == 0) & has_key(RUN_AND_ORIGIN)
@@ -99,21 +101,23 @@ def merge_delay_messages(target: DatedTable, messages: DataFrame, set_aside_path
 
 
 def _merged(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    content = [name for name in DELAY.table_schema.names if name not in RUN_AND_ORIGIN]
+    fields = [name for name in DELAY.fields if name not in RUN_AND_ORIGIN]
+    # In this order, the greater of two rows is the one that was sent later.
+    row = F.struct("sent_at", "id", "created_at", *fields)
     changes = (
         latest_per_key(messages, RUN_AND_ORIGIN, "sent_at", "msg_id")
         .withColumns({"id": F.col("msg_id"), "created_at": to_utc(F.current_timestamp())})
-        .select(*RUN_AND_ORIGIN, F.struct(*content).alias("new"))
+        .select(*RUN_AND_ORIGIN, row.alias("new"))
     )
-    stored = stored.select(*RUN_AND_ORIGIN, F.struct(*content).alias("old"), "merge_action")
     action = (
         F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNotNull(), "updated")
+        .when(F.col("new") >= F.col("old"), "updated")
         .otherwise(F.col("merge_action"))
     )
     return (
-        stored.join(changes, list(RUN_AND_ORIGIN), "full")
-        .withColumn("row", F.coalesce("new", "old"))
+        stored.select(*RUN_AND_ORIGIN, row.alias("old"), "merge_action")
+        .join(changes, list(RUN_AND_ORIGIN), "full")
+        .withColumn("row", F.greatest("new", "old"))
         .select(*RUN_AND_ORIGIN, "row.*", action.alias("merge_action"))
     )
 

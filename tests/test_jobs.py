@@ -1,6 +1,8 @@
 """What the batch jobs store and report, and that they can be stopped and run again."""
 
+import json
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +136,17 @@ def test_merging_the_same_messages_again_changes_no_delay(spark, odd_tables, tmp
     assert set() < set(results[0][1]) < set(rows_of(messages.where(F.col("topic") == DELAY.name)))
 
 
+def test_a_late_message_does_not_undo_an_earlier_merge(spark, tmp_path):
+    run = {"run_ymd": FIRST, "trn_no": "1", "dptre_stn_nm": "서울"}
+    target = maintenance.merge_target(table(spark, DELAY.table, [run | {"id": 99}]), tmp_path)
+    for msg_id, hour in ((1, 9), (2, 8)):
+        sent = {"msg_id": msg_id, "topic": DELAY.name, "sent_at": datetime(2026, 3, 18, hour)}
+        message = sent | {"value": json.dumps(run | {"arr_delay": hour})}
+        messages = table(spark, "topic_messages", [message])
+        maintenance.merge_delay_messages(target, messages, tmp_path / "aside")
+    assert rows_of(target.read(), "arr_delay", "merge_action") == [(9, "updated")]
+
+
 def test_every_checked_message_is_either_accepted_or_quarantined(spark, odd_tables, tmp_path):
     messages = read_table(spark, odd_tables, "topic_messages").where("topic <> 'other'")
     output = f"{tmp_path}/checked"
