@@ -14,7 +14,7 @@ from railtally.functions.times import is_service_date, service_date_range
 from railtally.jobs import dashboard, delivery, landing, maintenance
 from railtally.jobs.publishing import default_date
 from railtally.plans.boards import live_view, ticks_at, train_trace
-from railtally.reports import standard_reports
+from railtally.reports import describe_reports, standard_reports
 from railtally.schemas import BOARD, DELAY, DELAY_JOB, MAIN_STATION, SCHEDULE, SCHEDULE_JOB
 from railtally.session import build_session
 from railtally.sources.brokers import KafkaBroker
@@ -189,7 +189,7 @@ ARGUMENTS = {
     "--into": {"required": True, "help": "a new folder"},
     "--sql": {},
     "live_table": {"choices": sorted(LIVE_TABLES)},
-    "report": {"choices": sorted(standard_reports())},
+    "report": {"choices": sorted(standard_reports()), "metavar": "REPORT"},
 }
 
 COMMANDS: dict[Callable[[Warehouse, Namespace], DataFrame | None], str] = {
@@ -225,6 +225,9 @@ def build_parser() -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        if run is report:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = describe_reports()
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS[argument])
     return parser

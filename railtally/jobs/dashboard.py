@@ -66,6 +66,7 @@ def pages_to_line_ranking(
 
 
 def query_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's headline figures, after rebuilding all datasets of the dashboard."""
     schedule, delays = read_tables(spark, data_dir, SCHEDULE.table, DELAY.table)
     has_snapshots = has_table(spark, data_dir, BOARD.table)
     snapshots = read_table(spark, data_dir, BOARD.table) if has_snapshots else None
@@ -73,6 +74,7 @@ def query_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_source_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst lines, with every landed date taken through topic and table."""
     pages = read_table(spark, data_dir, "response_pages")
     folder = new_folder(spark, "chain")
     jobs, table = jobs_in_folder(spark, folder), serving_table(spark, folder, DELAY)

@@ -130,13 +130,16 @@ def _judged(
 
 
 def query_line_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a departure delay is still there on arrival, per line."""
     return line_delay_regression(read_table(spark, data_dir, "train_delay"))
 
 
 def query_late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast chance of arriving late for the runs of the last seven dates."""
     return backtest_late_arrivals(read_table(spark, data_dir, "train_delay")).predictions
 
 
 def query_arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast arrival delay for the runs of the last seven dates."""
     backtest = backtest_arrival_delays(read_table(spark, data_dir, "train_delay"))
     return backtest.predictions.drop("dep_delay")

@@ -41,5 +41,6 @@ def _winners(votes: DataFrame, clue: tuple[str, ...], name: str) -> DataFrame:
 
 
 def query_line_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely line of each plan."""
     plans, delays = read_tables(spark, data_dir, "run_plans", "train_delay")
     return with_predicted_line(plans, delays).select("src_seq", "predicted_line")

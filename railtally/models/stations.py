@@ -63,4 +63,5 @@ def _fit(shapes: DataFrame, groups: int) -> KMeansModel:
 
 
 def query_station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of stations with similar daily rhythms."""
     return station_profile_clusters(read_table(spark, data_dir, "run_stops"))

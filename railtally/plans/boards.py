@@ -261,20 +261,25 @@ def _with_status(rows: DataFrame, to_departure: Column, to_arrival: Column) -> D
 
 
 def query_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the board would say about each plan at the standard times of day."""
     return run_status(read_table(spark, data_dir, "run_plans"), REPORT_CLOCKS)
 
 
 def query_departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board that each recorded poll showed."""
     return departure_board(*read_tables(spark, data_dir, "board_ticks", "run_plans")).drop("as_of")
 
 
 def query_tracked_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each poll, the train that the trace follows."""
     return tracked_trains(*read_tables(spark, data_dir, "board_ticks", "run_plans"))
 
 
 def query_train_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each poll, a train that has yet to arrive and how it began the day before."""
     return train_trace(*read_tables(spark, data_dir, "board_ticks", "run_plans", "run_stops"))
 
 
 def query_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dashboard showed of the stored runs at the standard instants."""
     return live_view(read_table(spark, data_dir, "train_schedule"), REPORT_INSTANTS)

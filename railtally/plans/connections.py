@@ -125,8 +125,10 @@ def _numbered_departures(timeline: DataFrame, detail: str) -> DataFrame:
 
 
 def query_next_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trains that really leave next at each recorded poll."""
     return next_departures(*read_tables(spark, data_dir, "board_ticks", "run_plans"))
 
 
 def query_transfer_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The onward trains that each planned arrival connects to."""
     return transfer_options(read_table(spark, data_dir, "run_plans"))

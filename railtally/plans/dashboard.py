@@ -126,22 +126,27 @@ def _leader(name: str, score: Column, among: Column) -> Column:
 
 
 def query_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trains are planned per day."""
     return daily_runs(read_table(spark, data_dir, "train_schedule"))
 
 
 def query_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trains arrived late per day."""
     return daily_delays(read_table(spark, data_dir, "train_delay"))
 
 
 def query_destination_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each day's trains go."""
     return destination_share(read_table(spark, data_dir, "train_schedule"))
 
 
 def query_line_mean_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines arrive latest on average."""
     return line_mean_delay(read_table(spark, data_dir, "train_delay"))
 
 
 def query_hourly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which hours each day's trains leave."""
     return hourly_runs(read_table(spark, data_dir, "train_schedule"))
 
 

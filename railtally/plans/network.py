@@ -141,16 +141,20 @@ def _rides(stops: DataFrame) -> DataFrame:
 
 
 def query_fewest_trains_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trains it takes to reach each station from the main one."""
     return fewest_trains(read_table(spark, data_dir, "run_stops"))
 
 
 def query_earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each station could be reached from the main one, starting at 06:00."""
     return earliest_arrival(read_table(spark, data_dir, "run_stops"))
 
 
 def query_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations hang together, with and without the main one."""
     return network_components(read_table(spark, data_dir, "run_stops"))
 
 
 def query_station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each station matters to the flow of trains."""
     return station_rank(read_table(spark, data_dir, "run_stops"))

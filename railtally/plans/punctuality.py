@@ -187,32 +187,40 @@ def _with_line_median(line_days: DataFrame, name: str, value: Column) -> DataFra
 
 
 def query_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals by severity, with subtotals by line and date."""
     return punctuality_rollup(read_table(spark, data_dir, "train_delay"))
 
 
 def query_delay_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each line makes up its departure delays."""
     return delay_class_transitions(read_table(spark, data_dir, "train_delay"))
 
 
 def query_line_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bad a usual and a rare arrival delay is on each line."""
     return line_delay_percentiles(read_table(spark, data_dir, "train_delay"))
 
 
 def query_line_delay_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each line is getting better or worse from week to week."""
     return line_delay_rolling(read_table(spark, data_dir, "train_delay"))
 
 
 def query_worst_trains_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trains that most need attention on each line."""
     return worst_trains_per_line(read_table(spark, data_dir, "train_delay"))
 
 
 def query_late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains that were late day after day."""
     return late_streaks(read_table(spark, data_dir, "train_delay"))
 
 
 def query_line_disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a line was far later than it usually is."""
     return line_disruption_days(read_table(spark, data_dir, "train_delay"))
 
 
 def query_last_known_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each planned train fared the last time it ran."""
     return last_known_delay(*read_tables(spark, data_dir, "train_schedule", "train_delay"))

@@ -163,16 +163,20 @@ def _into_next_day(listed_at: ColumnOrName) -> Column:
 
 
 def query_actuals_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By which hour of the next morning the source has a day's stops."""
     return actuals_readiness(read_table(spark, data_dir, "run_stops"))
 
 
 def query_early_analysis_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What starting the delay job earlier would cost in accuracy."""
     return early_analysis_drift(*read_tables(spark, data_dir, "run_plans", "run_stops"))
 
 
 def query_plan_actual_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs whose plan and stops do not fit together."""
     return plan_actual_reconciliation(*read_tables(spark, data_dir, "run_plans", "run_stops"))
 
 
 def query_stop_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in each day's actual stops."""
     return stop_feed_quality(read_table(spark, data_dir, "run_stops"))

@@ -61,13 +61,16 @@ def frequent_routes(schedule: DataFrame, one_run_in: int = 500) -> DataFrame:
 
 
 def query_approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated usual and rare arrival delays per origin."""
     return approx_delay_quantiles(read_table(spark, data_dir, "train_delay"))
 
 
 def query_approx_station_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of different trains at each station, from stored daily sketches."""
     sketches = daily_train_sketches(read_table(spark, data_dir, "run_stops"))
     return approx_station_trains(store(sketches, new_folder(spark, "train-sketches")))
 
 
 def query_approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that make up much of the timetable."""
     return frequent_routes(read_table(spark, data_dir, "train_schedule"))

@@ -166,20 +166,25 @@ def board_estimate_check(snapshots: DataFrame, delays: DataFrame) -> DataFrame:
 
 
 def query_snapshot_countdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds in, and seconds left of, the trip of each stored board row."""
     return snapshot_countdowns(read_table(spark, data_dir, "train_realtime"))
 
 
 def query_current_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each station's board shows, according to the stored history."""
     return current_board(read_table(spark, data_dir, "train_realtime"))
 
 
 def query_board_phase_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how long each train was shown as waiting, boarding, running or arrived."""
     return board_phase_spans(read_table(spark, data_dir, "train_realtime"))
 
 
 def query_board_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a station's board went stale."""
     return board_feed_gaps(read_table(spark, data_dir, "train_realtime"))
 
 
 def query_board_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's estimated board can be trusted about departures."""
     return board_estimate_check(*read_tables(spark, data_dir, "train_realtime", "train_delay"))

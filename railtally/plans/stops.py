@@ -127,16 +127,20 @@ def _waits(length: Column, start: Column, times: Column) -> Column:
 
 
 def query_train_stop_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each train usually calls, which the timetable does not say."""
     return train_stop_patterns(read_table(spark, data_dir, "run_stops"))
 
 
 def query_station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long trains stand at each station."""
     return station_dwell_times(read_table(spark, data_dir, "run_stops"))
 
 
 def query_segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long trains take from one station to the next."""
     return segment_run_times(read_table(spark, data_dir, "run_stops"))
 
 
 def query_station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long travellers wait between departures at each station."""
     return station_headways(read_table(spark, data_dir, "run_stops"))

@@ -164,20 +164,25 @@ def _pattern() -> Column:
 
 
 def query_latest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan that holds for each run and origin."""
     return latest_plans_with_listings(read_table(spark, data_dir, "run_plans"))
 
 
 def query_plan_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each plan's two times are displayed and parsed."""
     return plan_clocks(read_table(spark, data_dir, "run_plans"))
 
 
 def query_timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the timetable from one day to the next."""
     return timetable_changes(read_table(spark, data_dir, "run_plans"))
 
 
 def query_timetable_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each train's terminus and clocks."""
     return timetable_versions(read_table(spark, data_dir, "train_schedule"))
 
 
 def query_trains_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned load of the whole network over time."""
     return trains_under_way(read_table(spark, data_dir, "run_plans"))

@@ -24,3 +24,9 @@ def standard_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in vars(module).items()
         if name.startswith(_PREFIX)
     }
+
+
+def describe_reports() -> str:
+    """One line per report on what it answers."""
+    reports = sorted(standard_reports().items())
+    return "\n".join(f"{name:28}{function.__doc__}" for name, function in reports)

@@ -68,6 +68,7 @@ def published_boards(messages: DataFrame) -> DataFrame:
 
 
 def query_departure_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board messages that the live board publishes for a stream of recorded polls."""
     folder = new_folder(spark, "live-board")
     broker = FolderBroker(spark, f"{folder}/topics")
     start_departure_board(

@@ -90,12 +90,15 @@ def _ingested(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
 
 
 def query_schedule_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule table after streaming the message log into it."""
     return _ingested(spark, data_dir, SCHEDULE)
 
 
 def query_board_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board history after streaming the message log into it."""
     return _ingested(spark, data_dir, BOARD)
 
 
 def query_delay_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay table after streaming the message log into it."""
     return _ingested(spark, data_dir, DELAY)

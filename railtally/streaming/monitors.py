@@ -74,15 +74,18 @@ class BoardSessions(LiveAggregate):
 
 
 def query_stream_train_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train's last board status after streaming the message log."""
     messages = stream_table(spark, data_dir, "topic_messages")
     return TrainStates(messages, new_folder(spark, "train-states")).catch_up()
 
 
 def query_stream_topic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics' volume per ten minutes after streaming the message log."""
     messages = stream_table(spark, data_dir, "topic_messages")
     return TopicWindows(messages, new_folder(spark, "topic-windows")).catch_up()
 
 
 def query_stream_board_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boards' live spells after streaming the message log."""
     messages = stream_table(spark, data_dir, "topic_messages")
     return BoardSessions(messages, new_folder(spark, "board-sessions")).catch_up()

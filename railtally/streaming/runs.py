@@ -156,21 +156,25 @@ class RunDelays(LiveTable):
 
 
 def query_stream_schedule_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct plans after streaming the message log."""
     messages = stream_table(spark, data_dir, "topic_messages")
     return DistinctPlans(messages, new_folder(spark, "distinct-plans")).catch_up()
 
 
 def query_stream_line_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival figures per date and line after streaming the message log."""
     messages = stream_table(spark, data_dir, "topic_messages")
     return LineDelays(messages, new_folder(spark, "line-delays")).catch_up()
 
 
 def query_stream_schedule_delay_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan with its delay result, if one came in time, after streaming both topics."""
     plans, results = (stream_table(spark, data_dir, "topic_messages") for _ in range(2))
     return PlanResults(plans, results, new_folder(spark, "plan-results")).catch_up()
 
 
 def query_stream_run_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's delays after streaming the actual stops."""
     delays = RunDelays(
         stream_table(spark, data_dir, "run_stops"),
         lambda dates: select_runs(read_table(spark, data_dir, "run_plans"), dates),

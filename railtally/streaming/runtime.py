@@ -1,5 +1,6 @@
 """Starting and supervising streams."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ STATE_DEFAULTS = {
 }
 
 _WATCH_SECONDS = 0.2
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ def start_stream(
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_DEFAULTS | _partitions_on_one_machine(spark)):
+    with _starting, _defaults(spark, STATE_DEFAULTS | _partitions_on_one_machine(spark)):
         return writer.start()
 
 

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from railtally.operators import ordered, sequences
 from railtally.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -46,16 +45,6 @@ def odd_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Sends a few rows down the paths that large tables take, in a zone that changes its clocks."""
-    monkeypatch.setattr(sequences, "PIECE_LENGTH", 3)
-    monkeypatch.setattr(ordered, "MAX_UNSLICED_ROWS", 2)
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    ):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield

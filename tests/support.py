@@ -1,6 +1,7 @@
 """Helpers to build rows and to compare results."""
 
 import json
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from railtally.operators import ordered, sequences
 from railtally.schemas import TABLES
 
 
@@ -74,7 +76,7 @@ def run_sql(sql: str, data_dir) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> int:
-    """Compare columns and rows, and return how many rows that were."""
+    """Compare columns and rows, and return the number of rows."""
     columns, expected = run_sql(sql, data_dir)
     assert result.columns == columns
     close = [
@@ -104,3 +106,26 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession):
+    """Sends a few rows down the paths that large tables take, in a zone that changes its clocks."""
+    values = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with settings(spark, values), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sequences, "PIECE_LENGTH", 3)
+        patch.setattr(ordered, "MAX_UNSLICED_ROWS", 2)
+        yield
+
+
+def run_all(action, items) -> dict[object, Future]:
+    """Finish ``action`` for every item, several at a time, since a tiny query uses just one core.
+
+    A failure is raised only by the ``result()`` of its own item.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(action, item) for item in items}

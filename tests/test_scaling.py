@@ -15,7 +15,7 @@ from railtally.reports import standard_reports
 from railtally.schemas import DELAY
 from railtally.sources.inputs import read_table, read_tables
 from railtally.sources.messages import decode
-from tests.support import final_plan, settings
+from tests.support import final_plan, run_all, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -26,9 +26,15 @@ def lopsided(spark, rows: int):
     return spark.range(rows, numPartitions=8).withColumn("key", key)
 
 
+@pytest.fixture(scope="module")
+def report_plans(spark, small_tables):
+    reports = standard_reports()
+    return run_all(lambda name: final_plan(reports[name](spark, small_tables)), reports)
+
+
 @pytest.mark.parametrize("name", sorted(standard_reports()))
-def test_reports_have_no_cross_join_single_task_or_python_step(spark, small_tables, name):
-    plan = final_plan(standard_reports()[name](spark, small_tables))
+def test_reports_have_no_cross_join_single_task_or_python_step(report_plans, name):
+    plan = report_plans[name].result()
     assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
