@@ -19,6 +19,7 @@ from railtally.schemas import BOARD, DELAY, DELAY_JOB, MAIN_STATION, SCHEDULE, S
 from railtally.session import build_session
 from railtally.sources.brokers import KafkaBroker
 from railtally.sources.database import Database
+from railtally.sources.pages import MAX_PAGES
 from railtally.sources.service import RailService, http_transport
 from railtally.streaming import monitors, relay, runs
 from railtally.streaming.board import clock_ticks, start_departure_board
@@ -51,7 +52,7 @@ LIVE_TABLES = {
 def fetch(house: Warehouse, args: Namespace) -> None:
     """Land today's timetable or, with --actuals, yesterday's and the stops of its trains."""
     transport = http_transport(args.url, os.environ.get(SERVICE_KEY_VARIABLE, ""))
-    service = RailService(transport, args.connections, args.pages_per_second)
+    service = RailService(transport, args.connections, args.pages_per_second, house.max_pages)
     dates = args.dates or [default_date(DELAY_JOB if args.actuals else SCHEDULE_JOB)]
     stops_from = args.station if args.actuals else None
     landing.land_dates(service, house.landed_pages, dates, args.feeds, stops_from)
@@ -218,7 +219,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", help="shared folder for everything that the jobs store")
     parser.add_argument("--inputs", help="folder of input tables, named <table>.parquet")
     parser.add_argument("--kafka", metavar="SERVERS", help="keep the topics in Kafka")
+    parser.add_argument(
+        "--kafka-option",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's Kafka connector; may be repeated",
+    )
     parser.add_argument("--jdbc", metavar="URL", help="keep the serving tables in a database")
+    parser.add_argument("--max-pages", type=int, default=MAX_PAGES, help="page limit per request")
     parser.add_argument("--output", help="new folder for the whole result; else 20 rows are shown")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, arguments in COMMANDS.items():
@@ -259,6 +269,6 @@ def _live_table(house: Warehouse, name: str) -> LiveTable:
 def _open_warehouse(args: Namespace) -> Warehouse:
     spark = build_session(f"railtally {args.run.__name__}")
     login = {key: os.environ[v] for key, v in DATABASE_VARIABLES.items() if v in os.environ}
-    broker = KafkaBroker(spark, args.kafka) if args.kafka else None
+    broker = KafkaBroker(spark, args.kafka, dict(args.kafka_option)) if args.kafka else None
     database = Database(spark, args.jdbc, login) if args.jdbc else None
-    return Warehouse(spark, args.warehouse, broker, database, args.inputs)
+    return Warehouse(spark, args.warehouse, broker, database, args.inputs, args.max_pages)

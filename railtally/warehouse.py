@@ -14,7 +14,7 @@ from railtally.schemas import TABLES, TOPICS, Topic
 from railtally.sources.brokers import Broker
 from railtally.sources.database import Database, database_tables
 from railtally.sources.inputs import has_table, read_table, stream_table
-from railtally.sources.pages import PLAN, STOPS, scans_of
+from railtally.sources.pages import MAX_PAGES, PLAN, STOPS, scans_of
 from railtally.sources.tables import DatedTable
 from railtally.streaming.ingest import ServingTable, serving_tables
 from railtally.workspace import materialize
@@ -31,10 +31,11 @@ class Warehouse:
     external_broker: Broker | None = None
     database: Database | None = None
     inputs: str | None = None
+    max_pages: int = MAX_PAGES
 
     @cached_property
     def daily_jobs(self) -> DailyJobs:
-        return jobs_in_folder(self.spark, self.path, self.external_broker)
+        return jobs_in_folder(self.spark, self.path, self.external_broker, self.max_pages)
 
     @property
     def broker(self) -> Broker:
@@ -64,9 +65,9 @@ class Warehouse:
         if name == "response_pages":
             return self.landed_pages.read() if dates is None else self.landed_pages.read_days(dates)
         if name == "run_plans":
-            return as_run_plans(scans_of(self.read("response_pages", dates), PLAN))
+            return as_run_plans(self._scans(PLAN, dates))
         if name == "run_stops":
-            return as_run_stops(scans_of(self.read("response_pages", dates), STOPS))
+            return as_run_stops(self._scans(STOPS, dates))
         for topic in TOPICS:
             if name == topic.table:
                 return select_runs(self.serving_tables[topic].read(), dates)
@@ -82,3 +83,6 @@ class Warehouse:
         if not self.has_input(name):
             raise ConfigurationError(f"the stream {name} has to come from a folder of inputs")
         return stream_table(self.spark, self.inputs, name)
+
+    def _scans(self, endpoint: str, dates: Collection[str] | None) -> DataFrame:
+        return scans_of(self.read("response_pages", dates), endpoint, self.max_pages)

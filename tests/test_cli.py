@@ -5,6 +5,7 @@ import pytest
 from railtally import cli
 from railtally.plans.dashboard_sql import HOURLY_RUNS
 from railtally.schemas import BOARD, DELAY, SCHEDULE
+from railtally.sources.database import embedded_database
 from railtally.streaming.results_sql import TOPIC_WINDOWS
 from railtally.warehouse import Warehouse
 from tests.support import assert_matches_sql, page_body, rows_of, run_sql, table
@@ -82,6 +83,24 @@ def test_recorded_inputs_can_be_replayed(spark, small_tables, tmp_path):
     assert (tmp_path / "current_delays").exists()
 
 
+def test_the_page_limit_can_be_raised(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path))
+    page = {"scan_id": 1, "endpoint": "plan", "feed_id": 1, "run_ymd": DAY}
+    pages = [page | {"page_no": number, "body": page_body([{}], 12)} for number in range(1, 13)]
+    house.landed_pages.append(table(spark, "response_pages", pages))
+    cli.main(["--warehouse", house.path, "--max-pages", "12", "load-timetable", "--dates", DAY])
+    assert house.broker.read(SCHEDULE).count() == 12
+
+
+def test_serving_tables_can_live_in_a_database(spark, tmp_path, capsys):
+    land_one_train(Warehouse(spark, str(tmp_path)), arrives="12:07", first_scan_id=1)
+    with embedded_database(spark) as database:
+        for command in (f"load-timetable --dates {DAY}", "ingest", "live --at 2026-03-17T02:00"):
+            cli.main(["--warehouse", str(tmp_path), "--jdbc", database.url, *command.split()])
+    assert "50%진행" in capsys.readouterr().out
+    assert not (tmp_path / SCHEDULE.table).exists()
+
+
 def test_a_report_needs_only_its_inputs(spark, small_tables, tmp_path):
     cli.main(["--inputs", small_tables, "--output", f"{tmp_path}/out", "report", "hourly_runs"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), HOURLY_RUNS, small_tables)
