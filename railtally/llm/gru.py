@@ -90,6 +90,7 @@ def window_gradients(
         d_mixed[1, step] = d_new * keep * (before - fresh)
         d_mixed[0, step] = d_memory * memory * (1 - reset)
         d_state = d_kept + (d_mixed[:, step] @ backwards).sum(axis=0)
+        d_state[inputs[step] == END] = 0
     d_drive[:2] = d_mixed[:2]
 
     read, hidden = inputs.ravel(), states.shape[-1]
