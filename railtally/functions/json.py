@@ -1,12 +1,27 @@
-"""Strict reading and faithful writing of JSON objects."""
+"""Strict reading and faithful writing of JSON objects.
 
+Read into a text field, a JSON value loses its kind, and Spark respells numbers: 1.50 becomes 1.5.
+Where that matters, a text is first :func:`marked`, so that the parser sees such values as strings
+that begin with a mark, and its fields are then taken through :func:`own_text`.
+"""
+
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
-from railtally.functions.basics import ColumnOrName
+from railtally.functions.basics import ColumnOrName, as_column
+
+# Drawn anew in each process, so no text can hold it, by chance or by design.
+_MARK = uuid.uuid4().hex
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_VALUE_END = r"\s*+[,\]}]"
+_UP_TO_A_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?={_VALUE_END})'
+_QUOTED_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
 
 _ERROR = "error"
 _STRICT = {
@@ -19,17 +34,16 @@ _STRICT = {
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """The fields of a text that is one whole JSON object and fits ``schema``; else null.
 
-    Any value fits a string or variant field. ``from_json`` alone will not do: it ignores whatever
-    follows a closed object, and reads on after an error. So the text is parsed inside a frame,
-    whose closing key is the very next thing read only if the text is whole, and a parse that met
-    any error is discarded.
+    Any value fits a string field. ``from_json`` alone will not do: it ignores whatever follows a
+    closed object, and reads on after an error. So the text is parsed inside a frame, whose closing
+    key is the very next thing read only if the text is whole, and a parse that met any error is
+    discarded.
     """
-    closing_key = F.octet_length(text).cast("string")
-    framed = F.concat(F.lit('{"frame":{"text":'), text, F.lit(',"'), closing_key, F.lit('":null}}'))
+    framed = F.concat(F.lit('{"frame":{"text":'), text, F.lit(f',"{_MARK}.":null}}}}'))
     frame = StructType().add("frame", MapType(StringType(), schema)).add(_ERROR, StringType())
 
     def is_whole(parsed: Column) -> Column:
-        return parsed[_ERROR].isNull() & (F.get(F.map_keys(parsed["frame"]), 1) == closing_key)
+        return parsed[_ERROR].isNull() & (F.get(F.map_keys(parsed["frame"]), 1) == f"{_MARK}.")
 
     # Filtering a list of one lets the parse be tested and then used without running it twice.
     whole = F.filter(F.array(F.from_json(framed, frame, _STRICT)), is_whole)
@@ -41,9 +55,31 @@ def is_object(text: ColumnOrName) -> Column:
     return parse_object(text, StructType()).isNotNull()
 
 
-def unquoted_integer(variant: Column) -> Column:
-    """A JSON value that is an unquoted 32-bit integer; null for "7", 7.0 and all the rest."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("int"))
+def marked(text: ColumnOrName) -> Column:
+    """JSON with each number as a marked string. It is valid exactly if it was before."""
+    return F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_MARK}$2"')
+
+
+def marked_if_respelled(text: ColumnOrName) -> Column:
+    """The same, but a text whose numbers are all plain digits is spared the work."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"[-+.eE]\d++{_VALUE_END}"), marked(text)).otherwise(text)
+
+
+def with_marked_brackets(text: ColumnOrName) -> Column:
+    """Valid JSON in which only lists and objects still begin with a bracket when read as text."""
+    return F.regexp_replace(text, _QUOTED_BRACKET, f'"{_MARK}')
+
+
+def own_text(field: Column) -> Column:
+    """A text field of marked JSON: a string's content, or any other value with its own digits."""
+    unmarked = F.regexp_replace(field, f'"{_MARK}({_NUMBER})"|{_MARK}', "$1")
+    return F.when(field.contains(_MARK), unmarked).otherwise(field)
+
+
+def unquoted_integer(field: Column) -> Column:
+    """A text field of marked JSON as a 32-bit integer; null for "7", 7.0 and all the rest."""
+    return F.when(field.startswith(_MARK), F.substr(field, F.lit(len(_MARK) + 1)).try_cast("int"))
 
 
 def write_object(fields: Sequence[ColumnOrName]) -> Column:

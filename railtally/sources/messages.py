@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from railtally.functions.json import parse_object, unquoted_integer, write_object
+from railtally.functions.json import marked, own_text, parse_object, unquoted_integer, write_object
 from railtally.functions.times import to_utc
 from railtally.operators.projection import with_computed
 from railtally.schemas import INTEGER_FIELDS, Topic, text_width
@@ -55,28 +55,23 @@ def is_too_wide(name: str) -> Column:
 
 
 def _parsed(messages: DataFrame, topic: Topic) -> DataFrame:
-    # Integers are read untyped, which keeps "7" apart from both 7 and a missing key.
-    schema = StructType(
-        [
-            StructField(name, VariantType() if name in INTEGER_FIELDS else StringType())
-            for name in topic.fields
-        ]
-    )
+    # Any value fits a text field, so none spoils the record. The mark keeps 7 apart from "7".
+    texts = StructType([StructField(name, StringType()) for name in topic.fields])
     own = messages.where(F.col("topic") == topic.name)
-    return with_computed(own, _record=parse_object("value", schema))
+    return with_computed(own, _record=parse_object(marked("value"), texts))
 
 
 def _field(name: str) -> Column:
-    sent = F.col("_record")[name]
-    return (unquoted_integer(sent) if name in INTEGER_FIELDS else sent).alias(name)
+    read = unquoted_integer if name in INTEGER_FIELDS else own_text
+    return read(F.col("_record")[name]).alias(name)
 
 
 def _field_fault(name: str) -> Column:
     sent = F.col("_record")[name]
     if name in INTEGER_FIELDS:
-        given = sent.isNotNull() & ~F.is_variant_null(sent)
-        return F.when(given & unquoted_integer(sent).isNull(), _fault(name, NOT_INTEGER))
-    return F.when(F.length(sent) > text_width(name), _fault(name, TOO_WIDE, F.length(sent)))
+        return F.when(sent.isNotNull() & unquoted_integer(sent).isNull(), _fault(name, NOT_INTEGER))
+    length = F.length(own_text(sent))
+    return F.when(length > text_width(name), _fault(name, TOO_WIDE, length))
 
 
 def _fault(field_name: str, kind: str, length: Column | None = None) -> Column:
