@@ -3,3 +3,11 @@
 
 class ConfigurationError(Exception):
     """A setting, a secret or an input that the job needs is missing or wrong."""
+
+
+class FetchError(Exception):
+    """The rail service gave no answer. The message says why, and never holds the service key."""
+
+
+class ConflictError(Exception):
+    """Two jobs tried to deliver the same rows at once. Running the loser again is safe."""

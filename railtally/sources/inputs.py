@@ -1,6 +1,7 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from railtally.schemas import TABLES
 from railtally.workspace import hadoop_path, verbatim
@@ -26,12 +27,12 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, which also picks up files that are added later."""
     # A stream cannot be given a single file, but it can be given a pattern that matches one.
-    return stream_files(spark, _location(verbatim(data_dir), f"{{{name}}}"), name)
+    return stream_files(spark, _location(verbatim(data_dir), f"{{{name}}}"), TABLES[name])
 
 
-def stream_files(spark: SparkSession, pattern: str, name: str) -> DataFrame:
-    """The Parquet files at ``pattern`` as a stream with the schema of the table ``name``."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+def stream_files(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
+    """The Parquet files at ``pattern`` as a stream."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(pattern)
 
 

@@ -1,164 +1,198 @@
 """Parquet tables that a job can change and be stopped at any moment.
 
-Every write is an ordinary Spark write into a new numbered folder, and counts only once Spark has
-left its ``_SUCCESS`` marker there::
+Every write is an ordinary Spark write into a new folder, and counts only once it has finished and
+is entered in the table's list of writes::
 
-    train_delay/0000000001-add-<token>/day=20240212/part-....parquet
-    train_delay/0000000002-days-<token>/...
-    train_delay/0000000003-all-2/...
+    train_delay/write=<id>/day=20240212/part-....parquet
+    train_delay/_versions/_000000000001.json
 
-``add`` appends, ``days`` supersedes the days that it holds, and ``all-2`` supersedes all writes up
-to number 2. No file is ever overwritten or removed, so a job can rewrite a table from its own rows
-while readers and the stream that feeds it carry on.
+A write adds rows, supersedes the days that it holds, or supersedes all that it was made from. No
+data file is ever overwritten or removed, so a job can rewrite a table from its own rows while
+readers and other writers carry on.
 """
 
+import re
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from typing import Any, NamedTuple
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from railtally.functions.times import is_service_date, parse_service_date
+from railtally.errors import ConflictError
+from railtally.functions.times import (
+    correct_arrival,
+    is_service_date,
+    parse_service_date,
+    parse_time,
+    service_date,
+)
 from railtally.operators.latest import latest_per_key
-from railtally.schemas import Topic
+from railtally.schemas import BOARD, DELAY, SCHEDULE, Topic, schema_of
+from railtally.sources.inputs import stream_files
+from railtally.sources.versions import WRITES_PER_FILE, Version, Versions, Write
 from railtally.workspace import hadoop_path, materialize_measuring, verbatim
 
 _ADD, _ALL, _DAYS = "add", "all", "days"
-_DAY, _UNDATED = "day", "undated"
+_WRITE, _DAY, _UNDATED = "write", "day", "undated"
 _WRITE_NO = "_write_no"
-_ANY_NUMBER = "[0-9]" * 10
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    tag: str
-
-    @classmethod
-    def from_status(cls, status: Any) -> "_Write":
-        number, kind, tag = status.getPath().getName().split("-", 2)
-        return cls(int(number), kind, tag)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.tag}"
-
-    @property
-    def version(self) -> int:
-        """The write's place in the table's history: for a rewrite, that of the rows it read."""
-        return int(self.tag) if self.kind == _ALL else self.number
 
 
 class Table:
     """A table that can be appended to or replaced as a whole. It starts out empty."""
 
-    _partition_columns: tuple[str, ...] = ()
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, str(path), schema
+        self.versions = Versions(spark, f"{path}/_versions")
 
     def read(self) -> DataFrame:
-        return self._rows_of(self._writes_in_force())
+        return self.snapshot()[0]
 
     def snapshot(self) -> tuple[DataFrame, int]:
         """The rows, with the version of the table that they are."""
-        writes = list(self._writes_in_force())
-        return self._rows_of(writes), writes[0].version if writes else 0
+        version = self._latest()
+        return self._rows_of(self.versions.writes_of(version)), version.number
+
+    def folders_in_use(self) -> list[str]:
+        """The write folders that hold the table's rows. Older ones are of no further use."""
+        return [write.folder for write in self._writes()]
 
     def highest(self, column: str) -> int:
         """The highest value of a counter that rises from write to write; 0 in an empty table."""
-        newest_first = (self._scan([write.name]) for write in self._writes_in_force())
-        maxima = (rows.agg(F.max(column)).first()[0] for rows in newest_first)
+        maxima = (self._rows_of([write]).agg(F.max(column)).first()[0] for write in self._writes())
         return next((value for value in maxima if value is not None), 0)
 
-    def append(self, rows: DataFrame, token: str | None = None) -> int:
-        """Add rows and return how many. A second write with the same ``token`` adds none."""
-        if token and self._matching(f"{_ANY_NUMBER}-{_ADD}-{token}/_SUCCESS"):
+    def undelivered(self, tokens: Iterable[str]) -> list[str]:
+        """Those of some tokens under which nothing has been appended yet."""
+        return _undelivered(self._latest(), tokens)
+
+    def append(self, rows: DataFrame, *tokens: str) -> int:
+        """Add rows and return how many. A second write with the same ``tokens`` adds none.
+
+        A token that ends in ``-`` and a number also stands for all lower numbers, so that only the
+        last batch of a stream has to be remembered. Rewrites of the table do not forget it.
+        """
+        if _is_repeat(self._latest(), tokens):
             return 0
-        return self._write(rows, _ADD, token or uuid.uuid4().hex)
+        write, count = self._write(rows, _ADD)
+        return count if self._enter(write, tokens) else 0
 
     def replace(self, rows: DataFrame, up_to: int | None = None) -> int:
         """Make ``rows`` the whole table and return how many they are.
 
-        With ``up_to``, the version of a :meth:`snapshot`, whatever was appended since then stays.
+        With ``up_to``, the version of a :meth:`snapshot`, every write that finished since then
+        stays in force, whenever it began.
         """
-        return self._write(rows, _ALL, self._last_number() + 1 if up_to is None else up_to)
+        write, count = self._write(rows, _ALL)
+
+        def supersede(latest: Version) -> Version | None:
+            as_of = latest.number + 1 if up_to is None else up_to
+            later = [other for other in self.versions.writes_of(latest) if other.as_of > as_of]
+            if any(other.kind == _ALL for other in later):
+                return None
+            writes = [write._replace(as_of=as_of), *reversed(later)]
+            return Version(latest.number + 1, 0, writes, latest.delivered)
+
+        self.versions.commit(supersede)
+        return count
 
     def consolidate(self) -> int:
         """Gather many small writes into one, leaving the rows as they are."""
         return self.replace(*self.snapshot())
 
-    def _write(
-        self, rows: DataFrame, kind: str, tag: str | int, figure: Column | None = None
-    ) -> Any:
-        """Write the next folder. Returns the number of its rows, or another aggregate of them."""
-        write = _Write(self._last_number() + 1, kind, str(tag))
-        figure = F.count("*") if figure is None else figure
-        written = Observation()
-        (
-            self._laid_out(rows, write)
-            .observe(written, figure.alias("figure"))
-            .write.partitionBy(*self._partition_columns)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{write.name}")
-        )
-        return written.get["figure"]
-
-    def _laid_out(self, rows: DataFrame, write: _Write) -> DataFrame:
-        return rows.select(*self.schema.names)
-
-    def _rows_of(self, writes: Iterable[_Write]) -> DataFrame:
-        return self._scan([write.name for write in writes])
-
-    def _writes_in_force(self) -> Iterator[_Write]:
-        """The finished writes that are not superseded as a whole, from the latest version back."""
-        base = None
-        for write in map(_Write.from_status, reversed(self._matching(f"{_ANY_NUMBER}-*"))):
-            if base and write.number <= base.version:
-                break
-            if not self._matching(f"{write.name}/_SUCCESS"):
-                continue
-            if write.kind != _ALL:
-                yield write
-            elif base is None or write.version > base.version:
-                base = write
-        if base:
-            yield base
-
-    def _last_number(self) -> int:
-        folders = self._matching(f"{_ANY_NUMBER}-*")
-        return _Write.from_status(folders[-1]).number if folders else 0
-
-    def _matching(self, pattern: str) -> Sequence:
-        file_system, path = hadoop_path(self.spark, f"{verbatim(self.path)}/{pattern}")
-        return file_system.globStatus(path) or []
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _latest(self) -> Version:
+        return self.versions.latest()
+
+    def _writes(self) -> Iterable[Write]:
+        return self.versions.writes_of(self._latest())
+
+    def _write(self, rows: DataFrame, kind: str) -> tuple[Write, int]:
+        """Fill a new folder, which is not yet part of the table, and count its rows."""
+        write, written = Write(f"{_WRITE}={uuid.uuid4().hex}", kind, 0, {}), Observation()
+        counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(self._destination(write))
+        return write, written.get["rows"]
+
+    def _destination(self, write: Write) -> str:
+        return f"{self.path}/{write.folder}"
+
+    def _enter(self, write: Write, tokens: Sequence[str] = ()) -> bool:
+        def extend(latest: Version) -> Version | None:
+            if _is_repeat(latest, tokens):
+                return None
+            number, delivered = latest.number + 1, latest.delivered | dict(map(_delivery, tokens))
+            entered = write._replace(as_of=number)
+            if len(latest.writes) >= WRITES_PER_FILE:
+                return Version(number, latest.number, [entered], delivered)
+            return Version(number, latest.earlier, [*latest.writes, entered], delivered)
+
+        return self.versions.commit(extend)
+
+    def _rows_of(self, writes: Iterable[Write]) -> DataFrame:
+        return self._scan([write.folder for write in writes])
+
+    def _scan(self, folders: Sequence[str], *partition_columns: str) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        reader = self.spark.read.schema(StructType([*self.schema, *schema_of(*partition_columns)]))
+        if partition_columns:
+            reader = reader.option("basePath", self.path)
         return reader.parquet(*(f"{verbatim(self.path)}/{folder}" for folder in folders))
 
 
+class StreamedTable(Table):
+    """A table that is only appended to, and that streams can follow.
+
+    Spark's file source takes whatever files it finds. So a write is made out of its sight, and is
+    moved into place only after it counts. Whoever uses the table next completes a missed move.
+    """
+
+    def append(self, rows: DataFrame, *tokens: str) -> int:
+        count = super().append(rows, *tokens)
+        self._latest()
+        return count
+
+    def stream(self) -> DataFrame:
+        self._latest()
+        return stream_files(self.spark, f"{verbatim(self.path)}/{_WRITE}=*", self.schema)
+
+    def _destination(self, write: Write) -> str:
+        return f"{self.path}/_unreleased/{write.folder}"
+
+    def _latest(self) -> Version:
+        version = super()._latest()
+        file_system, pattern = hadoop_path(self.spark, f"{verbatim(self.path)}/_unreleased/*")
+        for waiting in (status.getPath() for status in file_system.globStatus(pattern) or []):
+            folder = waiting.getName()
+            if any(write.folder == folder for write in self.versions.writes_of(version)):
+                file_system.rename(waiting, hadoop_path(self.spark, f"{self.path}/{folder}")[1])
+        return version
+
+
 class DatedTable(Table):
     """A table with one folder per service date, so that dates can be read and replaced singly.
 
     Rows whose ``run_ymd`` is null or no date share one more folder, which keeps the number of
-    folders within the calendar. ``run_ymd`` itself is stored unchanged in the files.
+    folders within the calendar. A filter on ``run_ymd`` prunes the others.
     """
 
-    _partition_columns = (_DAY,)
-
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of some day folders. The files of the others are not even listed."""
-        return self._rows_of(self._writes_in_force(), days)
+        return self._rows_of(self._writes(), days)
+
+    def read_dates(self, dates: Collection[str]) -> DataFrame:
+        """The rows whose ``run_ymd`` is one of some texts."""
+        days = {text if is_service_date(text) else _UNDATED for text in dates}
+        return self.read_days(days).where(F.col("run_ymd").isin(list(dates)))
 
     def replace_days(self, rows: DataFrame) -> list[str]:
         """Make ``rows`` the whole content of the day folders they belong to, and return those."""
-        return self._write(rows, _DAYS, uuid.uuid4().hex, F.collect_set(_DAY))
+        write, _ = self._write(rows, _DAYS)
+        self._enter(write)
+        return list(write.days)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> list[str]:
         """Replace each of ``dates`` that occurs in ``rows``, as exact text, and return those."""
@@ -172,20 +206,61 @@ class DatedTable(Table):
         days = [day for day in self.replace_days(rows) if day != _UNDATED]
         return sorted(days + odd)
 
-    def _laid_out(self, rows: DataFrame, write: _Write) -> DataFrame:
-        # Rebalancing gives a small day one file and still spreads a large one over many tasks.
-        return rows.select(*self.schema.names, _day_folder().alias(_DAY)).hint("rebalance", _DAY)
+    def _touched_dates(self) -> list[Column]:
+        """Dates of a row, of which the first and the last of each day folder are to be kept."""
+        return []
 
-    def _rows_of(self, writes: Iterable[_Write], days: Collection[str] | None = None) -> DataFrame:
-        folders, replaced = [], set()
+    def _write(self, rows: DataFrame, kind: str) -> tuple[Write, int]:
+        write, written = Write(f"{_WRITE}={uuid.uuid4().hex}", kind, 0, {}), Observation()
+        marks = [F.concat_ws(" ", _DAY, date) for date in self._touched_dates()] or [_DAY]
+        marks = F.concat(*map(F.collect_set, marks)).alias("marks")
+        (
+            rows.select(*self.schema.names, _day_folder().alias(_DAY))
+            # Rebalancing gives a small day one file and still spreads a large one over many tasks.
+            .hint("rebalance", _DAY)
+            .observe(written, F.count("*").alias("rows"), marks)
+            .write.partitionBy(_DAY)
+            .parquet(self._destination(write))
+        )
+        touched = defaultdict(list)
+        for day, *dates in map(str.split, sorted(written.get["marks"])):
+            touched[day] += dates
+        days = {day: dates[:1] + dates[-1:] for day, dates in touched.items()}
+        return write._replace(days=days), written.get["rows"]
+
+    def _rows_of(self, writes: Iterable[Write], days: Collection[str] | None = None) -> DataFrame:
+        dated, undated, replaced = [], [], set()
         for write in writes:
-            prefix = f"{write.name}/{_DAY}="
-            held = {day.getPath().getName().split("=")[1] for day in self._matching(f"{prefix}*")}
-            wanted = (held if days is None else held & set(days)) - replaced
-            folders += [write.name] if wanted == held else [prefix + day for day in sorted(wanted)]
+            wanted = write.days.keys() if days is None else write.days.keys() & days
+            for day in sorted(wanted - replaced):
+                (undated if day == _UNDATED else dated).append(f"{write.folder}/{_DAY}={day}")
             if write.kind == _DAYS:
-                replaced |= held
-        return self._scan(folders)
+                replaced.update(write.days)
+        parts = [self._scan(undated)] if undated or not dated else []
+        if dated:
+            # Taking the date from the folder's name is what lets Spark prune by it.
+            by_folder = self._scan(dated, _WRITE, _DAY).withColumn("run_ymd", F.col(_DAY))
+            parts.append(by_folder.drop(_WRITE, _DAY))
+        return reduce(DataFrame.unionByName, parts)
+
+
+class ScheduleTable(DatedTable):
+    """The stored timetable. It knows from when to when the trains of each service date run."""
+
+    def read_running_on(self, dates: Collection[str]) -> DataFrame:
+        """All rows of ``dates``, and of any other service date with a train under way on one."""
+        writes = list(self._writes())
+        running = {
+            day
+            for write in writes
+            for day, span in write.days.items()
+            if span and any(span[0] <= date <= span[1] for date in dates)
+        }
+        return self._rows_of(writes, running | set(dates))
+
+    def _touched_dates(self) -> list[Column]:
+        departs, arrives = parse_time("trn_plan_dptre_dt"), parse_time("trn_plan_arvl_dt")
+        return [service_date(departs), service_date(correct_arrival(departs, arrives))]
 
 
 class KeyedTable(Table):
@@ -203,11 +278,12 @@ class KeyedTable(Table):
         """Insert or replace ``rows``, which have distinct keys without nulls. Returns how many."""
         return self.append(rows)
 
-    def _laid_out(self, rows: DataFrame, write: _Write) -> DataFrame:
-        numbered = rows.withColumn(_WRITE_NO, F.lit(write.version).cast("long"))
-        return numbered.select(*self.schema.names)
+    def _write(self, rows: DataFrame, kind: str) -> tuple[Write, int]:
+        # Whatever stays in force beside a rewrite is newer than it.
+        number = 0 if kind == _ALL else self._latest().number + 1
+        return super()._write(rows.withColumn(_WRITE_NO, F.lit(number).cast("long")), kind)
 
-    def _rows_of(self, writes: Iterable[_Write]) -> DataFrame:
+    def _rows_of(self, writes: Iterable[Write]) -> DataFrame:
         return latest_per_key(super()._rows_of(writes), self.keys, _WRITE_NO).drop(_WRITE_NO)
 
 
@@ -219,7 +295,7 @@ def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def serving_table(spark: SparkSession, warehouse: str, topic: Topic) -> Table:
     """The serving table of a topic, kept by service date if its rows have one."""
-    kind = DatedTable if "run_ymd" in topic.fields else Table
+    kind = {SCHEDULE: ScheduleTable, BOARD: Table, DELAY: DatedTable}[topic]
     return kind(spark, f"{warehouse}/{topic.table}", topic.table_schema)
 
 
@@ -230,6 +306,30 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def date_token(job: str, run_ymd: str) -> str:
+    """The token of what a job delivers once for a service date."""
+    return f"{job} ({run_ymd})"
+
+
+def _delivery(token: str) -> tuple[str, int]:
+    numbered = re.fullmatch(r"(.*)-([0-9]+)", token)
+    return (numbered[1], int(numbered[2])) if numbered else (token, 0)
+
+
+def _undelivered(version: Version, tokens: Iterable[str]) -> list[str]:
+    def is_new(sender: str, number: int) -> bool:
+        return number > version.delivered.get(sender, -1)
+
+    return [token for token in tokens if is_new(*_delivery(token))]
+
+
+def _is_repeat(version: Version, tokens: Sequence[str]) -> bool:
+    new = _undelivered(version, tokens)
+    if 0 < len(new) < len(tokens):
+        raise ConflictError("another writer has delivered some of these rows; run the job again")
+    return len(new) < len(tokens)
+
+
 def _day_folder() -> Column:
     is_date = parse_service_date("run_ymd").isNotNull()
     return F.when(is_date, F.col("run_ymd")).otherwise(_UNDATED)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.concurrency import run_each
 from railtally.schemas import TABLES, TOPICS, Topic
-from railtally.sources.brokers import Broker, FolderBroker
+from railtally.sources.brokers import LATEST, Broker, FolderBroker
 from railtally.sources.inputs import read_table
 from railtally.sources.tables import Table
 from railtally.streaming.live_table import LiveTable
@@ -41,8 +41,9 @@ class MessageLog(LiveTable):
 
 
 def query_live_broker_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a subscriber has received after the whole log was sent through a folder broker."""
+    """What a subscriber from the latest position receives when the whole log is then sent."""
     folder = new_folder(spark, "relay")
-    broker = FolderBroker(spark, f"{folder}/topics")
+    broker = FolderBroker(spark, f"{folder}/topics", LATEST)
+    received = MessageLog(all_topics(broker), folder)
     relay_messages(read_table(spark, data_dir, "topic_messages"), broker)
-    return MessageLog(all_topics(broker), folder).catch_up().select("topic", "value")
+    return received.catch_up().select("topic", "value")

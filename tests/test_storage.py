@@ -1,5 +1,7 @@
 """Stored tables, the database and the scratch space."""
 
+import re
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 
 from railtally import workspace
 from railtally.concurrency import run_each
-from railtally.errors import ConfigurationError
+from railtally.errors import ConfigurationError, ConflictError
 from railtally.schemas import BOARD, SCHEDULE, schema_of
+from railtally.sources import tables, versions
 from railtally.sources.database import Database, database_tables, embedded_database
 from railtally.sources.tables import DatedTable, KeyedTable, Table
-from tests.support import frame, rows_of, sorted_rows, table
+from tests.support import fail, final_plan, frame, rows_of, run_all, sorted_rows, table
 
 RUNS = schema_of("run_ymd", "trn_no")
 
@@ -40,13 +43,14 @@ def test_append_replace_and_repeated_tokens(spark, tmp_path, kind):
     assert rows_of(stored.read(), "trn_no") == [("a-11",)]
 
 
-def test_a_failed_or_unfinished_write_changes_nothing(spark, tmp_path):
+def test_a_failed_or_unfinished_write_changes_nothing(spark, tmp_path, monkeypatch):
     stored = Table(spark, tmp_path, RUNS)
     stored.append(runs(spark, ("20240301", "kept")))
     with pytest.raises(Exception, match="lost"):
         stored.replace(stored.read().withColumn("trn_no", F.raise_error("lost").cast("string")))
-    stored.append(runs(spark, ("20240301", "half written")), "batch")
-    next(tmp_path.glob("*-batch/_SUCCESS")).unlink()
+    with monkeypatch.context() as outage, pytest.raises(ConnectionError):
+        outage.setattr(versions, "create_once", fail)
+        stored.append(runs(spark, ("20240301", "half written")), "batch")
     assert rows_of(stored.read(), "trn_no") == [("kept",)]
     assert stored.append(runs(spark, ("20240301", "retried")), "batch") == 1
 
@@ -73,6 +77,76 @@ def test_a_slow_rewrite_does_not_undo_a_replacement(spark, tmp_path, change):
     assert rows_of(stored.read(), "trn_no") == [("new",)]
 
 
+@pytest.mark.parametrize("kind", [Table, DatedTable])
+def test_a_write_that_began_before_a_rewrite_and_ends_after_it_is_kept(
+    spark, tmp_path, monkeypatch, kind
+):
+    slow, quick = kind(spark, tmp_path, RUNS), kind(spark, tmp_path, RUNS)
+
+    def commit_late(change):
+        quick.append(runs(spark, ("20240301", "quick")))
+        quick.consolidate()
+        return quick.versions.commit(change)
+
+    monkeypatch.setattr(slow.versions, "commit", commit_late)
+    assert slow.append(runs(spark, ("20240301", "slow"))) == 1
+    assert rows_of(slow.read(), "trn_no") == [("quick",), ("slow",)]
+
+
+def test_writers_that_finish_together_all_count_and_a_shared_token_counts_once(spark, tmp_path):
+    def append(writer: int) -> int:
+        rows = runs(spark, ("20240301", str(writer % 6)))
+        return Table(spark, tmp_path, RUNS).append(rows, f"sender {writer % 6}")
+
+    assert sum(done.result() for done in run_all(append, range(18)).values()) == 6
+    assert rows_of(Table(spark, tmp_path, RUNS).read(), "trn_no") == [(n,) for n in "012345"]
+
+
+def test_a_replay_is_recognised_after_consolidation_and_retention(spark, tmp_path):
+    stored, batch = Table(spark, tmp_path / "whole", RUNS), runs(spark, ("20240301", "1"))
+    stored.append(batch, "stream-7")
+    stored.consolidate()
+    for folder in stored.folders_in_use():
+        shutil.copytree(tmp_path / "whole" / folder, tmp_path / "retained" / folder)
+    (tmp_path / "retained/_versions").mkdir()
+    shutil.copy(max(tmp_path.glob("whole/_versions/*.json")), tmp_path / "retained/_versions")
+    retained = Table(spark, tmp_path / "retained", RUNS)
+    assert [retained.append(batch, f"stream-{number}") for number in (7, 8)] == [0, 1]
+    assert retained.read().count() == 2
+
+
+def test_a_delivery_that_is_only_partly_new_is_refused(spark, tmp_path):
+    stored, rows = Table(spark, tmp_path, RUNS), runs(spark, ("20240301", "1"))
+    stored.append(rows, "first date")
+    with pytest.raises(ConflictError):
+        stored.append(rows, "first date", "second date")
+
+
+def test_one_day_of_a_thousand_writes_is_read_with_a_few_calls(spark, tmp_path, monkeypatch):
+    stored, calls = DatedTable(spark, tmp_path, RUNS), []
+    stored.append(runs(spark, ("20240301", "wanted")))
+    # These folders do not exist, so reading would fail if it so much as listed one.
+    for number in range(999):
+        stored._enter(versions.Write(f"write={number}", "add", 0, {"20240302": []}))
+
+    def counted(spark, location):
+        calls.append(location)
+        return workspace.hadoop_path(spark, location)
+
+    for module in (tables, versions):
+        monkeypatch.setattr(module, "hadoop_path", counted)
+    one_day = DatedTable(spark, tmp_path, RUNS).read_dates(["20240301"])
+    assert rows_of(one_day, "trn_no") == [("wanted",)] and len(calls) < 10
+    assert len(stored.folders_in_use()) == 1000
+
+
+def test_a_date_filter_prunes_the_files_of_other_days(spark, tmp_path):
+    stored = DatedTable(spark, tmp_path, RUNS)
+    stored.append(runs(spark, ("20240301", "1"), ("20240302", "2")))
+    one_day = stored.read().where("run_ymd = '20240302'")
+    assert re.search(r"PartitionFilters: \[.*day#\d+ = 20240302", final_plan(one_day))
+
+
 def test_a_task_that_dies_and_is_retried_counts_once(spark, tmp_path):
     def die_after_the_first_attempt(batches):
         yield from batches
