@@ -40,6 +40,11 @@ def real_clock_minutes(text: str) -> str:
                  THEN {any_clock_minutes(text)} END)"""
 
 
+def loose_clock_minutes(text: str) -> str:
+    return rf"""(CASE WHEN regexp_full_match({text}, '\s*([01]?\d|2[0-3]):[0-5]?\d')
+                 THEN {any_clock_minutes(text)} END)"""
+
+
 def delay(planned: str, actual: str) -> str:
     gap = f"({any_clock_minutes(actual)} - {any_clock_minutes(planned)})"
     return f"({gap} + CASE WHEN {gap} < -720 THEN 1440 WHEN {gap} > 730 THEN -1440 ELSE 0 END)"
@@ -99,7 +104,7 @@ def with_status(rows: str) -> str:
 
 def with_clock_status(rows: str) -> str:
     """The same for ``rows`` with clocks ``plan_dep`` and ``plan_arr`` and a timestamp ``now``."""
-    dep, arr = real_clock_minutes("plan_dep"), real_clock_minutes("plan_arr")
+    dep, arr = loose_clock_minutes("plan_dep"), loose_clock_minutes("plan_arr")
     return with_status(f"""(SELECT *, now::DATE + to_minutes({dep}) AS dep,
         now::DATE + to_minutes({arr} + CASE WHEN {arr} < {dep} THEN 1440 ELSE 0 END) AS arr
         FROM {rows})""")

@@ -24,6 +24,7 @@ SECONDS_PER_DAY = 60 * MINUTES_PER_DAY
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\.\d{1,6}\z"
 _DATE_TEXT = r"\A(?!0000)\d{8}\z"
 _CLOCK_TEXT = r"\A(?:[01]\d|2[0-3]):[0-5]\d\z"
+_LOOSE_CLOCK_TEXT = r"\A\s*(?:[01]?\d|2[0-3]):[0-5]?\d\z"
 
 # Counts start on the first day of the calendar. None is negative, so truncating is flooring.
 _FIRST_MOMENT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -88,6 +89,12 @@ def minute_of_day(text: ColumnOrName) -> Column:
     return F.when(is_clock(text), hours.try_cast("int") * 60 + minutes.try_cast("int"))
 
 
+def minute_of_loose_clock(text: ColumnOrName) -> Column:
+    """The same for a real hour and minute that may lack leading zeros or follow white space."""
+    hours, minutes = (F.substring_index(text, ":", side).try_cast("int") for side in (1, -1))
+    return F.when(as_column(text).rlike(_LOOSE_CLOCK_TEXT), hours * 60 + minutes)
+
+
 def parse_service_date(text: ColumnOrName) -> Column:
     """The date that eight digits name, or null if they name none."""
     text = as_column(text)

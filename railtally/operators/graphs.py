@@ -2,41 +2,47 @@
 
 Every step is joins and partial aggregations, so a node with very many edges is never gathered in
 one task. Each step's result is written to the shared scratch space, and the figures that decide
-whether to go on are taken in that same pass.
+whether to go on are taken in that same pass. It is removed once the next step has its own.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.joins import lookup
-from railtally.workspace import materialize, materialize_measuring
+from railtally.workspace import Steps, materialize, materialize_measuring
 
 
 def lowest_costs(
-    start: DataFrame, keys: Sequence[str], cost: str, expand: Callable[[DataFrame], DataFrame]
+    start: DataFrame,
+    keys: Sequence[str],
+    cost: str,
+    expand: Callable[[DataFrame, list], DataFrame],
+    part: Column | None = None,
 ) -> DataFrame:
     """The lowest ``cost`` at which each node can be reached from the nodes in ``start``.
 
     ``expand`` is given the nodes whose cost has just fallen, and returns the nodes and costs that
-    one more move leads to. The search goes on until no cost falls.
+    one more move leads to. The search goes on until no cost falls. If the graph has a few separate
+    parts, such as dates, ``expand`` is also told the values of ``part`` that are still unsettled.
     """
-    known = materialize(start.select(*keys, cost))
-    improved = known
-    lowest = F.min(cost)
-    while True:
-        offers = expand(improved).select(*keys, cost)
-        merged = (
-            known.withColumn("_before", F.col(cost))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(lowest.alias(cost), (~lowest.eqNullSafe(F.min("_before"))).alias("_fell"))
-        )
-        merged, figures = materialize_measuring(merged, fallen=F.count_if("_fell"))
-        known, improved = merged.drop("_fell"), merged.where("_fell").drop("_fell")
-        if not figures["fallen"]:
-            return known
+    part = F.lit(0) if part is None else part
+    unsettled = F.collect_set(F.when(F.col("_fell"), part))
+    start = start.select(*keys, cost, F.lit(True).alias("_fell"))
+    known, figures = materialize_measuring(start, parts=unsettled)
+    lowest, scratch = F.min(cost), Steps(start.sparkSession)
+    while figures["parts"]:
+        with scratch.step():
+            offers = expand(known.where("_fell").drop("_fell"), figures["parts"])
+            merged = (
+                known.select(*keys, cost, F.col(cost).alias("_before"))
+                .unionByName(offers.select(*keys, cost), allowMissingColumns=True)
+                .groupBy(*keys)
+                .agg(lowest.alias(cost), (~lowest.eqNullSafe(F.min("_before"))).alias("_fell"))
+            )
+            known, figures = materialize_measuring(merged, parts=unsettled)
+    return known.drop("_fell")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,12 +54,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = edges.where(F.col("node") != F.col("root")).distinct()
-    fingerprint = None
+    fingerprint, scratch = None, Steps(links.sparkSession)
     while True:
         previous = fingerprint
-        edges, fingerprint = materialize_measuring(
-            edges, edges=F.count("*"), checksum=F.bit_xor(F.xxhash64("node", "root"))
-        )
+        with scratch.step():
+            edges, fingerprint = materialize_measuring(
+                edges, edges=F.count("*"), checksum=F.bit_xor(F.xxhash64("node", "root"))
+            )
         if fingerprint == previous:
             return edges
         edges = _small_star(_large_star(edges))
@@ -75,23 +82,26 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     )
     even_share = 1 / max(counts["nodes"], 1)
     scores = nodes.withColumn("score", F.lit(even_share))
-    unplaced = counts["stranded"] * even_share
+    unplaced, scratch = counts["stranded"] * even_share, Steps(edges.sparkSession)
     for _ in range(steps):
         passed = lookup(edges, scores, ["node"]).select(
             F.col("target").alias("node"),
             (F.col("score") * F.col("weight") / F.col("outflow")).alias("received"),
         )
         base = (1 - damping + damping * unplaced) * even_share
-        scores, figures = materialize_measuring(
+        scores = (
             nodes.withColumn("received", F.lit(0.0))
             .unionByName(passed, allowMissingColumns=True)
             .groupBy("node")
             .agg(
                 F.max("outflow").alias("outflow"),
                 (base + damping * F.sum("received")).alias("score"),
-            ),
-            unplaced=F.sum(F.when(stranded, F.col("score"))),
+            )
         )
+        with scratch.step():
+            scores, figures = materialize_measuring(
+                scores, unplaced=F.sum(F.when(stranded, F.col("score")))
+            )
         unplaced = figures["unplaced"] or 0.0
     return scores.select("node", "score")
 

@@ -1,8 +1,8 @@
 """Running sums, previous values and as-of joins within groups of any size.
 
-A window sends each group to one task. Where that would be too much, the rows are first cut into
-slices of similar size along their sort order, so that a large group spans many slices. Windows then
-run inside the slices, and what a slice needs from the earlier ones is handed to it as a single row.
+A window would send each group to one task. So the rows are first cut into slices of similar size
+along their sort order, and a large group spans many slices. Windows then run inside the slices, and
+what a slice needs from the earlier ones is handed to it as a single row.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,22 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import ColumnOrName, as_column
-from railtally.workspace import materialize_measuring
-
-# The most rows of one group that are left to a plain window.
-MAX_UNSLICED_ROWS = 50_000
+from railtally.workspace import materialize
 
 _SLICE, _CARRY, _WHOLE = "_slice", "_carry", "_whole"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within their groups. Made by :func:`in_order` or :func:`in_slices`."""
+    """Rows in order within their groups. Made by :func:`in_slices`."""
 
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
-    is_sliced: bool
 
     @property
     def rows(self) -> DataFrame:
@@ -48,14 +44,11 @@ class OrderedGroups:
         return self._adding(rows, name, F.coalesce(within, _CARRY))
 
     def _within_slice(self, aggregate: Column, through: int) -> Column:
-        parts = [*self.keys, _SLICE] if self.is_sliced else self.keys
-        ordered = Window.partitionBy(*parts).orderBy(*self.order)
+        ordered = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         return aggregate.over(ordered.rowsBetween(Window.unboundedPreceding, through))
 
     def _with_carry(self, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
         """Give each row the combined summaries of its group's earlier slices, if there are any."""
-        if not self.is_sliced:
-            return self.frame.withColumn(_CARRY, F.lit(None))
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
@@ -80,15 +73,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> Ord
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     if not keys:
         sliced, keys = sliced.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
-    sliced, found = materialize_measuring(sliced, several=F.min(_SLICE) < F.max(_SLICE))
-    return OrderedGroups(sliced, keys, order, is_sliced=bool(found["several"]))
-
-
-def in_order(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> OrderedGroups:
-    """Like :func:`in_slices`, for groups that are usually small: it counts them first."""
-    if rows.groupBy(*keys).count().where(F.col("count") > MAX_UNSLICED_ROWS).count():
-        return in_slices(rows, keys, *order)
-    return OrderedGroups(rows, keys, order, is_sliced=False)
+    return OrderedGroups(materialize(sliced), keys, order)
 
 
 def asof_join(
@@ -112,5 +97,5 @@ def asof_join(
     answers = history.select(*keys, time, identity, F.lit(False).alias("_asks"), answer)
     goes_last = F.col("_asks") if inclusive else ~F.col("_asks")
     timeline = questions.unionByName(answers, allowMissingColumns=True)
-    matched = in_order(timeline, keys, time, goes_last, identity).with_previous("match", "_answer")
+    matched = in_slices(timeline, keys, time, goes_last, identity).with_previous("match", "_answer")
     return matched.rows.where("_asks").select(*rows.columns, "match")

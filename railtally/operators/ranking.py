@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import ColumnOrName
-from railtally.operators.ordered import in_order, in_slices
+from railtally.operators.ordered import in_slices
 
 
 def first_per_group(
@@ -23,8 +23,7 @@ def first_per_group(
 
 def with_place(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
     """Number all rows of each group in ``place``: highest score first, nulls last, ties by name."""
-    arrange = in_order if keys else in_slices
-    ordered = arrange(rows, keys, F.col(score).isNull(), -F.col(score), name)
+    ordered = in_slices(rows, keys, F.col(score).isNull(), -F.col(score), name)
     numbered = ordered.with_running_sum("place", F.lit(1)).rows
     return numbered.select(*rows.columns, F.col("place").cast("int"))
 

@@ -2,8 +2,7 @@
 
 A list is the rows of one key, ordered by an integer position. Rows that are equal in key and
 position are copies and count once; they fall away before the shuffle. A very long list is spread
-over as many tasks as it has pieces. Whether there is one is checked first, which Parquet statistics
-answer, because without one there are no pieces to join up again.
+over as many tasks as it has pieces, and only the ends of its pieces are ever brought together.
 """
 
 from collections.abc import Sequence
@@ -26,13 +25,10 @@ class Lists:
 
     pieces: DataFrame
     keys: Sequence[str]
-    any_long: bool
 
     def first_items(self, limit: int) -> DataFrame:
         """One row per key, whose ``items`` are the first ``limit`` of its list."""
         heads = self.pieces.withColumn("items", F.slice("items", 1, limit))
-        if not self.any_long:
-            return heads.drop("piece_no")
         # No piece is empty, so the first items all lie in as many first pieces.
         heads = first_per_group(heads, self.keys, ["piece_no"], limit)
         items = F.slice(F.sort_array(F.flatten(F.collect_list("items"))), 1, limit)
@@ -43,26 +39,27 @@ class Lists:
 
         ``previous`` is null for the first item. Positions may have gaps.
         """
-        pieces = self.pieces.withColumn("_before", F.lit(None))
-        if self.any_long:
-            in_list = Window.partitionBy(*self.keys).orderBy("piece_no")
-            before = F.lag(F.element_at("items", -1)).over(in_list).alias("_before")
-            seams = self.pieces.select(*self.keys, "piece_no", before).dropna(subset="_before")
-            pieces = self.pieces.join(seams, [*self.keys, "piece_no"], "left")
-        previous = F.concat(F.array("_before"), F.slice("items", 1, F.size("items") - 1))
-        pairs = F.arrays_zip(previous.alias("previous"), F.col("items").alias("this"))
-        return pieces.select(*self.keys, F.inline(pairs))
+        rest = F.size("items") - 1
+        previous, this = F.slice("items", 1, rest), F.slice("items", 2, rest)
+        inside = F.inline(F.arrays_zip(previous.alias("previous"), this.alias("this")))
+        in_list = Window.partitionBy(*self.keys).orderBy("piece_no")
+        ends = self.pieces.select(
+            *self.keys,
+            "piece_no",
+            F.col("items")[0].alias("this"),
+            F.element_at("items", -1).alias("last"),
+        )
+        seams = ends.select(*self.keys, F.lag("last").over(in_list).alias("previous"), "this")
+        return seams.unionByName(self.pieces.select(*self.keys, inside))
 
     def distinct_items(self, name: str) -> DataFrame:
         """The items of all lists, under a binary ``name`` in place of the key.
 
         Equal lists of one piece share a name, the digest of their items, and are given only once.
         """
-        pieces, identity = self.pieces, F.to_json("items")
-        if self.any_long:
-            pieces = lookup(pieces, pieces.groupBy(*self.keys).count(), self.keys)
-            own = F.to_json(F.struct(*self.keys))
-            identity = F.when(F.col("count") == 1, identity).otherwise(own)
+        pieces = lookup(self.pieces, self.pieces.groupBy(*self.keys).count(), self.keys)
+        own = F.to_json(F.struct(*self.keys))
+        identity = F.when(F.col("count") == 1, F.to_json("items")).otherwise(own)
         named = pieces.select(F.unhex(F.sha2(identity, 256)).alias(name), "items")
         return named.distinct().select(name, F.inline("items"))
 
@@ -71,15 +68,10 @@ def as_lists(rows: DataFrame, keys: Sequence[str], position: str) -> Lists:
     """Gather rows into lists whose items are structs of the position and all other columns."""
     others = [name for name in rows.columns if name != position and name not in keys]
     items = F.sort_array(F.collect_set(F.struct(position, *others))).alias("items")
-    any_long = rows.where(~F.col(position).between(0, PIECE_LENGTH - 1)).count() > 0
-    if any_long:
-        piece = [*keys, "piece_no"]
-        # Joining pieces up would add this filter on one side only, and so repeat the shuffle.
-        numbered = rows.withColumn("piece_no", piece_number(position)).where(has_key(piece))
-        pieces = numbered.groupBy(*piece).agg(items)
-    else:
-        pieces = rows.groupBy(*keys).agg(F.lit(0).alias("piece_no"), items)
-    return Lists(pieces, keys, any_long)
+    piece = [*keys, "piece_no"]
+    # Joining pieces up would add this filter on one side only, and so repeat the shuffle.
+    numbered = rows.withColumn("piece_no", piece_number(position)).where(has_key(piece))
+    return Lists(numbered.groupBy(*piece).agg(items), keys)
 
 
 def piece_number(position: str) -> Column:

@@ -6,7 +6,7 @@ at the end of the same day. :func:`live_view` goes by full dates and times.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from railtally.functions.times import (
     local_now,
     micros,
     micros_of_day,
-    minute_of_day,
+    minute_of_loose_clock,
     parse_service_date,
     service_date,
     to_local,
@@ -34,10 +34,10 @@ from railtally.operators.joins import lookup
 from railtally.operators.projection import with_computed
 from railtally.operators.ranking import first_per_group, with_smallest_before
 from railtally.operators.sequences import as_lists
-from railtally.plans.timetable import current_rows, planned_clocks, with_trip_times
+from railtally.plans.timetable import current_rows, planned_clocks, select_runs, with_trip_times
 from railtally.schemas import BOARD_FIELDS, RUN
 from railtally.sources.inputs import read_table, read_tables
-from railtally.workspace import materialize
+from railtally.workspace import materialize, materialize_measuring
 
 BOARD_TRAINS = 5
 LOOK_BACK = timedelta(minutes=15)
@@ -65,6 +65,7 @@ REPORT_INSTANTS = (
 )
 
 _STATION_DAY = ("dptre_stn_nm", "run_ymd")
+_NO_DATE = ""
 
 
 def ticks_at(
@@ -133,7 +134,8 @@ def train_trace(
     A tracked train without such stops is still named, in one row with ``stop_no`` 0.
     """
     tracked = tracked_trains(ticks, plans).withColumn("run_ymd", service_date("as_of", -1))
-    tracked = materialize(tracked.drop("as_of"))
+    tracked, found = materialize_measuring(tracked.drop("as_of"), dates=F.collect_set("run_ymd"))
+    stops = select_runs(stops, found["dates"])
     # Few runs are ever tracked, so the others are dropped before their stops are gathered.
     shown = lookup(stops, materialize(tracked.select(*RUN).distinct()), RUN).select(
         *RUN,
@@ -160,15 +162,21 @@ def train_trace(
 def live_view(schedule: DataFrame, instants: Sequence[datetime] | None = None) -> DataFrame:
     """Status, progress and countdown of the day's stored runs and of earlier ones still running.
 
-    Without ``instants`` the board is that of the moment at which the result is computed.
+    Without ``instants`` the board is that of the moment at which the result is computed. A train of
+    any service date may still be running, so the planned times of all of ``schedule`` are looked
+    at. Take it from ``ScheduleTable.read_running_on``, which knows the dates that can matter.
     """
     asked = [utc_literal(at) for at in instants] if instants else [to_utc(F.current_timestamp())]
-    # Only dates with something to show are shuffled to find their current rows. All texts that are
-    # no date count as one, so what is broadcast cannot outgrow the calendar.
-    day = F.coalesce(parse_service_date("run_ymd"), F.lit(date.max))
-    dated = schedule.withColumn("day", day)
-    days = F.broadcast(_on_view(dated, asked).select("day").distinct())
-    shown = _on_view(current_rows(dated.join(days, "day", "left_semi")), asked)
+    # Only dates with something to show are read in full and shuffled to find their current rows.
+    # All texts that are no date count as one, so their list cannot outgrow the calendar.
+    day = F.when(parse_service_date("run_ymd").isNotNull(), F.col("run_ymd")).otherwise(_NO_DATE)
+    days = _on_view(schedule, asked).select(day.alias("day")).distinct()
+    if instants:
+        dates = [row.day for row in days.collect()]
+        candidates = schedule.where((day if _NO_DATE in dates else F.col("run_ymd")).isin(dates))
+    else:
+        candidates = schedule.withColumn("day", day).join(F.broadcast(days), "day", "left_semi")
+    shown = _on_view(current_rows(candidates), asked)
     ahead = F.col("to_departure"), F.col("to_arrival")
     return _with_status(shown, *ahead).select(
         "asked_at",
@@ -218,15 +226,23 @@ def _first_listed(
     Pairing ticks with plans would be quadratic at a busy station. But the answer depends only on
     the cutoff, and a day has 1,440 of those. So each station's day is swept once, from its last
     minute to its first, over at most ``limit`` plans and one cutoff per minute, and the ticks then
-    look their answer up.
+    look their answer up. The plans are read once, and only those of the dates that were polled.
     """
     minute = (*_STATION_DAY, "minute")
     polls = ticks.select("tick_id", "as_of", F.col("stn_nm").alias("dptre_stn_nm"))
     polls = with_computed(polls, run_ymd=service_date("as_of"), minute=cutoff)
-    timed = with_computed(plans.where(F.col("dptre_stn_nm").isNotNull()), _clock=plan_clock)
-    timed = timed.select(*_STATION_DAY, latest_clock_up_to("_clock").alias("minute"), "src_seq")
-    contenders = first_per_group(timed, minute, ["src_seq"], limit).drop("place")
-    day = contenders.unionByName(polls.select(*minute).distinct(), allowMissingColumns=True)
+    cutoffs, found = materialize_measuring(
+        polls.select(*minute).distinct(), dates=F.collect_set("run_ymd")
+    )
+    polled = select_runs(plans, found["dates"]).join(cutoffs, list(_STATION_DAY), "left_semi")
+    timed = with_computed(polled, _clock=plan_clock).select(
+        *_STATION_DAY,
+        latest_clock_up_to("_clock").alias("minute"),
+        "src_seq",
+        F.struct(*details).alias("details"),
+    )
+    contenders = materialize(first_per_group(timed, minute, ["src_seq"], limit))
+    day = contenders.select(*minute, "src_seq").unionByName(cutoffs, allowMissingColumns=True)
     backwards = Window.partitionBy(*_STATION_DAY).orderBy(
         F.desc_nulls_last("minute"), F.asc_nulls_last("src_seq")
     )
@@ -235,7 +251,7 @@ def _first_listed(
         .where(F.col("src_seq").isNull())
         .select(*minute, F.posexplode("chosen").alias("_index", "src_seq"))
     )
-    described = plans.select("src_seq", F.struct(*details).alias("details"))
+    described = contenders.select("src_seq", "details")
     return lookup(polls, chosen.join(described, "src_seq"), minute).select(
         "tick_id", "as_of", (F.col("_index") + 1).alias("place"), "details.*"
     )
@@ -243,7 +259,8 @@ def _first_listed(
 
 def _with_minutes(rows: DataFrame) -> DataFrame:
     """Add the planned clocks as minutes of one day. An arrival before departure is next day's."""
-    rows = rows.withColumns({"_dep": minute_of_day("plan_dep"), "_arr": minute_of_day("plan_arr")})
+    minutes = {f"_{end}": minute_of_loose_clock(f"plan_{end}") for end in ("dep", "arr")}
+    rows = rows.withColumns(minutes)
     departs, arrives = F.col("_dep"), F.col("_arr")
     return rows.withColumn("_arr", departs + F.pmod(arrives - departs, F.lit(MINUTES_PER_DAY)))
 

@@ -13,7 +13,10 @@ from railtally.operators.sequences import as_lists, piece_number
 from railtally.plans.stops import legs
 from railtally.schemas import MAIN_STATION, RUN
 from railtally.sources.inputs import read_table
-from railtally.workspace import materialize
+from railtally.sources.tables import DatedTable
+from railtally.workspace import materialize, new_folder
+
+_RIDE = [*RUN, "ride"]
 
 
 def stations(stops: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def fewest_trains(stops: DataFrame, hub: str = MAIN_STATION) -> DataFrame:
     # Most runs repeat the stops of others, and the search needs each such route only once.
     calls = materialize(as_lists(named, RUN, "src_seq").distinct_items("route"))
 
-    def ride(reached: DataFrame) -> DataFrame:
+    def ride(reached: DataFrame, _: list) -> DataFrame:
         boarded = materialize(
             lookup(calls, reached, ["stn_nm"])
             .groupBy("route")
@@ -48,31 +51,35 @@ def earliest_arrival(
     """Per service date, the earliest that someone at ``hub`` from the time of day ``ready_from``
     could have reached each other station on the trains as they actually ran.
 
-    All dates are searched together. A step rides whole trains rather than single legs, so the
-    number of steps follows the changes of a journey and not its stops.
+    All dates are searched together, and the legs of one that has settled are not read again. A step
+    rides whole trains, so the number of steps follows the changes of a journey and not its stops.
     """
-    hops = materialize(_rides(stops))
+    rides = _rides(stops.where(parse_service_date("run_ymd").isNotNull()))
+    by_date = DatedTable(stops.sparkSession, new_folder(stops.sparkSession, "rides"), rides.schema)
+    by_date.append(rides)
     place = ["run_ymd", "stn_nm"]
 
-    def ride(reached: DataFrame) -> DataFrame:
+    def ride(reached: DataFrame, dates: list[str]) -> DataFrame:
+        hops = by_date.read_days(dates)
         boarded = materialize(
             lookup(hops.withColumnRenamed("from_stn", "stn_nm"), reached, place)
             .where(F.col("departs") >= F.col("second"))
-            .groupBy("ride")
+            .groupBy(*_RIDE)
             .agg(F.min("departs").alias("boarded_at"))
         )
-        taken = hops.join(boarded, "ride").where(F.col("departs") >= F.col("boarded_at"))
+        taken = hops.join(boarded, _RIDE).where(F.col("departs") >= F.col("boarded_at"))
         return taken.withColumnsRenamed({"to_stn": "stn_nm", "arrives": "second"})
 
     ready = whole_seconds(parse_service_date("run_ymd").cast("timestamp_ntz") + F.lit(ready_from))
     start = (
-        hops.where(F.col("from_stn") == hub)
+        by_date.read()
+        .where(F.col("from_stn") == hub)
         .select("run_ymd", F.lit(hub).alias("stn_nm"), ready.alias("second"))
         .where(F.col("second").isNotNull())
         .distinct()
     )
     return (
-        lowest_costs(start, place, "second", ride)
+        lowest_costs(start, place, "second", ride, F.col("run_ymd"))
         .where(F.col("stn_nm") != hub)
         .select(*place, from_whole_seconds("second").alias("arrival_time"))
     )
@@ -120,7 +127,7 @@ def station_rank(stops: DataFrame, steps: int = 20, damping: float = 0.85) -> Da
 
 
 def _rides(stops: DataFrame) -> DataFrame:
-    """The timed legs, with a ``ride`` number shared by those on which one can simply stay aboard.
+    """The timed legs. Those of a run on which one can simply stay aboard share a ``ride`` number.
 
     A ride ends where a run's stations or times do not join up, and with each piece of a long run.
     Ending one early loses nothing, as the next can be boarded without delay.
@@ -134,9 +141,9 @@ def _rides(stops: DataFrame) -> DataFrame:
         .where(F.col("arrives") > F.col("departs"))
         .withColumn("piece_no", piece_number("src_seq"))
         .withColumn("opens", ~F.coalesce(continues, F.lit(False)))
-        .withColumn("ride", F.when(F.col("opens"), F.monotonically_increasing_id()))
+        .withColumn("ride", F.when(F.col("opens"), F.col("src_seq")))
         .withColumn("ride", F.last("ride", ignorenulls=True).over(in_run))
-        .select("ride", "run_ymd", "from_stn", "to_stn", "departs", "arrives")
+        .select(*_RIDE, "from_stn", "to_stn", "departs", "arrives")
     )
 
 

@@ -46,8 +46,8 @@ def approx_station_trains(sketches: DataFrame) -> DataFrame:
 def frequent_routes(schedule: DataFrame, one_run_in: int = 500) -> DataFrame:
     """The pairs of origin and terminus that have at least one in ``one_run_in`` of all runs.
 
-    Each task sends one count per route, which is no more than a heavy-hitter sketch would and can
-    be merged on all executors instead of in one. The estimate therefore comes out exact.
+    The counts are exact. Unlike a sketch they grow with the number of routes, but each task sends
+    only one per route, and they are merged on all executors instead of in one.
     """
     routes = (
         schedule.where(is_present("dptre_stn_nm") & is_present("arvl_stn_nm"))

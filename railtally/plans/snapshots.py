@@ -19,7 +19,7 @@ from railtally.functions.times import (
 )
 from railtally.operators.joins import lookup
 from railtally.operators.latest import has_key, latest_per_key
-from railtally.operators.ordered import in_order
+from railtally.operators.ordered import in_slices
 from railtally.operators.projection import with_computed
 from railtally.plans.timetable import current_rows
 from railtally.schemas import RUN_AND_ORIGIN, TRAIN_AND_ORIGIN
@@ -83,7 +83,7 @@ def board_phase_spans(snapshots: DataFrame) -> DataFrame:
     )
     opens_span = (~F.col("phase").eqNullSafe(F.col("phase_before"))).cast("int")
     numbered = (
-        in_order(shown, train_day[::-1], "created_at", "id")
+        in_slices(shown, train_day[::-1], "created_at", "id")
         .with_previous("phase_before", "phase")
         .with_running_sum("span_no", opens_span)
         .rows

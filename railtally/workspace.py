@@ -60,13 +60,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     A stream wraps each batch in one, so that its scratch space does not grow with its age.
     """
     folder = new_folder(spark, "scope")
-    outer = _scope_folder.set(folder)
     try:
-        yield
+        with _writing_to(folder):
+            yield
     finally:
-        _scope_folder.reset(outer)
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
+
+
+class Steps:
+    """Scratch space for a loop in which a step reads nothing older than the step before it.
+
+    What a step wrote is removed as soon as the next one has finished.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._previous = spark, None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        folder = new_folder(self._spark, "step")
+        with _writing_to(folder):
+            yield
+        if self._previous:
+            _remove(self._spark, self._previous)
+        self._previous = folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -90,6 +107,21 @@ def materialize_measuring(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this module has just had from :func:`new_folder`."""
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.delete(path, True)
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = f"{parent}/{spark.sparkContext.applicationId}"

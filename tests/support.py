@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from railtally.operators import ordered, sequences
+from railtally.operators import sequences
 from railtally.schemas import TABLES
 
 
@@ -51,6 +51,10 @@ def page_body(items, total=None, message="OK") -> str:
     return json.dumps(answer, ensure_ascii=False)
 
 
+def fail(*args, **kwargs):
+    raise ConnectionError("made-up outage")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as sorted tuples."""
     return sorted_rows(map(tuple, (result.select(*columns) if columns else result).collect()))
@@ -118,7 +122,6 @@ def large_table_paths(spark: SparkSession):
     }
     with settings(spark, values), pytest.MonkeyPatch.context() as patch:
         patch.setattr(sequences, "PIECE_LENGTH", 3)
-        patch.setattr(ordered, "MAX_UNSLICED_ROWS", 2)
         yield
 
 

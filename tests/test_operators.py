@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from railtally.operators import quantiles
 from railtally.operators.graphs import connected_components, lowest_costs
 from railtally.operators.latest import latest_per_key, latest_with_count
-from railtally.operators.ordered import asof_join, in_order, in_slices
+from railtally.operators.ordered import asof_join, in_slices
 from railtally.operators.ranking import with_place, with_smallest_before
 from railtally.operators.sequences import as_lists
 from tests.support import frame, rows_of, sorted_rows
@@ -57,7 +57,7 @@ def test_running_sum_and_previous_value(spark, rows):
             total += value or 0
             expected.append((key, position, value, total, previous))
             previous = previous if value is None else value
-    ordered = in_order(shuffled(spark, rows), ["key"], "position")
+    ordered = in_slices(shuffled(spark, rows), ["key"], "position")
     summed = ordered.with_running_sum("total", F.coalesce("value", F.lit(0)))
     assert rows_of(summed.with_previous("previous", "value").rows) == expected
 
@@ -163,7 +163,7 @@ def test_lowest_cost_may_take_more_moves(spark):
         [("a", "d", 9), ("a", "b", 1), ("b", "c", 1), ("c", "d", 1), ("d", "a", 1), ("x", "a", 1)],
     )
 
-    def expand(reached):
+    def expand(reached, parts):
         cost = (F.col("cost") + F.col("toll")).alias("cost")
         return reached.join(roads, "node").select(F.col("target").alias("node"), cost)
 

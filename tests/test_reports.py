@@ -1,6 +1,6 @@
 """Worked examples of the rules that decide what the reports show."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 import pytest
 
@@ -168,3 +168,9 @@ def test_audit_warns_about_a_date_without_rows(spark, caplog):
     )
     assert rows_of(result) == [(DAY, 0, 0, 0, 0, 0, False, True)]
     assert f"no delay rows are queued or stored for {DAY}" in caplog.text
+
+
+def test_an_hour_padded_with_a_space_is_still_a_real_clock(spark):
+    times = {"trn_plan_dptre_dt": "2026-03-17  7:03", "trn_plan_arvl_dt": "2026-03-17 09:03"}
+    plans = table(spark, "run_plans", [times, times | {"trn_plan_arvl_dt": "2026-03-17 9:03 "}])
+    assert rows_of(boards.run_status(plans, [time(8, 3)]), "progress_pct") == [(0,), (50,)]
