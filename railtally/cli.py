@@ -5,13 +5,16 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from railtally.errors import ConfigurationError
+from railtally.errors import ConfigurationError, FetchError
 from railtally.functions.times import is_service_date, service_date_range
 from railtally.jobs import dashboard, delivery, landing, maintenance
+from railtally.jobs.board_chain import pages_to_board
+from railtally.jobs.export import export_dashboard
 from railtally.jobs.publishing import default_date
 from railtally.plans.boards import live_view, ticks_at, train_trace
 from railtally.reports import describe_reports, standard_reports
@@ -19,7 +22,6 @@ from railtally.schemas import BOARD, DELAY, DELAY_JOB, MAIN_STATION, SCHEDULE, S
 from railtally.session import build_session
 from railtally.sources.brokers import KafkaBroker
 from railtally.sources.database import Database
-from railtally.sources.pages import MAX_PAGES
 from railtally.sources.service import RailService, http_transport
 from railtally.streaming import monitors, relay, runs
 from railtally.streaming.board import clock_ticks, start_departure_board
@@ -70,6 +72,13 @@ def analyse_delays(house: Warehouse, args: Namespace) -> None:
     house.daily_jobs.analyse_delays(house.read("response_pages", dates), dates, args.station)
 
 
+def reanalyse(house: Warehouse, args: Namespace) -> None:
+    """Analyse yesterday, or --dates, even if published, and replace their runs in the database."""
+    dates = args.dates or [default_date(DELAY_JOB)]
+    pages, table = house.read("response_pages", dates), house.serving_tables[DELAY]
+    house.daily_jobs.store_delays(pages, table, dates, args.station, again=True)
+
+
 def board(house: Warehouse, args: Namespace) -> None:
     """Publish departure boards: for the recorded polls among the inputs, or else every minute."""
     recorded = house.has_input("board_ticks")
@@ -80,6 +89,12 @@ def board(house: Warehouse, args: Namespace) -> None:
     stream.awaitTermination()
 
 
+def board_chain(house: Warehouse, args: Namespace) -> None:
+    """Run timetable, board and ingest together: live, or for every minute of --dates."""
+    pages_of, tables = partial(house.read, "response_pages"), house.serving_tables
+    pages_to_board(pages_of, house.daily_jobs, tables, house.checkpoints, args.dates, args.station)
+
+
 def ingest(house: Warehouse, args: Namespace) -> None:
     """Store the three topics in their serving tables."""
     run_ingest(house.broker.subscribe, house.serving_tables, house.checkpoints, args.continuous)
@@ -111,7 +126,8 @@ def check_messages(house: Warehouse, args: Namespace) -> DataFrame:
 def backfill(house: Warehouse, args: Namespace) -> None:
     """Recompute --dates, or all planned dates, and replace them in the Parquet delay table."""
     plans, stops = (house.read(name, args.dates) for name in ("run_plans", "run_stops"))
-    maintenance.backfill_delays(house.serving_tables[DELAY], plans, stops, args.dates)
+    incomplete = [] if args.even_if_incomplete else house.incomplete_dates(args.dates)
+    maintenance.backfill_delays(house.serving_tables[DELAY], plans, stops, args.dates, incomplete)
 
 
 def compact(house: Warehouse, args: Namespace) -> None:
@@ -135,6 +151,11 @@ def refresh(house: Warehouse, args: Namespace) -> DataFrame:
     return house.spark.sql(args.sql) if args.sql else headlines.orderBy("run_ymd", ascending=False)
 
 
+def export(house: Warehouse, args: Namespace) -> None:
+    """Write the serving tables and the dashboard's datasets --to folders of plain Parquet."""
+    export_dashboard(house.serving_tables, args.to)
+
+
 def rank_lines(house: Warehouse, args: Namespace) -> DataFrame:
     """Run the whole chain, from landed pages through topic and table to the ranking of lines."""
     pages, table = house.read("response_pages", args.dates), house.serving_tables[DELAY]
@@ -146,7 +167,8 @@ def rank_lines(house: Warehouse, args: Namespace) -> DataFrame:
 
 def live(house: Warehouse, args: Namespace) -> DataFrame:
     """Show the status of all stored runs now, or --at another instant."""
-    return live_view(house.read(SCHEDULE.table), args.at and [args.at])
+    instant = args.at or datetime.now(timezone.utc)
+    return live_view(house.schedule_on(default_date(SCHEDULE_JOB, instant)), [instant])
 
 
 def trace(house: Warehouse, args: Namespace) -> DataFrame:
@@ -188,6 +210,8 @@ ARGUMENTS = {
     "--connections": {"type": int, "default": RailService.connections},
     "--pages-per-second": {"type": float, "default": RailService.pages_per_second},
     "--into": {"required": True, "help": "a new folder"},
+    "--to": {"required": True, "help": "a folder, which may hold an earlier export"},
+    "--even-if-incomplete": {"action": "store_true", "help": "also replace dates that lack pages"},
     "--sql": {},
     "live_table": {"choices": sorted(LIVE_TABLES)},
     "report": {"choices": sorted(standard_reports()), "metavar": "REPORT"},
@@ -197,16 +221,19 @@ COMMANDS: dict[Callable[[Warehouse, Namespace], DataFrame | None], str] = {
     fetch: "--url --dates --actuals --station --feeds --connections --pages-per-second",
     load_timetable: "--dates",
     analyse_delays: "--dates --station",
+    reanalyse: "--dates --station",
     board: "--stations --continuous",
+    board_chain: "--dates --station",
     ingest: "--continuous",
     follow: "live_table --every",
     consolidate: "live_table",
     replay: "",
     check_messages: "--into",
-    backfill: "--dates",
+    backfill: "--dates --even-if-incomplete",
     compact: "",
     merge_delays: "",
     refresh: "--sql",
+    export: "--to",
     rank_lines: "--dates --station",
     live: "--at",
     trace: "--stations --at",
@@ -228,7 +255,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="an option of Spark's Kafka connector; may be repeated",
     )
     parser.add_argument("--jdbc", metavar="URL", help="keep the serving tables in a database")
-    parser.add_argument("--max-pages", type=int, default=MAX_PAGES, help="page limit per request")
+    parser.add_argument("--max-pages", type=int, help="leave out the later pages of each request")
     parser.add_argument("--output", help="new folder for the whole result; else 20 rows are shown")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, arguments in COMMANDS.items():
@@ -249,13 +276,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.warehouse is None and args.run is not report:
         parser.error("this command needs --warehouse")
     if args.jdbc and args.run in (backfill, compact):
-        parser.error("database tables are append-only, so this command cannot be used with --jdbc")
+        parser.error("this command rewrites Parquet tables; correct a database with reanalyse")
+    if not args.jdbc and args.run is reanalyse:
+        parser.error("this command needs --jdbc; correct Parquet tables with backfill")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("railtally").setLevel(logging.INFO)
     try:
         result = args.run(_open_warehouse(args), args)
     except ConfigurationError as error:
         parser.error(str(error))
+    except FetchError as error:
+        parser.exit(1, f"{error}\n")
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -1,6 +1,6 @@
 """Rebuilding the dashboard's stored datasets, and the whole chain that leads up to them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +9,39 @@ from railtally.jobs.publishing import DailyJobs, jobs_in_folder, landed_dates
 from railtally.plans import dashboard
 from railtally.plans.boards import live_view
 from railtally.schemas import BOARD, DELAY, MAIN_STATION, SCHEDULE
+from railtally.sources.brokers import EARLIEST
 from railtally.sources.inputs import has_table, read_table, read_tables
+from railtally.sources.pages import STANDARD_PAGE_LIMIT
 from railtally.sources.tables import serving_table, store
 from railtally.streaming.ingest import ServingTable, run_ingest
 from railtally.workspace import new_folder, scratch_scope
 
+# Each report of the dashboard, with the serving table that it is made from.
+REPORTS = {
+    "daily_runs": (dashboard.daily_runs, SCHEDULE),
+    "daily_delays": (dashboard.daily_delays, DELAY),
+    "destination_share": (dashboard.destination_share, SCHEDULE),
+    "line_mean_delay": (dashboard.line_mean_delay, DELAY),
+    "hourly_runs": (dashboard.hourly_runs, SCHEDULE),
+}
+HEADLINES = "daily_headlines"
+
+
+def build_datasets(
+    schedule: DataFrame, delays: DataFrame, save: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """The reports and the headlines by name, each as ``save`` wrote it and read it back."""
+    spark, tables = schedule.sparkSession, {SCHEDULE: schedule, DELAY: delays}
+
+    def build(name: str) -> tuple[str, DataFrame]:
+        report, topic = REPORTS[name]
+        return name, save(name, report(tables[topic]))
+
+    with scratch_scope(spark):
+        built = dict(run_each(spark, build, list(REPORTS)))
+    headlines = dashboard.daily_headlines(built["destination_share"], built["hourly_runs"], delays)
+    return built | {HEADLINES: save(HEADLINES, headlines)}
+
 
 def refresh_dashboard(
     schedule: DataFrame, delays: DataFrame, output: str, snapshots: DataFrame | None = None
@@ -23,29 +51,13 @@ def refresh_dashboard(
     The datasets, the serving tables and the board of the moment, ``live_board``, become temporary
     views, so that they can be queried by name with SQL.
     """
-    spark = schedule.sparkSession
-    recipes = {
-        "daily_runs": (dashboard.daily_runs, schedule),
-        "daily_delays": (dashboard.daily_delays, delays),
-        "destination_share": (dashboard.destination_share, schedule),
-        "line_mean_delay": (dashboard.line_mean_delay, delays),
-        "hourly_runs": (dashboard.hourly_runs, schedule),
-    }
-
-    def rebuild(name: str) -> tuple[str, DataFrame]:
-        report, table = recipes[name]
-        return name, store(report(table), f"{output}/{name}")
-
-    with scratch_scope(spark):
-        views = dict(run_each(spark, rebuild, list(recipes)))
-    headlines = dashboard.daily_headlines(views["destination_share"], views["hourly_runs"], delays)
-    views["daily_headlines"] = store(headlines, f"{output}/daily_headlines")
+    views = build_datasets(schedule, delays, lambda name, rows: store(rows, f"{output}/{name}"))
     views |= {SCHEDULE.table: schedule, DELAY.table: delays, "live_board": live_view(schedule)}
     if snapshots is not None:
         views[BOARD.table] = snapshots
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return views["daily_headlines"]
+    return views[HEADLINES]
 
 
 def pages_to_line_ranking(
@@ -58,10 +70,11 @@ def pages_to_line_ranking(
 ) -> DataFrame:
     """Publish the delays of ``dates``, ingest them into ``table``, and rank the lines in it.
 
-    The ledger and the checkpoint see to it that a rerun adds only what is new.
+    The ledger and the checkpoint see to it that a rerun adds only what is new. Without a
+    checkpoint, the topic is read from its start, so the first run gets its own messages too.
     """
     jobs.analyse_delays(pages, dates, station)
-    run_ingest(jobs.broker.subscribe, {DELAY: table}, checkpoints)
+    run_ingest(lambda topic: jobs.broker.subscribe(topic, EARLIEST), {DELAY: table}, checkpoints)
     return dashboard.line_mean_delay(table.read()).drop("total_delay")
 
 
@@ -77,5 +90,6 @@ def query_source_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst lines, with every landed date taken through topic and table."""
     pages = read_table(spark, data_dir, "response_pages")
     folder = new_folder(spark, "chain")
-    jobs, table = jobs_in_folder(spark, folder), serving_table(spark, folder, DELAY)
+    jobs = jobs_in_folder(spark, folder, max_pages=STANDARD_PAGE_LIMIT)
+    table = serving_table(spark, folder, DELAY)
     return pages_to_line_ranking(pages, jobs, table, f"{folder}/checkpoints", landed_dates(pages))

@@ -1,19 +1,42 @@
 """Fetching a day's pages from the rail service into the table of landed pages."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.sources.pages import PLAN, STOPS, scan_items, scans_of
+from railtally.errors import FetchError
+from railtally.sources.pages import PLAN, STOPS, parse_pages, scan_items, scans_of
 from railtally.sources.service import RailService, plan_requests
 from railtally.sources.tables import Table
+from railtally.workspace import materialize_measuring
+
+log = logging.getLogger(__name__)
+
+REPORTED_REASONS = 10
 
 
 def land_pages(service: RailService, requests: DataFrame, landed: Table) -> DataFrame:
-    """Read each request as a new scan, append its raw pages to ``landed`` and return them."""
+    """Read each request as a new scan, append its raw pages to ``landed`` and return them.
+
+    The commonest reasons for unreadable pages are logged. If no page at all is readable, the job
+    fails, after landing whatever was answered.
+    """
     pages = service.fetch(requests, first_scan_id=landed.highest("scan_id") + 1)
-    landed.append(pages)
+    total = landed.append(pages)
+    outcome = F.col("outcome")
+    reason = F.when(outcome == "failed", F.coalesce("failure", F.lit("no answer"))).when(
+        outcome == "not_json", "the answer is not JSON"
+    )
+    reasons, found = materialize_measuring(
+        parse_pages(pages).groupBy(reason.alias("reason")).count().dropna(), pages=F.sum("count")
+    )
+    commonest = reasons.orderBy(F.desc("count"), "reason").take(REPORTED_REASONS)
+    for why, count in commonest:
+        log.warning("%d of %d pages failed: %s", count, total, why)
+    if found["pages"] == total:
+        raise FetchError(f"every request failed, most with: {commonest[0].reason}")
     return pages
 
 

@@ -4,7 +4,7 @@ Each takes effect in one final write, so stopping it midway leaves the table as
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +35,23 @@ class Compaction:
 
 
 def backfill_delays(
-    table: DatedTable, plans: DataFrame, stops: DataFrame, dates: Sequence[str] | None = None
+    table: DatedTable,
+    plans: DataFrame,
+    stops: DataFrame,
+    dates: Sequence[str] | None = None,
+    incomplete: Collection[str] = (),
 ) -> list[str]:
     """Recompute ``dates``, by default all that have plans, and replace them in the delay table.
 
-    A whole ``service_date_range`` is one job. A date that gives no rows keeps what is stored; those
-    dates are logged and returned.
+    A whole ``service_date_range`` is one job. A date keeps what is stored if it gives no rows, or
+    if its plans or stops are known to be ``incomplete``. Those dates are logged and returned.
     """
     if dates is None:
         dates = [row.run_ymd for row in plans.select("run_ymd").distinct().collect()]
+    held_back = sorted(set(dates) & set(incomplete))
+    for run_ymd in held_back:
+        log.warning("the scans of %s are incomplete, so it keeps what was stored", run_ymd)
+    dates = [run_ymd for run_ymd in dates if run_ymd not in held_back]
     plans, stops = select_runs(plans, dates), select_runs(stops, dates)
     # Negative ids are the same on every rerun, and lose against any message that is stored later.
     rows = delay_records(latest_plans(plans), run_endpoints(stops), keep=["src_seq"]).select(
@@ -55,7 +63,7 @@ def backfill_delays(
     without_rows = sorted(set(dates) - set(table.replace_dates(rows, dates)))
     for run_ymd in without_rows:
         log.warning("backfill gave no rows for %s, which keeps what was stored", run_ymd)
-    return without_rows
+    return sorted(held_back + without_rows)
 
 
 def compact(table: DatedTable, quarantine_path: str) -> Compaction:

@@ -1,31 +1,42 @@
 """What the batch jobs leave behind, in DuckDB SQL."""
 
-from railtally.functions.rules_sql import CURRENT_DELAYS, CURRENT_SCHEDULE, last_rows
-from railtally.plans.dashboard_sql import line_ranking
+from railtally.functions.rules_sql import CURRENT_DELAYS, CURRENT_SCHEDULE, last_rows, real_date
+from railtally.plans import dashboard_sql
+from railtally.plans.boards_sql import DEPARTURE_BOARD
 from railtally.plans.delays_sql import RUN_DELAYS, delays_of
-from railtally.schemas import DELAY_FIELDS, PLAN_FIELDS, TOPICS
+from railtally.schemas import DELAY_FIELDS, INTEGER_FIELDS, PLAN_FIELDS, TOPICS, text_width
 from railtally.sources.messages_sql import DECODED_DELAY, MESSAGE_FAULTS, decoded
-from railtally.sources.pages_sql import PLAN_SCAN_ROWS, STOP_SCAN_ROWS
+from railtally.sources.pages_sql import (
+    PLAN_SCAN_ROWS,
+    STOP_SCAN_ROWS,
+    UNLIMITED_PLAN_ROWS,
+    UNLIMITED_STOP_ROWS,
+)
 
 _PLAN_COLUMNS, _DELAY_COLUMNS = ", ".join(PLAN_FIELDS), ", ".join(DELAY_FIELDS)
 _KEY = "run_ymd, trn_no, dptre_stn_nm"
 
-_REQUESTED_PLANS = f"""({PLAN_SCAN_ROWS})
+
+def _requested(plan_rows: str) -> str:
+    return f"""({plan_rows})
     JOIN (SELECT DISTINCT scan_id, feed_id, run_ymd AS requested FROM response_pages)
     USING (scan_id)"""
 
-_LAST_SCANNED_PLANS = f"""(
-    SELECT * REPLACE (requested AS run_ymd) FROM {_REQUESTED_PLANS}
-    QUALIFY scan_id = max(scan_id) OVER (PARTITION BY requested, feed_id))"""
 
-_DELAYS_FROM_PAGES = delays_of(
-    last_rows(_LAST_SCANNED_PLANS, "scan_id DESC, page_no DESC, item_no DESC"),
-    f"(FROM ({STOP_SCAN_ROWS}) QUALIFY scan_id = max(scan_id) OVER (PARTITION BY run_ymd, trn_no))",
-)
-_MAIN_STATION_DELAYS = f"(FROM ({_DELAYS_FROM_PAGES}) WHERE dptre_stn_nm = '서울')"
+def _main_station_delays(plan_rows: str, stop_rows: str) -> str:
+    plans = f"""(SELECT * REPLACE (requested AS run_ymd) FROM {_requested(plan_rows)}
+                 QUALIFY scan_id = max(scan_id) OVER (PARTITION BY requested, feed_id))"""
+    delays = delays_of(
+        last_rows(plans, "scan_id DESC, page_no DESC, item_no DESC"),
+        f"(FROM ({stop_rows}) QUALIFY scan_id = max(scan_id) OVER (PARTITION BY run_ymd, trn_no))",
+    )
+    return f"(FROM ({delays}) WHERE dptre_stn_nm = '서울')"
+
+
+_MAIN_STATION_DELAYS = _main_station_delays(PLAN_SCAN_ROWS, STOP_SCAN_ROWS)
 
 PUBLISHED_TIMETABLE = f"""
-SELECT {_PLAN_COLUMNS}, 'schedule' AS data_type FROM {_REQUESTED_PLANS}
+SELECT {_PLAN_COLUMNS}, 'schedule' AS data_type FROM {_requested(PLAN_SCAN_ROWS)}
 WHERE requested NOT IN (SELECT run_ymd FROM publish_ledger WHERE job = 'schedule')
 QUALIFY scan_id = min(scan_id) OVER (PARTITION BY requested, feed_id)
 """
@@ -36,7 +47,7 @@ WHERE run_ymd NOT IN (SELECT run_ymd FROM publish_ledger WHERE job = 'delay_anal
 """
 
 LINE_RANKING_FROM_PAGES = f"""
-SELECT * EXCLUDE (total_delay) FROM ({line_ranking(_MAIN_STATION_DELAYS)})
+SELECT * EXCLUDE (total_delay) FROM ({dashboard_sql.line_ranking(_MAIN_STATION_DELAYS)})
 """
 
 SCHEDULE_MESSAGES = f"""
@@ -77,3 +88,54 @@ _TABLE_SUMMARIES = " UNION ALL ".join(
 DATABASE_SUMMARY = f"""
 WITH too_wide AS (FROM ({MESSAGE_FAULTS}) WHERE fault = 'too_wide') {_TABLE_SUMMARIES}
 """
+
+_FITS = " AND ".join(
+    f"coalesce(length({name}), 0) <= {text_width(name)}"
+    for name in DELAY_FIELDS
+    if name not in INTEGER_FIELDS
+)
+_STORABLE_DELAYS = f"""
+FROM {_main_station_delays(UNLIMITED_PLAN_ROWS, UNLIMITED_STOP_ROWS)} WHERE {_FITS}
+"""
+
+REANALYSED_DELAYS = f"""
+WITH early_pages AS (FROM response_pages WHERE fetched_at <= {real_date()} + INTERVAL 19 HOUR),
+early AS (WITH response_pages AS (FROM early_pages) {_STORABLE_DELAYS}),
+late AS ({_STORABLE_DELAYS}),
+analysed AS (FROM late UNION ALL FROM early ANTI JOIN late USING ({_KEY}))
+SELECT *, 'delay_analysis' AS data_type FROM analysed
+UNION ALL SELECT {_DELAY_COLUMNS}, data_type FROM train_delay ANTI JOIN analysed USING ({_KEY})
+WHERE {_FITS} AND coalesce(length(data_type), 0) <= 20
+"""
+
+BOARDS_FROM_PAGES = f"""
+WITH run_plans AS (
+    SELECT * REPLACE (requested AS run_ymd), (scan_id, page_no, item_no) AS src_seq
+    FROM {_requested(UNLIMITED_PLAN_ROWS)}
+    QUALIFY scan_id = min(scan_id) OVER (PARTITION BY requested, feed_id)),
+board_ticks AS (
+    SELECT day + to_minutes(minute) AS as_of, as_of AS tick_id, '서울' AS stn_nm
+    FROM (SELECT DISTINCT {real_date()} AS day FROM response_pages), range(1440) minutes(minute))
+SELECT * EXCLUDE (tick_id, place), 'estimated' AS data_type FROM ({DEPARTURE_BOARD})
+"""
+
+_EXPORTED = {
+    "train_schedule": "SELECT run_ymd, NULL AS runs FROM train_schedule",
+    "train_realtime": "SELECT NULL AS run_ymd, NULL AS runs FROM train_realtime",
+    "train_delay": "SELECT run_ymd, NULL AS runs FROM train_delay",
+    "daily_runs": dashboard_sql.DAILY_RUNS,
+    "daily_delays": dashboard_sql.DAILY_DELAYS,
+    "destination_share": dashboard_sql.DESTINATION_SHARE,
+    "line_mean_delay": f"SELECT NULL AS run_ymd, runs FROM ({dashboard_sql.LINE_MEAN_DELAY})",
+    "hourly_runs": dashboard_sql.HOURLY_RUNS,
+    "dashboard_refresh": dashboard_sql.DAILY_HEADLINES,
+}
+_EXPORTED_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, run_ymd, runs FROM ({rows})" for name, rows in _EXPORTED.items()
+)
+
+EXPORT_SUMMARY = f"""
+WITH compacted AS {CURRENT_SCHEDULE}
+SELECT dataset, run_ymd, count(*) AS row_count, sum(runs)::BIGINT AS runs
+FROM (WITH train_schedule AS (FROM compacted) {_EXPORTED_ROWS}) GROUP BY ALL
+"""

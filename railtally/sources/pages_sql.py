@@ -16,24 +16,39 @@ _PAGES = r"""(
                  CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS answer
           FROM response_pages))"""
 
-_JUDGED_PAGES = f"""(
-    SELECT *, page_no BETWEEN 1 AND 10 AND len(items) > 0
+
+def _judged_pages(within_limit: str) -> str:
+    return f"""(
+    SELECT *, page_no >= 1 AND {within_limit} AND len(items) > 0
               AND count(*) FILTER (page_no >= 1 AND len(items) > 0 AND so_far < total_count)
                   OVER (PARTITION BY scan_id ORDER BY page_no
                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = page_no - 1 AS accepted
     FROM (SELECT *, sum(len(items)) FILTER (page_no >= 1)
                     OVER (PARTITION BY scan_id ORDER BY page_no) AS so_far FROM {_PAGES}))"""
 
-_ITEMS = f"""(
+
+def _items(judged_pages: str) -> str:
+    return f"""(
     SELECT * EXCLUDE (body, answer, items), unnest(items) AS item,
            generate_subscripts(items, 1)::INT AS item_no
-    FROM {_JUDGED_PAGES} WHERE accepted)"""
+    FROM {judged_pages} WHERE accepted)"""
 
 
 def _fields(names: tuple[str, ...]) -> str:
     return ", ".join(f"item ->> '{name}' AS {name}" for name in names)
 
 
+def _stop_rows(judged_pages: str) -> str:
+    return f"""
+SELECT scan_id, page_no, item_no,
+       row_number() OVER (PARTITION BY scan_id ORDER BY page_no, item_no) AS src_seq,
+       run_ymd, trn_no, {_fields(STOP_FIELDS)}
+FROM {_items(judged_pages)} WHERE endpoint = 'stops'
+"""
+
+
+_JUDGED_PAGES = _judged_pages("page_no <= 10")
+
 PAGE_OUTCOMES = f"""
 SELECT scan_id, page_no, endpoint, run_ymd,
        CASE WHEN body IS NULL THEN 'failed' WHEN answer IS NULL THEN 'not_json'
@@ -55,12 +70,14 @@ FROM (SELECT scan_id, count(*)::INT AS pages_landed,
 
 PLAN_SCAN_ROWS = f"""
 SELECT scan_id, page_no, item_no, {_fields(PLAN_FIELDS)}, complete
-FROM {_ITEMS} JOIN ({SCAN_COMPLETENESS}) USING (scan_id) WHERE endpoint = 'plan'
+FROM {_items(_JUDGED_PAGES)} JOIN ({SCAN_COMPLETENESS}) USING (scan_id) WHERE endpoint = 'plan'
 """
 
-STOP_SCAN_ROWS = f"""
-SELECT scan_id, page_no, item_no,
-       row_number() OVER (PARTITION BY scan_id ORDER BY page_no, item_no) AS src_seq,
-       run_ymd, trn_no, {_fields(STOP_FIELDS)}
-FROM {_ITEMS} WHERE endpoint = 'stops'
+STOP_SCAN_ROWS = _stop_rows(_JUDGED_PAGES)
+
+UNLIMITED_PLAN_ROWS = f"""
+SELECT scan_id, page_no, item_no, {_fields(PLAN_FIELDS)}
+FROM {_items(_judged_pages("true"))} WHERE endpoint = 'plan'
 """
+
+UNLIMITED_STOP_ROWS = _stop_rows(_judged_pages("true"))

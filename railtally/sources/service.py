@@ -4,13 +4,15 @@ Executors only make the calls. The answers are landed raw, and Spark decides fro
 to ask for next, by the same rule by which they are later read.
 """
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import unquote, urlencode
+from urllib.parse import quote, quote_plus, unquote, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -19,18 +21,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from railtally.errors import ConfigurationError
-from railtally.schemas import TABLES
-from railtally.sources.pages import MAX_PAGES, PLAN, REQUEST, STOPS, assemble_scans
+from railtally.operators.ordered import in_slices
+from railtally.schemas import TABLES, schema_of
+from railtally.sources.pages import PLAN, REQUEST, STOPS, assemble_scans
 from railtally.workspace import materialize, materialize_measuring
 
+log = logging.getLogger(__name__)
+
 # The service's operation for each endpoint, and the rows that it is asked for per page.
 OPERATIONS = {PLAN: "travelerTrainRunPlan2", STOPS: "travelerTrainRunInfo2"}
 PAGE_SIZE = 100
 
+# An announced total can be far too high, so a scan is asked for only this many more pages at once.
+PAGES_PER_WAVE = 12
+
 _ANSWERS_PER_BATCH = 200
+_REASON_LENGTH = 300
 
 # Takes ``endpoint``, ``feed_id``, ``run_ymd``, ``trn_no`` and ``page_no``, and returns the body of
-# the answer or None if there is none. It runs on the executors.
+# the answer. If there is none, it returns None or raises an OSError that says why. It runs on the
+# executors.
 Transport = Callable[[dict], str | None]
 
 
@@ -51,7 +61,7 @@ def http_transport(
     if not base_url.startswith(("http://", "https://")):
         raise ConfigurationError(f"not an HTTP address: {base_url}")
 
-    def call(page: dict) -> str | None:
+    def call(page: dict) -> str:
         query = {
             "serviceKey": unquote(service_key),
             "returnType": "JSON",
@@ -66,11 +76,17 @@ def http_transport(
                 with opener(address, timeout=timeout_seconds) as answer:
                     return answer.read().decode("utf-8", "replace")
             except HTTPError as refusal:
+                reason = f"HTTP {refusal.code} {refusal.reason}"
+                with suppress(OSError, HTTPException):
+                    reason += f" {refusal.read().decode('utf-8', 'replace')}"
                 if refusal.code < 500 and refusal.code != 429:
                     break
-            except (OSError, HTTPException):
-                continue
-        return None
+            except (OSError, HTTPException) as fault:
+                reason = f"{type(fault).__name__}: {fault}"
+        plain_key = query["serviceKey"]
+        for spelling in (service_key, plain_key, quote(plain_key), quote_plus(plain_key)):
+            reason = reason.replace(spelling, "***")
+        raise ConnectionError(" ".join(reason.split())[:_REASON_LENGTH])
 
     return call
 
@@ -82,39 +98,45 @@ class RailService:
     transport: Transport
     connections: int = 4
     pages_per_second: float = 3.0
-    max_pages: int = MAX_PAGES
+    max_pages: int | None = None
 
     def fetch(self, requests: DataFrame, first_scan_id: int = 1) -> DataFrame:
-        """One scan per distinct request, as rows of ``response_pages``. A failed page has no body.
+        """One scan per distinct request, numbered without gaps, as rows of ``response_pages``.
 
-        All first pages are fetched together, then all further pages that their totals call for, and
-        so on while a scan is short of its total. Each wave is written down, so nothing that later
-        reads the result calls the service again.
+        A failed page has no body, and the reason in ``failure``. All first pages are fetched
+        together, then further pages that their totals call for, and so on until each scan has
+        reached its total, a page without items, or ``max_pages``. Each wave is written down, so
+        nothing that later reads the result calls the service again.
         """
-        scan_id = (F.monotonically_increasing_id() + first_scan_id).alias("scan_id")
-        distinct = requests.select(*REQUEST).distinct()
-        wanted = materialize(distinct.select(scan_id, F.lit(1).alias("page_no"), *REQUEST))
-        landed = unfinished = materialize(self._answers(wanted))
+        distinct = in_slices(requests.select(*REQUEST).distinct(), [], *REQUEST)
+        numbered = distinct.with_running_sum("nth", F.lit(1)).rows
+        scan_id = (F.col("nth") - 1 + first_scan_id).alias("scan_id")
+        wanted = numbered.select(scan_id, F.lit(1).alias("page_no"), *REQUEST)
+        landed = unfinished = materialize(self._answers(materialize(wanted)))
+        allowed = F.lit(True) if self.max_pages is None else F.col("page_no") <= self.max_pages
         while True:
-            wanted, found = materialize_measuring(self._next_pages(unfinished), pages=F.count("*"))
+            wanted, found = materialize_measuring(
+                self._next_pages(unfinished), pages=F.count_if(allowed), cut=F.bool_or(~allowed)
+            )
+            if found["cut"]:
+                log.warning("the limit of %d pages cuts some scans short", self.max_pages)
             if not found["pages"]:
                 return landed
-            landed = landed.unionByName(materialize(self._answers(wanted)))
+            landed = landed.unionByName(materialize(self._answers(wanted.where(allowed))))
             unfinished = landed.join(wanted, "scan_id", "left_semi")
 
     def _next_pages(self, landed: DataFrame) -> DataFrame:
-        accepted = F.col("pages_accepted")
-        rows_to_come = F.col("total_count") - F.col("item_count")
-        last = F.least(accepted + F.ceil(rows_to_come / PAGE_SIZE), F.lit(self.max_pages))
-        page_no = F.explode(F.sequence(accepted + 1, last.cast("int"))).alias("page_no")
+        accepted, items, total = F.col("pages_accepted"), F.col("item_count"), F.col("total_count")
+        further = F.least(F.ceil((total - items) / PAGE_SIZE), F.lit(PAGES_PER_WAVE)).cast("int")
+        page_no = F.explode(F.sequence(accepted + 1, accepted + further)).alias("page_no")
         return (
-            assemble_scans(landed, max_pages=self.max_pages)
-            .where((accepted == F.size("pages")) & (accepted < self.max_pages) & (rows_to_come > 0))
+            assemble_scans(landed)
+            .where((accepted == F.size("pages")) & (items < total))
             .select("scan_id", page_no, *REQUEST)
         )
 
     def _answers(self, wanted: DataFrame) -> DataFrame:
-        schema = TABLES["response_pages"]
+        schema = schema_of(*TABLES["response_pages"].names, "failure")
         arrow_schema = to_arrow_schema(schema)
         transport, interval = self.transport, self.connections / self.pages_per_second
 
@@ -126,7 +148,10 @@ class RailService:
                     for page in pages:
                         time.sleep(max(0.0, next_call - time.monotonic()))
                         next_call = time.monotonic() + interval
-                        page["body"] = transport(page)
+                        try:
+                            page["body"] = transport(page)
+                        except OSError as fault:
+                            page["failure"] = str(fault)
                         page["fetched_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
                     yield pa.RecordBatch.from_pylist(pages, arrow_schema)
 

@@ -1,7 +1,7 @@
 """The three topics into their serving tables."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import reduce
 
@@ -45,11 +45,13 @@ def run_ingest(
     tables: Mapping[Topic, ServingTable],
     checkpoints: str,
     continuous: bool = False,
+    beside: Sequence[StreamingQuery] = (),
 ) -> None:
     """Run one stream per table side by side, each from its own checkpoint.
 
-    A continuous job ends as soon as any stream does. Otherwise it ends when all have caught up.
-    Either way none is left running, so that a scheduler can restart the job as a whole.
+    A continuous job ends as soon as any stream does, including those running ``beside`` it.
+    Otherwise it ends when all have caught up. Either way none of its own is left running, so that a
+    scheduler can restart the job as a whole.
     """
     with ExitStack() as started:
         streams = []
@@ -57,7 +59,7 @@ def run_ingest(
             checkpoint = f"{checkpoints}/{topic.table}"
             streams.append(start_ingest(subscribe(topic), topic, table, checkpoint, continuous))
             started.callback(streams[-1].stop)
-        supervise(streams, until_all_end=not continuous)
+        supervise([*streams, *beside], until_all_end=not continuous)
 
 
 def serving_tables(spark: SparkSession, warehouse: str) -> dict[Topic, Table]:

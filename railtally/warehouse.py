@@ -1,23 +1,26 @@
 """One installation: where its pages, topics, serving tables and checkpoints are."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally.errors import ConfigurationError
 from railtally.jobs.publishing import DailyJobs, jobs_in_folder
-from railtally.plans.listings import as_run_plans, as_run_stops
+from railtally.plans.listings import as_run_plans, as_run_stops, incomplete_dates, last_plan_scans
 from railtally.plans.timetable import select_runs
-from railtally.schemas import TABLES, TOPICS, Topic
+from railtally.schemas import SCHEDULE, TABLES, TOPICS, Topic
 from railtally.sources.brokers import Broker
 from railtally.sources.database import Database, database_tables
 from railtally.sources.inputs import has_table, read_table, stream_table
-from railtally.sources.pages import MAX_PAGES, PLAN, STOPS, scans_of
+from railtally.sources.pages import PLAN, STOPS, assemble_scans, scans_of
 from railtally.sources.tables import DatedTable
 from railtally.streaming.ingest import ServingTable, serving_tables
-from railtally.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,11 @@ class Warehouse:
     external_broker: Broker | None = None
     database: Database | None = None
     inputs: str | None = None
-    max_pages: int = MAX_PAGES
+    max_pages: int | None = None
+
+    def __post_init__(self):
+        if self.max_pages is not None:
+            log.warning("rows beyond page %d of a request will be left out", self.max_pages)
 
     @cached_property
     def daily_jobs(self) -> DailyJobs:
@@ -65,18 +72,31 @@ class Warehouse:
         if name == "response_pages":
             return self.landed_pages.read() if dates is None else self.landed_pages.read_days(dates)
         if name == "run_plans":
-            return as_run_plans(self._scans(PLAN, dates))
+            return as_run_plans(last_plan_scans(self._scans(PLAN, dates)))
         if name == "run_stops":
             return as_run_stops(self._scans(STOPS, dates))
         for topic in TOPICS:
             if name == topic.table:
-                return select_runs(self.serving_tables[topic].read(), dates)
+                table = self.serving_tables[topic]
+                return table.read() if dates is None else table.read_dates(dates)
         raise ConfigurationError(f"the table {name} has to come from a folder of inputs")
 
     def plans_of(self, dates: Collection[str]) -> DataFrame:
         """The plans for one batch of a stream. Those from landed pages are parsed only once."""
-        plans = self.read("run_plans", dates)
-        return plans if self.has_input("run_plans") else materialize(plans)
+        return self.read("run_plans", dates)
+
+    def schedule_on(self, run_ymd: str) -> DataFrame:
+        """Enough of the stored timetable to show every train that runs on a calendar date."""
+        if self.database or self.has_input(SCHEDULE.table):
+            return self.read(SCHEDULE.table)
+        return self.serving_tables[SCHEDULE].read_running_on([run_ymd])
+
+    def incomplete_dates(self, dates: Collection[str] | None = None) -> list[str]:
+        """Those dates for which :meth:`read` is known to lack some of the plans or stops."""
+        tables = {PLAN: "run_plans", STOPS: "run_stops"}
+        fetched = [endpoint for endpoint, name in tables.items() if not self.has_input(name)]
+        pages = self.read("response_pages", dates).where(F.col("endpoint").isin(fetched))
+        return incomplete_dates(assemble_scans(pages, max_pages=self.max_pages))
 
     def stream(self, name: str) -> DataFrame:
         """A table among the inputs as a stream."""

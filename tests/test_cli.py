@@ -58,6 +58,9 @@ def test_from_landed_pages_to_the_dashboard(spark, tmp_path, capsys):
     assert "50%진행" in run("live", "--at", "2026-03-17T11:00+09:00")
     assert "서울➡️나루" in run("trace", "--at", "2026-03-18T11:00+09:00")
 
+    run("board-chain", "--dates", DAY)
+    assert house.read(BOARD.table).count() == 10 * 60 + 1
+
     land_one_train(house, arrives="12:40", first_scan_id=10)
     run("backfill", "--dates", f"20260316..{DAY}")
     assert rows_of(house.read(DELAY.table), "dep_delay", "arr_delay") == [(2, 40)]
@@ -83,20 +86,26 @@ def test_recorded_inputs_can_be_replayed(spark, small_tables, tmp_path):
     assert (tmp_path / "current_delays").exists()
 
 
-def test_the_page_limit_can_be_raised(spark, tmp_path):
+def test_there_is_no_page_limit_by_default(spark, tmp_path):
     house = Warehouse(spark, str(tmp_path))
     page = {"scan_id": 1, "endpoint": "plan", "feed_id": 1, "run_ymd": DAY}
     pages = [page | {"page_no": number, "body": page_body([{}], 12)} for number in range(1, 13)]
     house.landed_pages.append(table(spark, "response_pages", pages))
-    cli.main(["--warehouse", house.path, "--max-pages", "12", "load-timetable", "--dates", DAY])
+    cli.main(["--warehouse", house.path, "load-timetable", "--dates", DAY])
     assert house.broker.read(SCHEDULE).count() == 12
 
 
 def test_serving_tables_can_live_in_a_database(spark, tmp_path, capsys):
     land_one_train(Warehouse(spark, str(tmp_path)), arrives="12:07", first_scan_id=1)
     with embedded_database(spark) as database:
+        options = ["--warehouse", str(tmp_path), "--jdbc", database.url]
         for command in (f"load-timetable --dates {DAY}", "ingest", "live --at 2026-03-17T02:00"):
-            cli.main(["--warehouse", str(tmp_path), "--jdbc", database.url, *command.split()])
+            cli.main([*options, *command.split()])
+        for arrives, first_scan_id in (("12:20", 10), ("12:40", 20)):
+            land_one_train(Warehouse(spark, str(tmp_path)), arrives, first_scan_id)
+            cli.main([*options, "reanalyse", "--dates", DAY])
+        cli.main([*options, "export", "--to", f"{tmp_path}/export"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/export/train_delay"), "arr_delay") == [(40,)]
     assert "50%진행" in capsys.readouterr().out
     assert not (tmp_path / SCHEDULE.table).exists()
 
@@ -121,6 +130,7 @@ def test_dates_may_be_lists_and_ranges():
     "line",
     [
         "ingest",
+        "--warehouse w reanalyse",
         "--warehouse w backfill --dates 20240230",
         "--warehouse w backfill --dates 20240302..20240301",
         "--warehouse w --jdbc jdbc:postgresql://db.invalid/rail compact",

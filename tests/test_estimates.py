@@ -9,14 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally.functions.rules_sql import CURRENT_DELAYS, real_date
-from railtally.models.delays import backtest_arrival_delays, backtest_late_arrivals
-from railtally.models.lines import with_predicted_line
-from railtally.models.stations import station_profile_clusters
+from railtally.models.delays import (
+    backtest_arrival_delays,
+    backtest_late_arrivals,
+    query_arrival_delay_model,
+    query_late_arrival_model,
+)
+from railtally.models.lines import query_line_name_model, with_predicted_line
+from railtally.models.stations import query_station_profile_clusters, station_profile_clusters
 from railtally.plans import sketches
 from railtally.plans.delays import run_endpoints
 from railtally.plans.stops_sql import TIMED_STOPS
 from railtally.sources.inputs import read_table, read_tables
-from tests.support import records_of, rows_of, run_sql, table
+from tests.support import add_file, records_of, rows_of, run_sql, table
 
 KEY = ("run_ymd", "trn_no", "dptre_stn_nm")
 BACKTESTS = pytest.mark.parametrize(
@@ -33,7 +38,7 @@ BACKTESTS = pytest.mark.parametrize(
 )
 
 
-def test_quantile_estimates_are_values_near_their_rank(spark, odd_tables):
+def test_quantile_estimates_are_values_near_their_rank(spark, odd_tables, tmp_path):
     dice = random.Random(5)
     busy = [{"dptre_stn_nm": "서울", "arr_delay": dice.randrange(5000)} for _ in range(30_000)]
     records = records_of(odd_tables, "train_delay") + busy
@@ -41,7 +46,8 @@ def test_quantile_estimates_are_values_near_their_rank(spark, odd_tables):
     for record in records:
         if None not in (record["dptre_stn_nm"], record["arr_delay"]):
             values[record["dptre_stn_nm"]].append(record["arr_delay"])
-    result = rows_of(sketches.approx_delay_quantiles(table(spark, "train_delay", records)))
+    add_file(tmp_path, "train_delay", records)
+    result = rows_of(sketches.query_approx_delay_quantiles(spark, tmp_path))
     assert {row[0]: row[1] for row in result} == {name: len(v) for name, v in values.items()}
     for name, size, *estimates in result:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -50,10 +56,10 @@ def test_quantile_estimates_are_values_near_their_rank(spark, odd_tables):
 
 
 def test_train_sketches_are_exact_for_small_stations(spark, odd_tables):
-    daily = sketches.daily_train_sketches(read_table(spark, odd_tables, "run_stops"))
     exact = """SELECT stn_nm, count(DISTINCT run_ymd), count(DISTINCT trn_no)
                FROM run_stops WHERE stn_nm <> '' GROUP BY stn_nm"""
-    assert rows_of(sketches.approx_station_trains(daily)) == run_sql(exact, odd_tables)[1]
+    from_stored_sketches = sketches.query_approx_station_trains(spark, odd_tables)
+    assert rows_of(from_stored_sketches) == run_sql(exact, odd_tables)[1]
 
 
 def test_train_sketches_stay_small_and_close_for_a_huge_station(spark):
@@ -77,6 +83,8 @@ def test_frequent_routes_are_those_above_the_share(spark, odd_tables):
     expected = [(*route, runs, total) for route, runs in routes.items() if runs * 50 >= total]
     found = sketches.frequent_routes(schedule, one_run_in=50)
     assert 0 < len(expected) < len(routes) and rows_of(found) == sorted(expected)
+    standard = [(*route, runs, total) for route, runs in routes.items() if runs * 500 >= total]
+    assert rows_of(sketches.query_approx_frequent_routes(spark, odd_tables)) == sorted(standard)
     assert rows_of(sketches.frequent_routes(table(spark, "train_schedule", []))) == []
 
 
@@ -86,6 +94,9 @@ def test_late_arrival_model_beats_any_constant_on_held_out_dates(spark, medium_t
     assert len(late) > 1000 and 0 <= probability.min() and probability.max() <= 1
     assert result.error == pytest.approx(np.mean((late - probability) ** 2))
     assert result.error < 0.9 * late.var() <= 0.9 * result.baseline_error
+    reported = query_late_arrival_model(spark, medium_tables)
+    error = F.avg((F.col("is_late").cast("int") - F.col("late_probability")) ** 2)
+    assert reported.agg(error).first()[0] == pytest.approx(result.error)
 
 
 def test_arrival_model_beats_the_departure_delay_on_held_out_dates(spark, medium_tables):
@@ -95,6 +106,9 @@ def test_arrival_model_beats_the_departure_delay_on_held_out_dates(spark, medium
     assert result.error == pytest.approx(np.abs(arrival - predicted).mean())
     assert result.baseline_error == pytest.approx(np.abs(arrival - departure).mean())
     assert len(arrival) > 1000 and result.error < 0.9 * result.baseline_error
+    reported = query_arrival_delay_model(spark, medium_tables)
+    error = F.avg(F.abs(F.col("arr_delay") - F.col("predicted_delay")))
+    assert reported.agg(error).first()[0] == pytest.approx(result.error)
 
 
 @BACKTESTS
@@ -121,9 +135,8 @@ def test_models_predict_even_with_nothing_to_learn_from(spark, backtest, estimat
 
 
 def test_predicted_lines_agree_with_the_lines_later_run(spark, medium_tables):
-    names = "run_plans", "train_delay", "run_stops"
-    plans, delays, stops = read_tables(spark, medium_tables, *names)
-    predicted = with_predicted_line(plans, delays)
+    plans, stops = read_tables(spark, medium_tables, "run_plans", "run_stops")
+    predicted = query_line_name_model(spark, medium_tables).join(plans, "src_seq")
     assert predicted.where("predicted_line IS NOT NULL").count() == plans.count()
     judged = predicted.join(run_endpoints(stops), ["run_ymd", "trn_no"]).where("mrnt_nm <> ''")
     assert judged.where("predicted_line = mrnt_nm").count() > 0.95 * judged.count()
@@ -154,7 +167,7 @@ def test_stations_lie_nearest_to_the_mean_of_their_own_cluster(spark, request, t
     counts = defaultdict(lambda: np.zeros(24))
     for name, hour, count in run_sql(departures, data_dir)[1]:
         counts[name][hour] = count
-    result = rows_of(station_profile_clusters(read_table(spark, data_dir, "run_stops")))
+    result = rows_of(query_station_profile_clusters(spark, data_dir))
     assert [row[:3] for row in result] == [(n, c.sum(), c.argmax()) for n, c in counts.items()]
 
     profiles = np.array([hours / hours.sum() for hours in counts.values()])

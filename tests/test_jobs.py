@@ -3,18 +3,25 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from railtally.jobs import dashboard, delivery, maintenance, results_sql
+from railtally.jobs import dashboard, delivery, export, maintenance, results_sql
+from railtally.jobs.board_chain import pages_to_board
 from railtally.jobs.publishing import default_date, jobs_in_folder, landed_dates
 from railtally.plans import dashboard_sql
 from railtally.schemas import BOARD, DELAY, DELAY_FIELDS, DELAY_JOB, SCHEDULE, SCHEDULE_JOB, TABLES
+from railtally.sources.brokers import LATEST, FolderBroker
+from railtally.sources.database import Database, database_tables, embedded_database
 from railtally.sources.inputs import read_table, read_tables
 from railtally.sources.messages import decode
+from railtally.sources.pages import STANDARD_PAGE_LIMIT
 from railtally.sources.tables import KeyedTable, serving_table
-from tests.support import assert_matches_sql, page_body, rows_of, table
+from railtally.streaming.ingest import serving_tables
+from tests.support import assert_matches_sql, fail, page_body, rows_of, sorted_rows, table
 
 FIRST, SECOND = "20260317", "20260318"
 
@@ -37,11 +44,7 @@ def published(jobs, topic, *columns):
     return rows_of(decode(jobs.broker.read(topic), topic), *columns)
 
 
-def fail(*args, **kwargs):
-    raise ConnectionError("made-up outage")
-
-
-class BrokenBroker:
+class BrokenBroker(FolderBroker):
     publish = staticmethod(fail)
 
 
@@ -56,7 +59,7 @@ def test_timetable_is_published_once_per_date_in_whatever_order(spark, tmp_path,
 def test_a_failed_send_fails_the_job_and_leaves_the_date_pending(spark, tmp_path):
     jobs, pages = jobs_in_folder(spark, tmp_path), pages_of(spark, FIRST)
     with pytest.raises(ConnectionError):
-        replace(jobs, broker=BrokenBroker()).load_timetable(pages, [FIRST])
+        replace(jobs, broker=BrokenBroker(spark, tmp_path)).load_timetable(pages, [FIRST])
     assert jobs.ledger.pending(SCHEDULE_JOB, [FIRST]) == [FIRST]
 
 
@@ -70,6 +73,18 @@ def test_a_crash_before_marking_publishes_nothing_twice(spark, tmp_path, monkeyp
     assert jobs.ledger.pending(SCHEDULE_JOB, [FIRST]) == []
 
 
+def test_the_next_days_catch_up_does_not_repeat_an_unmarked_date(spark, tmp_path, monkeypatch):
+    jobs = jobs_in_folder(spark, tmp_path)
+    pages = pages_of(spark, FIRST, SECOND, with_stops=(FIRST, SECOND))
+    for job in (jobs.load_timetable, jobs.analyse_delays):
+        with monkeypatch.context() as outage, pytest.raises(ConnectionError):
+            outage.setattr(jobs.ledger, "mark", fail)
+            job(pages, [FIRST])
+        job(pages, [FIRST, SECOND])
+    assert published(jobs, SCHEDULE, "run_ymd") == [(FIRST,)] * 3 + [(SECOND,)] * 3
+    assert published(jobs, DELAY, "run_ymd") == [(FIRST,), (SECOND,)]
+
+
 def test_a_date_without_actuals_stays_pending_until_they_land(spark, tmp_path, caplog):
     jobs = jobs_in_folder(spark, tmp_path)
     assert jobs.analyse_delays(pages_of(spark, FIRST, SECOND), [FIRST, SECOND]) == {
@@ -155,6 +170,7 @@ def test_every_checked_message_is_either_accepted_or_quarantined(spark, odd_tabl
     quarantined = rows_of(spark.read.parquet(f"{output}/verdict=quarantined"), "msg_id", "value")
     assert set() < set(quarantined) < set(rows_of(messages, "msg_id", "value"))
     accepted = spark.read.parquet(f"{output}/verdict=accepted/topic={BOARD.name}")
+    assert accepted.columns == ["msg_id", "sent_at", *BOARD.fields]
     decoded = rows_of(decode(messages, BOARD), "msg_id", *BOARD.fields)
     assert set() < set(rows_of(accepted, "msg_id", *BOARD.fields)) < set(decoded)
 
@@ -172,10 +188,71 @@ def test_a_refresh_replaces_the_datasets_and_offers_them_by_name(
     assert spark.sql("SELECT status FROM live_board").isEmpty()
 
 
-def test_rerunning_the_whole_chain_adds_nothing(spark, odd_tables, tmp_path):
+def test_the_chain_stores_its_first_run_and_a_rerun_adds_nothing(spark, odd_tables, tmp_path):
     pages = read_table(spark, odd_tables, "response_pages")
-    jobs, stored = jobs_in_folder(spark, tmp_path), serving_table(spark, tmp_path, DELAY)
+    from_the_end = FolderBroker(spark, f"{tmp_path}/topics", LATEST)
+    jobs = jobs_in_folder(spark, tmp_path, from_the_end, STANDARD_PAGE_LIMIT)
+    stored = serving_table(spark, tmp_path, DELAY)
     for dates in (landed_dates(pages)[:1], landed_dates(pages), landed_dates(pages)):
         ranking = dashboard.pages_to_line_ranking(pages, jobs, stored, f"{tmp_path}/checks", dates)
     assert_matches_sql(ranking, results_sql.LINE_RANKING_FROM_PAGES, odd_tables)
     assert ranking.agg(F.sum("runs")).first()[0] == jobs.broker.read(DELAY).count()
+
+
+def test_a_published_date_still_feeds_its_boards_and_none_repeats(spark, odd_tables, tmp_path):
+    pages, tables = read_table(spark, odd_tables, "response_pages"), serving_tables(spark, tmp_path)
+    jobs = jobs_in_folder(spark, tmp_path, FolderBroker(spark, f"{tmp_path}/topics", LATEST))
+    every = landed_dates(pages)
+    jobs.load_timetable(pages, every[::2])
+    for dates in (every[:2], every, every):
+        pages_to_board(lambda asked: pages, jobs, tables, f"{tmp_path}/checks", dates)
+    boards = tables[BOARD].read().select(*BOARD.fields)
+    assert_matches_sql(boards, results_sql.BOARDS_FROM_PAGES, odd_tables)
+    assert tables[SCHEDULE].read().count() == jobs.broker.read(SCHEDULE).count() > 0
+
+
+def test_a_date_is_corrected_only_on_request_and_all_at_once(spark, tmp_path, monkeypatch):
+    def stop_halfway(database, *statements):
+        execute(database, *statements[:1], *["made-up outage" for _ in statements[1:]])
+
+    jobs, execute = jobs_in_folder(spark, tmp_path), Database.execute
+    stale = [
+        {"run_ymd": day, "trn_no": trn_no, "dptre_stn_nm": "서울", "mrnt_nm": "stale"}
+        for day, trn_no in [(FIRST, "1"), (FIRST, "1"), (FIRST, "1 "), (FIRST, "2"), (SECOND, "1")]
+    ]
+    jobs.ledger.mark(DELAY_JOB, [FIRST])
+    with embedded_database(spark) as database:
+        stored = database_tables(database, tmp_path)[DELAY]
+        stored.append(table(spark, DELAY.table, stale))
+        correct = partial(jobs.store_delays, pages_of(spark, FIRST), stored, [FIRST])
+        assert correct() == {}
+        with monkeypatch.context() as outage, pytest.raises(Exception, match="made"):
+            outage.setattr(Database, "execute", stop_halfway)
+            correct(again=True)
+        assert rows_of(stored.read(), "mrnt_nm") == [("stale",)] * 5
+        assert correct(again=True) == {FIRST: {"planned": 3, "selected": 2, "published": 1}}
+        assert rows_of(stored.read(), "run_ymd", "trn_no", "mrnt_nm") == [
+            (FIRST, "1", ""),
+            (FIRST, "1 ", "stale"),
+            (FIRST, "2", "stale"),
+            (SECOND, "1", "stale"),
+        ]
+
+
+def test_a_plain_reader_gets_the_last_finished_export(spark, odd_tables, tmp_path, monkeypatch):
+    def exported(name: str) -> list[tuple]:
+        return sorted_rows(zip(*pq.read_table(place / name).to_pydict().values()))
+
+    tables, place = serving_tables(spark, tmp_path), tmp_path / "export"
+    export.export_dashboard(tables, place)
+    assert not any(map(exported, export.DATASETS))
+    for topic, stored in tables.items():
+        stored.append(read_table(spark, odd_tables, topic.table))
+        stored.consolidate()
+    with monkeypatch.context() as outage, pytest.raises(ConnectionError):
+        outage.setattr(export, "build_datasets", fail)
+        export.export_dashboard(tables, place)
+    assert not exported(SCHEDULE.table)
+    export.export_dashboard(tables, place)
+    for topic in tables:
+        assert exported(topic.table) == rows_of(read_table(spark, odd_tables, topic.table))

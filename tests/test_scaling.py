@@ -1,23 +1,32 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from contextlib import contextmanager
+from datetime import datetime
+from importlib import import_module
+from pkgutil import iter_modules
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from railtally import jobs, streaming
 from railtally.operators import ordered
 from railtally.operators.joins import lookup
 from railtally.operators.sequences import PIECE_LENGTH, as_lists
-from railtally.plans.delays import run_delays
+from railtally.plans import boards
+from railtally.plans.delays import query_run_endpoints, run_delays
 from railtally.plans.punctuality import line_delay_percentiles
 from railtally.plans.timetable import current_rows, select_runs
 from railtally.reports import standard_reports
-from railtally.schemas import DELAY
+from railtally.schemas import DELAY, SCHEDULE
 from railtally.sources.inputs import read_table, read_tables
 from railtally.sources.messages import decode
-from tests.support import final_plan, run_all, settings
+from railtally.sources.tables import serving_table
+from tests.support import add_file, final_plan, run_all, settings, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 def lopsided(spark, rows: int):
@@ -26,21 +35,101 @@ def lopsided(spark, rows: int):
     return spark.range(rows, numPartitions=8).withColumn("key", key)
 
 
+def standard_queries() -> list:
+    modules = [
+        import_module(found.name)
+        for package in (jobs, streaming)
+        for found in iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    others = [vars(m)[name] for m in modules for name in vars(m) if name.startswith("query_")]
+    return [*others, *standard_reports().values()]
+
+
+@contextmanager
+def recorded_plans(spark):
+    """The physical plan of everything that is written or fetched in the block, streams included."""
+    plans, rows = [], spark.range(0)
+
+    def recording(action):
+        def run(self, *args, **options):
+            source = self._df if isinstance(self, DataFrameWriter) else self
+            plans.append(source._jdf.queryExecution().executedPlan().toString())
+            return action(self, *args, **options)
+
+        return run
+
+    actions = {DataFrameWriter: ("parquet", "jdbc"), type(rows): ("collect", "count", "toArrow")}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, WHOLE_FILTERS):
+        for kind, names in actions.items():
+            for name in names:
+                patch.setattr(kind, name, recording(getattr(kind, name)))
+        yield plans
+
+
+def scans_of(plans: list[str], name: str) -> list[str]:
+    """The pushed filters of each scan of a table."""
+    return re.findall(rf"/{name}\.parquet.*PushedFilters: (.*), ReadSchema", "".join(plans))
+
+
 @pytest.fixture(scope="module")
-def report_plans(spark, small_tables):
-    reports = standard_reports()
-    return run_all(lambda name: final_plan(reports[name](spark, small_tables)), reports)
+def every_plan(spark, small_tables):
+    with recorded_plans(spark) as plans:
+        ran = run_all(lambda query: query(spark, small_tables).collect(), standard_queries())
+    assert len(plans) > 3 * len([outcome.result() for outcome in ran.values()])
+    return plans
+
+
+@pytest.mark.parametrize("step", ["Cartesian", "NestedLoopJoin", "Python", "Pandas", "Arrow"])
+def test_no_report_job_or_stream_has_a_cross_join_or_a_python_step(every_plan, step):
+    assert [plan for plan in every_plan if re.search(rf"(?m)^[ :+*()\d-]*\w*{step}", plan)] == []
+
+
+def test_one_task_only_ever_gets_partial_aggregates(every_plan):
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", "".join(every_plan))
+    assert [step for step in gathered if not re.search(r"Aggregate\(keys?=\[\]", step)] == []
+
+
+def test_boards_read_the_plans_once_and_only_the_polled_dates(spark, small_tables):
+    ticks = boards.ticks_at(spark, ["서울"], datetime(2024, 2, 14, 1))
+    plans, stops = read_tables(spark, small_tables, "run_plans", "run_stops")
+    with recorded_plans(spark) as ran:
+        assert boards.departure_board(ticks, plans).collect()
+        assert boards.train_trace(ticks, plans, stops).collect()
+    assert ["run_ymd,20240214" in pushed for pushed in scans_of(ran, "run_plans")] == [True, True]
+    assert ["run_ymd,20240213" in pushed for pushed in scans_of(ran, "run_stops")] == [True]
+
+
+def test_the_live_view_reads_in_full_only_the_dates_that_it_shows(spark, tmp_path):
+    def run(run_ymd: str, first_day: int, last_day: int) -> dict:
+        return {
+            **{"id": 1, "run_ymd": run_ymd, "trn_no": "1", "dptre_stn_nm": "서울"},
+            "trn_plan_dptre_dt": f"2026-03-{first_day} 23:30:00.0",
+            "trn_plan_arvl_dt": f"2026-03-{last_day} 11:00:00.0",
+        }
+
+    def shown(schedule) -> list[str]:
+        view = boards.live_view(schedule, [datetime(2026, 3, 17, 1)])
+        return [run_ymd for (run_ymd,) in rows_of(view, "run_ymd")]
+
+    runs = [run("20260310", 10, 11), run("19990101", 16, 16), run("20260317", 17, 18)]
+    add_file(tmp_path, SCHEDULE.table, runs)
+    with recorded_plans(spark) as ran:
+        assert shown(read_table(spark, tmp_path, SCHEDULE.table)) == ["19990101", "20260317"]
+    assert "In(run_ymd, [19990101,20260317])" in scans_of(ran, SCHEDULE.table)[-1]
+
+    stored = serving_table(spark, tmp_path, SCHEDULE)
+    stored.append(table(spark, SCHEDULE.table, [*runs, run("no date", 12, 19)]))
+    running = stored.read_running_on(["20260317"])
+    assert shown(running) == ["19990101", "20260317", "no date"] and len(running.inputFiles()) == 3
 
 
-@pytest.mark.parametrize("name", sorted(standard_reports()))
-def test_reports_have_no_cross_join_single_task_or_python_step(report_plans, name):
-    plan = report_plans[name].result()
-    assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+def test_endpoints_and_stop_counts_share_one_scan(spark, small_tables):
+    assert final_plan(query_run_endpoints(spark, small_tables)).count("FileScan") == 1
 
 
 def test_date_train_and_origin_filters_reach_both_scans(spark, small_tables):
     delays = run_delays(*read_tables(spark, small_tables, "run_plans", "run_stops"))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, WHOLE_FILTERS):
         chosen = select_runs(delays, ["20240212"], ["00001"], "서울")
         plan = chosen._jdf.queryExecution().executedPlan().toString()
     pushed = re.findall(r"PushedFilters: \[(.*?)\]", plan)
@@ -78,11 +167,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
 
 
 def test_a_large_group_is_spread_over_slices(spark):
-    rows = lopsided(spark, 4 * ordered.MAX_UNSLICED_ROWS)
+    rows = lopsided(spark, 200_000)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        groups = ordered.in_order(rows, ["key"], "id")
+        groups = ordered.in_slices(rows, ["key"], "id")
     largest = groups.frame.groupBy("_slice").count().agg(F.max("count")).first()[0]
-    assert groups.is_sliced and largest < rows.count() / 5
+    assert largest < rows.count() / 5
 
 
 def test_a_long_list_is_never_gathered_whole(spark):

@@ -8,12 +8,14 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from railtally.errors import ConfigurationError
+from railtally import cli
+from railtally.errors import ConfigurationError, FetchError
 from railtally.jobs.landing import land_dates
+from railtally.schemas import DELAY
 from railtally.sources.pages import scan_completeness
-from railtally.sources.service import RailService, http_transport, plan_requests
+from railtally.sources.service import PAGES_PER_WAVE, RailService, http_transport, plan_requests
 from railtally.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import page_body, rows_of, table
 
 PAGE = {"endpoint": "stops", "feed_id": 4, "run_ymd": "20260317", "trn_no": "00012", "page_no": 2}
 
@@ -45,7 +47,7 @@ def transport_meeting(outcomes: list, calls: list):
 
 
 def refusal(code: int) -> HTTPError:
-    return HTTPError("https://rail.invalid", code, "refused", None, None)
+    return HTTPError("https://rail.invalid", code, "refused", None, BytesIO(b"key a+b\nor a%2Bb"))
 
 
 def test_request_names_the_page_the_date_and_the_train():
@@ -64,17 +66,21 @@ def test_request_names_the_page_the_date_and_the_train():
 
 
 @pytest.mark.parametrize(
-    ("outcomes", "body"),
+    ("outcomes", "told"),
     [
         ([URLError("down"), refusal(429), "{}"], "{}"),
-        ([refusal(503), TimeoutError(), refusal(500)], None),
-        ([refusal(403)], None),
+        ([refusal(503), TimeoutError(), refusal(500)], "HTTP 500 refused key *** or ***"),
+        ([refusal(403)], "HTTP 403 refused key *** or ***"),
+        (3 * [URLError("down")], "URLError: <urlopen error down>"),
     ],
 )
-def test_only_passing_faults_are_retried(outcomes, body):
+def test_only_passing_faults_are_retried_and_a_failure_says_why_without_the_key(outcomes, told):
     calls = []
-    assert transport_meeting(outcomes, calls)(PAGE) == body
-    assert len(calls) == len(outcomes)
+    try:
+        answer = transport_meeting(outcomes, calls)(PAGE)
+    except ConnectionError as failure:
+        answer = str(failure)
+    assert answer == told and len(calls) == len(outcomes)
 
 
 def test_a_missing_key_is_refused_before_any_call():
@@ -93,10 +99,63 @@ def test_scans_are_fetched_as_far_as_they_will_be_read(spark):
         (130, 4, 130, True),
         (250, 3, 250, True),
         (300, 3, 100, False),
-        (1050, 10, 1000, False),
+        (1050, 11, 1050, True),
     ]
 
 
+def test_a_page_limit_has_to_be_asked_for_and_warns(spark, caplog):
+    service = RailService(listing_transport(), pages_per_second=1000, max_pages=10)
+    assert service.fetch(plan_requests(spark, ["20260317"], [1000])).count() == 10
+    assert "limit" not in caplog.text
+    assert service.fetch(plan_requests(spark, ["20260317"], [1050])).count() == 10
+    assert "the limit of 10 pages cuts some scans short" in caplog.text
+
+
+def test_a_total_that_is_far_too_high_costs_one_wave(spark):
+    bodies = page_body([{}], 10**15), page_body([], 10**15)
+    service = RailService(lambda page: bodies[page["page_no"] > 1], pages_per_second=1000)
+    assert service.fetch(plan_requests(spark, ["20260317"], [1])).count() == 1 + PAGES_PER_WAVE
+
+
+def test_failures_are_logged_and_the_job_fails_if_all_requests_do(spark, tmp_path, caplog):
+    def answer(page: dict) -> str:
+        if page["feed_id"] < 3:
+            raise ConnectionError("HTTP 401")
+        return "<html>" if page["feed_id"] == 3 else "{}"
+
+    service, house = RailService(answer, pages_per_second=1000), Warehouse(spark, str(tmp_path))
+    land_dates(service, house.landed_pages, ["20260317"], [1, 2, 3, 4])
+    assert "2 of 4 pages failed: HTTP 401" in caplog.text
+    assert "1 of 4 pages failed: the answer is not JSON" in caplog.text
+    with pytest.raises(FetchError, match="HTTP 401"):
+        land_dates(service, house.landed_pages, ["20260317"], [1, 2, 3])
+
+
+def test_a_large_feed_is_backfilled_in_full_and_never_from_part_of_it(spark, tmp_path, caplog):
+    def backfill(*options: str, before: tuple[str, ...] = ()) -> int:
+        cli.main(["--warehouse", house.path, *before, "backfill", "--dates", "20260317", *options])
+        return house.read(DELAY.table).count()
+
+    house = Warehouse(spark, str(tmp_path))
+    service = RailService(listing_transport(), pages_per_second=10_000)
+    for station in ("서울", "나루"):
+        land_dates(service, house.landed_pages, ["20260317"], [1250], stops_from=station)
+    assert house.read("run_plans").count() == backfill() == 1250
+    assert backfill(before=("--max-pages", "10")) == 1250
+    assert "rows beyond page 10" in caplog.text and "20260317 are incomplete" in caplog.text
+    assert backfill("--even-if-incomplete", before=("--max-pages", "10")) == 1000
+
+
+def test_plans_of_scans_with_huge_ids_read_back_in_order(spark, tmp_path):
+    house, page = Warehouse(spark, str(tmp_path)), PAGE | {"endpoint": "plan", "page_no": 1}
+    pages = [
+        page | {"scan_id": n, "feed_id": n, "body": page_body([{"trn_no": t} for t in trains], 2)}
+        for n, trains in {2**62: "ef", 5: "ab", 2**44: "cd"}.items()
+    ]
+    house.landed_pages.append(table(spark, "response_pages", pages))
+    assert rows_of(house.read("run_plans"), "src_seq", "trn_no") == list(enumerate("abcdef", 1))
+
+
 def test_the_http_transport_runs_on_the_executors(spark):
     def echo_path(address, timeout):
         return BytesIO(urlsplit(address).path.encode())
@@ -120,7 +179,7 @@ def test_landing_fetches_the_stops_of_the_stations_trains_and_the_last_scan_coun
     land_dates(service, house.landed_pages, ["20260317"], [5], stops_from="서울")
     scans = rows_of(house.read("response_pages"), "scan_id", "endpoint")
     assert [endpoint for _, endpoint in scans] == ["plan", "plan", "stops", "stops"]
-    assert len({scan_id for scan_id, _ in scans}) == 4
+    assert [scan_id for scan_id, _ in scans] == [1, 2, 3, 4]
     plans = rows_of(house.read("run_plans"), "src_seq", "trn_no")
     assert [trn_no for _, trn_no in plans] == list("01234")
     stops = rows_of(house.read("run_stops"), "trn_no", "src_seq")

@@ -3,16 +3,24 @@
 import json
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from railtally.jobs.publishing import schedule_messages
 from railtally.schemas import BOARD, DELAY, PLAN_FIELDS, SCHEDULE
 from railtally.sources import pages
-from railtally.sources.brokers import FolderBroker, KafkaBroker, from_kafka_records
+from railtally.sources.brokers import EARLIEST, FolderBroker, KafkaBroker, from_kafka_records
 from railtally.sources.inputs import read_table
 from railtally.sources.messages import decode, decode_checked
 from tests.support import frame, page_body, rows_of, table
 
+# JSON values, and what a text field makes of them.
+OWN_TEXTS = {
+    **{text: text for text in ("1.50", "12345678.0", "1e999", "12.0", "-0", "1E+2", "true")},
+    **{text: text for text in ("9" * 30, '{"a":[1.10,"2.20"]}', '["{"]')},
+    **{'"{1.50,}"': "{1.50,}", r'"\u005b\"[x"': '["[x', "null": None},
+}
+
 
 def scan(scan_id: int, rows: int, total=None) -> list[dict]:
     """The pages of a plan scan that lists ``rows`` trains, a hundred to a page."""
@@ -33,13 +41,13 @@ def test_paging_stops_at_the_total_a_failed_page_or_the_guard(spark):
     interrupted[1]["body"] = None
     scans = 2 * scan(1, 250) + scan(2, 1050) + interrupted + scan(4, 250, total="150")
     landed = table(spark, "response_pages", scans)
-    assert rows_of(pages.scan_completeness(landed)) == [
+    assert rows_of(pages.scan_completeness(landed, max_pages=10)) == [
         (1, 3, 3, 250, 250, True),
         (2, 11, 10, 1000, 1050, False),
         (3, 3, 1, 100, 250, False),
         (4, 3, 2, 200, 150, True),
     ]
-    assert (2, 11, 11, 1050, 1050, True) in rows_of(pages.scan_completeness(landed, max_pages=20))
+    assert (2, 11, 11, 1050, 1050, True) in rows_of(pages.scan_completeness(landed))
 
 
 def test_pages_without_items_are_stored_with_their_body(spark, tmp_path):
@@ -83,6 +91,12 @@ def test_a_mistyped_field_spoils_only_itself(spark):
         ('{"progress_pct": 2147483648}', None, None, ["not_integer"]),
         ('{"progress_pct": null, "TRN_NO": "1"}', None, None, []),
         (json.dumps({"trn_no": "9" * 21}), "9" * 21, None, ["too_wide"]),
+        ('{"trn_no": 1.' + "0" * 19 + "}", "1." + "0" * 19, None, ["too_wide"]),
+        ('{"trn_no":"7","progress_pct":{"a":1,"a":2}}', "7", None, ["not_integer"]),
+        ('{"progress_pct": 1e2}', None, None, ["not_integer"]),
+        ('{"trn_no":"1"},"26":null}}', None, None, ["unreadable"]),
+        ('{"trn_no": 01}', None, None, ["unreadable"]),
+        ("{7: 1}", None, None, ["unreadable"]),
         ('{"trn_no": "1"} trailing', None, None, ["unreadable"]),
         ('{"trn_no": "1"}, "progress_pct": 7', None, None, ["unreadable"]),
         ("{'trn_no': '1'}", None, None, ["unreadable"]),
@@ -94,6 +108,29 @@ def test_a_mistyped_field_spoils_only_itself(spark):
     assert [row[1:] for row in shown] == cases
 
 
+def test_other_values_in_a_message_keep_their_own_text(spark):
+    values = [f'{{"x": "1.50, \\" 2.50}}", "trn_no": {text} }}' for text in OWN_TEXTS]
+    sent = [{"msg_id": n, "topic": SCHEDULE.name, "value": value} for n, value in enumerate(values)]
+    decoded = decode(table(spark, "topic_messages", sent), SCHEDULE)
+    assert rows_of(decoded, "msg_id", "trn_no") == list(enumerate(OWN_TEXTS.values()))
+
+
+@pytest.mark.parametrize("layout", ["%s", "[%s]", '[7, "{}", %s]'], ids=["lone", "list", "mixed"])
+def test_other_values_in_an_item_keep_their_own_text_beside_repeated_keys(spark, layout):
+    items = [layout % f'{{"trn_no":{text},"x":1,"x":2}}' for text in OWN_TEXTS]
+    bodies = [page_body("item here").replace('"item here"', item) for item in items]
+    landed = [{"scan_id": nth, "body": body} for nth, body in enumerate(bodies)]
+    parsed = pages.parse_pages(table(spark, "response_pages", landed), ["trn_no"])
+    found = [texts for _, texts in rows_of(parsed, "scan_id", "items.trn_no")]
+    assert found == [[text] for text in OWN_TEXTS.values()]
+
+
+def test_a_very_long_message_is_decoded(spark):
+    value = json.dumps({"notes": ['"quoted"'] * 50_000, "more": "\n" * 50_000, "arr_delay": -3})
+    sent = table(spark, "topic_messages", [{"topic": DELAY.name, "value": value}])
+    assert rows_of(decode(sent, DELAY), "arr_delay") == [(-3,)]
+
+
 def test_plans_come_back_from_their_messages_unchanged(spark, odd_tables):
     plans = read_table(spark, odd_tables, "run_plans")
     messages = schedule_messages(plans, datetime(2026, 3, 17, 0, 5))
@@ -128,6 +165,7 @@ def test_kafka_is_asked_for_full_acknowledgement_and_the_latest_offsets(spark):
         "failOnDataLoss": "false",
         "subscribe": "train-realtime",
     }
+    assert broker.subscribing_options(BOARD, EARLIEST)["startingOffsets"] == "earliest"
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):

@@ -9,18 +9,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from railtally.functions.times import local_now
 from railtally.plans.delays_sql import RUN_DELAYS
 from railtally.schemas import BOARD, DELAY, SCHEDULE
-from railtally.sources.brokers import FolderBroker
+from railtally.sources import versions
+from railtally.sources.brokers import LATEST, FolderBroker
 from railtally.sources.database import database_tables, embedded_database
 from railtally.sources.inputs import stream_table
 from railtally.sources.messages_sql import decoded
 from railtally.streaming import board, ingest, monitors, relay, results_sql, runs
 from railtally.streaming.runtime import start_stream, supervise
 from railtally.warehouse import Warehouse
-from tests.support import add_file, assert_matches_sql, records_of, rows_of, table
+from tests.support import add_file, assert_matches_sql, fail, records_of, rows_of, table
 
 MESSAGES = "topic_messages"
 
@@ -160,6 +162,45 @@ def test_a_replayed_batch_reaches_the_database_once(spark, tmp_path):
         assert rows_of(stored.read(), "trn_no", "arr_delay") == [("007", -2)]
 
 
+@pytest.mark.parametrize("entered", [False, True], ids=["before it counts", "just after"])
+def test_a_publish_that_crashed_and_was_retried_is_ingested_once(
+    spark, tmp_path, monkeypatch, entered
+):
+    def crash(*entry):
+        if entered:
+            create_once(*entry)
+        fail()
+
+    broker, create_once = FolderBroker(spark, str(tmp_path / "topics")), versions.create_once
+    sent = table(spark, MESSAGES, [message(1, DELAY)])
+    stored = ingest.serving_tables(spark, tmp_path)
+    with monkeypatch.context() as outage, pytest.raises(ConnectionError):
+        outage.setattr(versions, "create_once", crash)
+        broker.publish(DELAY, sent, "delivery")
+    for expected in (entered, 1):
+        ingest.run_ingest(broker.subscribe, {DELAY: stored[DELAY]}, tmp_path / "checkpoints")
+        assert stored[DELAY].read().count() == expected
+        broker.publish(DELAY, sent, "delivery")
+
+
+def test_a_subscriber_from_the_latest_position_misses_nothing_while_it_is_down(spark, tmp_path):
+    broker = FolderBroker(spark, str(tmp_path / "topics"), LATEST)
+    for value in ("before", "while down", "and again"):
+        broker.publish(DELAY, table(spark, MESSAGES, [{"value": value}]))
+        received = relay.MessageLog(broker.subscribe(DELAY), tmp_path).catch_up()
+    assert rows_of(received, "value") == [("and again",), ("while down",)]
+
+
+def test_continuous_streams_keep_their_intervals(spark, tmp_path, monkeypatch):
+    triggers = []
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: None)
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda w, **when: triggers.append(when) or w)
+    for topic in (SCHEDULE, BOARD, DELAY):
+        ingest.start_ingest(stream_table(spark, tmp_path, MESSAGES), topic, None, tmp_path, True)
+    board.start_departure_board(board.clock_ticks(spark), None, None, tmp_path, True)
+    assert triggers == [{"processingTime": f"{seconds} seconds"} for seconds in (10, 10, 30, 60)]
+
+
 def test_one_failing_stream_ends_the_whole_ingest(spark, tmp_path, monkeypatch):
     def refuse(rows, token):
         raise ConnectionError("made-up outage")
