@@ -14,7 +14,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -72,8 +72,8 @@ def simhash_groups(
     A bit of a fingerprint is set if it is in over half the XXH64 hashes of the text's shingles,
     with A to Z in lower case. A text shorter than a shingle is one shingle. Fingerprints link at
     ``max_distance`` differing bits or fewer, and ``component_id`` is the smallest id that a
-    document can reach by links. No link is missed: a bucket of over ``max_bucket`` distinct
-    fingerprints is cut into slices, and each two slices meet in some task.
+    document can reach by links. A bucket of over ``max_bucket`` distinct fingerprints is spread
+    over several tasks, which loses no link.
 
     Null and wordless texts have fingerprint zero and link like any other. Whole texts are hashed,
     however long. A null id names a group only if it has no other. Repeated rows each get a row and
@@ -100,8 +100,13 @@ def drop_near_duplicates(
     return carrier.deliver(kept.withColumn("repeat_no", repeat_no).where(F.col("repeat_no") == 1))
 
 
-def linked_fingerprints(fingerprints: DataFrame, ring: Ring, max_bucket: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect distinct fingerprints just as all close pairs would."""
+def connect_fingerprints(fingerprints: DataFrame, ring: Ring, max_bucket: int) -> DataFrame:
+    """Each distinct ``fingerprint`` that can reach a smaller one, with the smallest as ``root``.
+
+    An overfull bucket is first searched slice by slice. Such a bucket is a crowd of near copies, so
+    that already unites nearly all of it. Only those left outside its largest component are then
+    compared with every slice, as no other link could still change anything.
+    """
     probes = [
         F.struct(
             F.lit(start).alias("start"),
@@ -109,22 +114,52 @@ def linked_fingerprints(fingerprints: DataFrame, ring: Ring, max_bucket: int) ->
         )
         for number, (start, mask) in enumerate(ring.probes())
     ]
-    keyed = fingerprints.select("fingerprint", F.inline(F.array(*probes)))
+    keyed, size = fingerprints.select("fingerprint", F.inline(F.array(*probes))), F.col("count")
     shared, found = settle_measuring(
-        keyed.groupBy("key").count().where(F.col("count") > 1), rows=F.sum("count")
+        keyed.groupBy("key").count().where(size > 1), rows=F.sum(size), largest=F.max(size)
     )
     capacity = group_capacity(fingerprints.sparkSession, found["rows"] or 0, max_bucket)
-    slices = F.ceil(F.col("count") / capacity)
-    own = F.pmod(F.xxhash64("fingerprint"), slices)
-    tile = F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
-    return (
-        keyed.join(shared, "key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select(tile, "start", "fingerprint")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_spanning_links, ring), "a long, b long")
+    own_slice = _slice(F.ceil(size / capacity))
+    roots = _roots(_links_within(keyed.join(shared, "key"), ring, own_slice, own_slice))
+    if (found["largest"] or 0) <= capacity:
+        return roots
+    crowds = settle(_rooted(keyed.join(shared.where(size > capacity), "key").drop("count"), roots))
+    return _roots(_links_of_outsiders(crowds, ring, capacity).union(roots))
+
+
+def _links_of_outsiders(crowds: DataFrame, ring: Ring, capacity: int) -> DataFrame:
+    """Let each slice of the outsiders of a bucket meet all its slices. Those come first."""
+    size = F.col("count")
+    buckets = crowds.groupBy("key", "root").count().groupBy("key").agg(
+        F.max_by("root", size).alias("largest"),
+        F.ceil((F.sum(size) - F.max(size)) / capacity).alias("outer"),
+        F.ceil(F.max(size) / capacity).alias("inner"),
     )
+    outer, inner, inside = F.col("outer"), F.col("inner"), F.col("root") == F.col("largest")
+    own = F.when(inside, outer + _slice(inner)).otherwise(_slice(outer))
+    met = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    members = crowds.join(settle(buckets.where(outer > 0)), "key")
+    return _links_within(members.withColumn("other", F.explode(met)), ring, own, F.col("other"))
+
+
+def _links_within(members: DataFrame, ring: Ring, own: Column, other: Column) -> DataFrame:
+    """Links ``a``, ``b`` that connect the members of two slices of a bucket as all pairs would."""
+    tile = F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("tile")
+    tiles = members.select(tile, "start", "fingerprint").repartition("tile")
+    return tiles.sortWithinPartitions("tile").mapInArrow(partial(_link, ring), "a long, b long")
+
+
+def _slice(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("key", "fingerprint"), slices)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("node", "fingerprint")
+
+
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
@@ -141,9 +176,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     prints = settle(identified(docs).select("doc_id", *IDENTITY, fingerprint))
     earliest = F.min(F.struct(*IDENTITY, "doc_id")).alias("first")
     distinct = settle(prints.groupBy("fingerprint").agg(earliest, F.count("*").alias("copies")))
-    roots = connected_components(linked_fingerprints(distinct, ring, max_bucket))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(distinct, connect_fingerprints(distinct, ring, max_bucket))
     groups = rooted.groupBy("root").agg(
         F.min("first").alias("first"), F.sum("copies").alias("group_size")
     )
@@ -159,7 +192,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
-def _spanning_links(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the fingerprints of each tile, and give at most one link for each of them."""
     chains = [
         (np.array([ring.chain(at, n) for at in range(ring.segments)], np.uint64), ring.budget(n))

@@ -6,8 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from railtally.llm.simhash import Ring, drop_near_duplicates, linked_fingerprints
-from railtally.operators.graphs import connected_components
+from railtally.llm.simhash import Ring, connect_fingerprints, drop_near_duplicates
 from tests.llm import plain
 from tests.llm.corpora import DOCUMENT_COLUMNS, odd_documents
 from tests.support import frame, rows_of
@@ -46,7 +45,7 @@ def test_links_connect_what_all_pairs_would(spark, distance, max_bucket):
         prints.add(walker := flipped(walker, distance))
 
     rows = frame(spark, "fingerprint long", [(value,) for value in prints])
-    roots = connected_components(linked_fingerprints(rows, Ring(distance), max_bucket))
+    roots = connect_fingerprints(rows, Ring(distance), max_bucket)
     reach = plain.components(prints, distance)
     assert dict(rows_of(roots)) == {p: min(reach[p]) for p in prints if p != min(reach[p])}
 
