@@ -1,9 +1,10 @@
 """Every query on documents against brute force, on ordinary, odd, all-null and empty tables."""
 
+import duckdb
 import pytest
 from tokenizers import Tokenizer
 
-from railtally.llm import queries
+from railtally.llm import queries, queries_sql
 from tests.llm import plain
 from tests.llm.corpora import read_corpus
 from tests.support import rows_of, run_all, sorted_rows
@@ -57,3 +58,20 @@ def test_token_counts_equal_the_tokenizers(results, folder, tokenizer_folder):
         tokens = len(tokenizer.encode(text or "", add_special_tokens=False))
         expected.append((doc_id, len((text or "").encode()), tokens, tokens > 1024))
     assert_begins_with(results[queries.query_token_counts].result(), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.query_repeated_passages, queries_sql.REPEATED_PASSAGES),
+        (queries.query_contamination, queries_sql.CONTAMINATION),
+    ],
+    ids=["passages", "contamination"],
+)
+def test_query_equals_its_sql(spark, small_tables, query, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{small_tables}/{name}.parquet'")
+        expected, result = connection.sql(sql), query(spark, small_tables)
+        assert result.columns == expected.columns
+        assert rows_of(result) == sorted_rows(expected.fetchall())
