@@ -6,6 +6,8 @@ columns that they were given. Nulls, repeated rows and other odd input are treat
 of each stage describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from railtally.llm.queries import SOURCE_WEIGHTS
 from railtally.llm.scratch import settle
 from railtally.llm.simhash import drop_near_duplicates
 from railtally.llm.suffix_tree import remove_repeated_passages
+from railtally.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +72,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), args.inputs).write.parquet(args.output)
+
+
 def _deliver_rewritten(carrier: Carrier, rows: DataFrame) -> DataFrame:
     """The stage's own columns, with ``n_chars``, if there is one, fitted to the new text."""
     docs = carrier.deliver(rows)
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
