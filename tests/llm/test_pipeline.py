@@ -41,7 +41,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert survivors[3] == clean | {23: f"{prose(23, 150)} "}
     assert rows_of(docs.where("doc_id = 23"), "copy_no") == [(1,), (2,), (3,)]
     assert docs.where("n_chars <> length(text) OR kept <> 'kept' OR size <> 'size'").isEmpty()
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(docs)
+    corpus_pipeline.main([folder, f"{folder}/mix"])
+    assert rows_of(spark.read.parquet(f"{folder}/mix")) == rows_of(docs)
 
 
 def test_odd_rows_come_out_as_distinct_documents_with_words(spark, odd_corpus):
