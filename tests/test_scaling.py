@@ -23,7 +23,7 @@ from railtally.schemas import DELAY, SCHEDULE
 from railtally.sources.inputs import read_table, read_tables
 from railtally.sources.messages import decode
 from railtally.sources.tables import serving_table
-from tests.support import add_file, final_plan, run_all, settings, table
+from tests.support import add_file, final_plan, rows_of, run_all, settings, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "1000"}
