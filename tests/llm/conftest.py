@@ -8,7 +8,8 @@ from tests.llm.corpora import CLASHING, odd_documents, odd_items, write_corpus
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    return write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_documents(), odd_items(), CLASHING)
+    folder = tmp_path_factory.mktemp("odd-corpus")
+    return write_corpus(folder, odd_documents(), odd_items(), CLASHING)
 
 
 @pytest.fixture(scope="session")

@@ -20,7 +20,8 @@ _SYLLABLES = "ka Lo mi tre an ou É ßen 서울 ri qu 7 don't x-ray 😀".split(
 
 def prose(seed, length):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(length))
+    words = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(length))
+    return " ".join(map("".join, words))
 
 
 def odd_items():
@@ -38,16 +39,17 @@ def odd_items():
 def odd_documents():
     passage, article = prose("passage", 60), prose("article", 400)
     texts = [
-        *(None, "", " \t\r\n\x0b\x0c ", "Lone", "two words", "a b   c\x00d\x1f \x85"),
+        *(None, "", " \t\r\n\x0b\x0c ", "Lone", "two words", "a\u00a0b \u2003 c\x00d\x1f \x85"),
         *(article, article, article.replace(" ", " \n\t", 50), article + " tail", article.upper()),
         *(f"{prose(n, 25 + n)}\n{passage}\n{prose(-n, 5 * n)}" for n in range(1, 9)),
         *(" ".join(passage.split()[:length]) for length in (19, 20, 21)),
-        *("ha " * 400, "z" * 99, "z" * 100, "z" * 300, "one two three " * 40, "é" * 120, "ê" + "é" * 60),
+        *("ha " * 400, "z" * 99, "z" * 100, "z" * 300, "one two three " * 40),
+        *("é" * 120, "ê" + "é" * 60),
         *(f"{prose('loop', 22)} | " * 3, "same line\n\nsame line\n \nsame line \n#*$%&|<>" * 2),
         f"{prose('before', 40)} {odd_items()[0][1].replace(' ', ', ')} short odd ITEM",
         f"{prose('much', 900)} {odd_items()[4][1]}",
         "MIT License; the Apache-License. General\npublic LICENSE mit licensed mİt license",
-        "it's <|endoftext|> we'll  <|endoftext|>\n\n\n x'S 12ab!?'d  　   end  ",
+        "it's <|endoftext|> we'll  <|endoftext|>\n\n\n x'S 12ab!?'d  \u3000 \u2028 end  ",
         f"{prose('long', 30_000)} {article} {prose('long', 300)}",
         "w" * 70_000,
     ]
@@ -68,7 +70,7 @@ def write_corpus(folder, docs, items, extra_columns=()) -> str:
     """A folder of tables, with the documents dealt over three files."""
     names = ["doc_id", "text", "source", "n_chars", *extra_columns]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), *[pa.string()] * len(extra_columns)]
-    records = [dict(zip(names, (*doc, doc[1] and len(doc[1]) or None, *extra_columns))) for doc in docs]
+    records = [dict(zip(names, (*doc, len(doc[1] or ""), *extra_columns))) for doc in docs]
     Path(folder, "documents.parquet").mkdir()
     for part in range(3):
         table = pa.Table.from_pylist(records[part::3], pa.schema(zip(names, kinds)))

@@ -11,7 +11,8 @@ ITEM_COLUMNS = "item_id long, text string"
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    texts = ["Say: RED, fox! 서울", "red fox" + " pad" * 38, "red fox" + " pad" * 39, "red", "fox", None]
+    padded = ["red fox" + " pad" * words for words in (38, 39)]
+    texts = ["Say: RED, fox! 서울", *padded, "red", "fox", None]
     docs = frame(spark, "doc_id long, text string", enumerate(texts)).coalesce(1)
     return docs, frame(spark, ITEM_COLUMNS, [(1, "Red fox")])
 
@@ -26,13 +27,14 @@ def test_spans_are_cut_and_none_crosses_documents(tables):
 
 
 def test_a_window_that_only_hashes_alike_is_no_hit(spark):
-    docs = frame(spark, "doc_id long, text string", [(n, f"beginning{n}theending") for n in (1, 2, 3)])
-    items = frame(spark, ITEM_COLUMNS, [(n, f"beginning{n}theending") for n in (2, 3)])
-    found = find_contamination(docs, items)
+    texts = [(n, f"beginning{n}theending") for n in (1, 2, 3)]
+    docs = frame(spark, "doc_id long, text string", texts)
+    found = find_contamination(docs, frame(spark, ITEM_COLUMNS, texts[1:]))
     assert rows_of(found, "doc_id", "item_ids") == [(1, []), (2, ["2"]), (3, ["3"])]
 
 
 def test_a_benchmark_too_large_for_one_broadcast_gives_the_same_result(spark):
-    tables = frame(spark, DOCUMENT_COLUMNS, odd_documents() * 2), frame(spark, ITEM_COLUMNS, odd_items())
+    docs = frame(spark, DOCUMENT_COLUMNS, odd_documents() * 2)
+    tables = docs, frame(spark, ITEM_COLUMNS, odd_items())
     in_shares = find_contamination(*tables, max_broadcast_bytes=1_500)
     assert rows_of(in_shares) == rows_of(find_contamination(*tables))

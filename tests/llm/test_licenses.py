@@ -19,7 +19,8 @@ def scan(spark, texts, **options):
 
 def test_every_known_notice_is_found_in_its_place_however_it_is_laid_out(spark):
     lead = prose("lead", 50)
-    texts = [f"{lead}\n/* {n.text.upper().replace(' ', chr(10) + ' * ')} */ {lead}" for n in NOTICES]
+    comments = [notice.text.upper().replace(" ", "\n * ") for notice in NOTICES]
+    texts = [f"{lead}\n/* {comment} */ {lead}" for comment in comments]
     scanned = scan(spark, [*texts, lead, " ".join(texts)])
     for notice, text in zip(NOTICES, texts):
         assert (notice.label, len(plain.terms(lead)), 1.0) in scanned[text].notices

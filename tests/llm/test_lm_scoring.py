@@ -77,12 +77,14 @@ def test_the_model_learns_word_order_from_all_partitions(spark):
 
 def test_counts_are_the_same_whether_broadcast_or_joined(spark):
     docs = frame(spark, DOCUMENT_COLUMNS, [(n, prose(n, 300), None) for n in range(20)])
-    figures = [
-        np.array(rows_of(scored, "doc_id", "n_known", "base_score"))
-        for limit in (0, 10, 10**6)
-        for scored in [score_documents(docs, F.col("doc_id") < 5, ModelSettings(broadcast_words=limit))]
-    ]
-    assert figures[0] == pytest.approx(figures[2]) and figures[1] == pytest.approx(figures[2])
+
+    def figures(broadcast_words: int) -> np.ndarray:
+        settings = ModelSettings(broadcast_words=broadcast_words)
+        scored = score_documents(docs, F.col("doc_id") < 5, settings)
+        return np.array(rows_of(scored, "doc_id", "n_known", "base_score"))
+
+    all_broadcast = pytest.approx(figures(10**6))
+    assert figures(0) == all_broadcast and figures(10) == all_broadcast
 
 
 def test_the_probabilities_of_different_texts_add_up_to_at_most_one(spark):

@@ -37,7 +37,7 @@ def test_given_sizes_and_sources_without_weight_or_size(spark):
     rows = [(1, None, "a", 10), (1, None, "a", 10), (2, "x", "unlisted", 20), (3, "x", "b", None)]
     sized = frame(spark, f"{DOCUMENT_COLUMNS}, tokens int", rows)
     drawn = draw_copies(sized, {"a": 1, "b": 1}, size="tokens")
-    assert rows_of(drawn, "doc_id", "size", "copies") == [(1, 10, 2), (1, 10, 2), (2, 20, 0), (3, 0, 0)]
+    assert rows_of(drawn, "size", "copies") == [(0, 0), (10, 2), (10, 2), (20, 0)]
 
 
 def test_negative_weights_are_refused(docs):

@@ -51,7 +51,9 @@ def test_odd_rows_come_out_as_distinct_documents_with_words(spark, odd_corpus):
     assert texts and len(set(texts)) == len(texts) and all(map(plain.words, texts))
 
 
-@pytest.mark.parametrize(("corpus", "rows"), [("blank_corpus", [0, 1, 4, 4, 0]), ("empty_corpus", [0] * 5)])
+@pytest.mark.parametrize(
+    ("corpus", "rows"), [("blank_corpus", [0, 1, 4, 4, 0]), ("empty_corpus", [0] * 5)]
+)
 def test_every_stage_takes_null_rows_and_empty_tables(spark, request, corpus, rows):
     folder = request.getfixturevalue(corpus)
     docs = read_corpus_table(spark, folder, "documents")

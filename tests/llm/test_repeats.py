@@ -63,7 +63,7 @@ def test_what_is_left_of_a_text_keeps_its_layout(spark):
 def test_a_split_character_stays_in_the_bytes_but_not_in_the_text(spark):
     docs = [(1, "12345678é", None), (2, "<12345678è>", None), (3, None, None)]
     cut = remove_repeated_bytes(frame(spark, DOCUMENT_COLUMNS, docs), min_bytes=8)
-    assert rows_of(cut, "doc_id", "text", "kept_bytes")[1:] == [(2, "<>", b"<\xa8>"), (3, None, b"")]
+    assert rows_of(cut, "text", "kept_bytes")[1:] == [("<>", b"<\xa8>"), (None, b"")]
 
 
 def test_prefixes_grow_only_as_long_as_their_groups_need(spark):

@@ -11,8 +11,9 @@ from tests.support import frame, rows_of
 
 # Made-up scraps that meet at every kind of border, with all the white space that Unicode has.
 SCRAPS = [
-    *("a", "Th", "s", "re", "ll", "7", "42", "'", "'s", "''", ".", "?!", "<|", "|>", "<|endoftext|>"),
-    *("é", "서울", "😀", "٣", "½", "́", "\x00", "\x7f", "᠎", "​", "﻿", "\U0001e5d0"),
+    *("a", "Th", "s", "re", "ll", "7", "42", "'", "'s", "''", ".", "?!", "<|", "<|endoftext|>"),
+    *("|>", "é", "서울", "😀", "\u0663", "½", "\u0301", "\U0001e5d0"),
+    *("\x00", "\x7f", "\u180e", "\u200b", "\ufeff"),
     *(" ", " ", " ", "  ", "\n", *(chr(code) for code in range(0x3001) if chr(code).isspace())),
 ]
 
