@@ -8,20 +8,22 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from railtally.jobs import dashboard, delivery, export, maintenance, results_sql
+from railtally.jobs import board_chain, dashboard, delivery, export, maintenance, results_sql
 from railtally.jobs.board_chain import pages_to_board
 from railtally.jobs.publishing import default_date, jobs_in_folder, landed_dates
 from railtally.plans import dashboard_sql
 from railtally.schemas import BOARD, DELAY, DELAY_FIELDS, DELAY_JOB, SCHEDULE, SCHEDULE_JOB, TABLES
 from railtally.sources.brokers import LATEST, FolderBroker
 from railtally.sources.database import Database, database_tables, embedded_database
-from railtally.sources.inputs import read_table, read_tables
+from railtally.sources.inputs import read_table, read_tables, stream_table
 from railtally.sources.messages import decode
 from railtally.sources.pages import STANDARD_PAGE_LIMIT
 from railtally.sources.tables import KeyedTable, serving_table
+from railtally.streaming import ingest
 from railtally.streaming.ingest import serving_tables
-from tests.support import assert_matches_sql, fail, page_body, rows_of, sorted_rows, table
+from tests.support import add_file, assert_matches_sql, fail, page_body, rows_of, sorted_rows, table
 
 FIRST, SECOND = "20260317", "20260318"
 
@@ -211,6 +213,24 @@ def test_a_published_date_still_feeds_its_boards_and_none_repeats(spark, odd_tab
     assert tables[SCHEDULE].read().count() == jobs.broker.read(SCHEDULE).count() > 0
 
 
+def test_the_live_chain_loads_the_new_dates_timetable_at_midnight(spark, tmp_path, monkeypatch):
+    def until_caught_up(streams, until_all_end):
+        for stream in reversed(streams):
+            stream.processAllAvailable()
+
+    polls = [datetime(2026, 3, 17, 23, 59), datetime(2026, 3, 18)]
+    add_file(tmp_path, "board_ticks", [{"stn_nm": "서울", "as_of": as_of} for as_of in polls])
+    ticks = stream_table(spark, tmp_path, "board_ticks")
+    monkeypatch.setattr(board_chain, "clock_ticks", lambda spark, stations: ticks)
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda writer, processingTime: writer)
+    monkeypatch.setattr(ingest, "supervise", until_caught_up)
+    jobs, tables = jobs_in_folder(spark, tmp_path), serving_tables(spark, tmp_path)
+    pages_to_board(lambda dates: pages_of(spark, *dates), jobs, tables, f"{tmp_path}/checks")
+    assert rows_of(tables[SCHEDULE].read(), "run_ymd") == [(FIRST,)] * 3 + [(SECOND,)] * 3
+    assert rows_of(tables[BOARD].read(), "trn_no") == [("1",), ("1",), ("2",), ("2",)]
+    assert spark.streams.active == []
+
+
 def test_a_date_is_corrected_only_on_request_and_all_at_once(spark, tmp_path, monkeypatch):
     def stop_halfway(database, *statements):
         execute(database, *statements[:1], *["made-up outage" for _ in statements[1:]])
