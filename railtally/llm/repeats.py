@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railtally.functions.basics import quotient
 from railtally.llm.arrays import Texts, in_small_batches, in_whole_groups, run_starts, scrambled
 from railtally.llm.corpus import IDENTITY, identified
 from railtally.llm.expressions import let, merged_spans
@@ -29,6 +30,8 @@ _DOCUMENT = "doc_order long, text_hash long"
 _PLACE = [*IDENTITY, "start"]
 _BYTES_AT_ONCE = 2**18
 _SEGMENTS_AT_ONCE = 2_500
+# Segments and cuts are gathered per stretch of this many bytes, however long a text is.
+_STRETCH_BYTES = 2**17
 
 # Takes each ``anchor`` with the ``count`` of its segments, and the capacity of a group. Adds the
 # ``group`` in which the anchor is to be indexed.
@@ -82,11 +85,15 @@ def with_repeated_spans(
     )
     occurrence = F.rank().over(Window.partitionBy("window").orderBy(*_PLACE))
     beaten = found.where(F.col("window").isNotNull()).withColumn("occurrence", occurrence)
+    merged = merged_spans(F.collect_list("start"), F.collect_list("end")).alias("removed_spans")
     cuts = settle(
         found.where(F.col("window").isNull())
         .unionByName(beaten.where(F.col("occurrence") > 1).drop("occurrence"))
+        .groupBy(*IDENTITY, _stretch())
+        .agg(merged)
+        .select(*IDENTITY, F.inline("removed_spans"))
         .groupBy(*IDENTITY)
-        .agg(merged_spans(F.collect_list("start"), F.collect_list("end")).alias("removed_spans"))
+        .agg(merged)
     )
     marked = docs.join(cuts, IDENTITY, "left")
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -123,7 +130,7 @@ def later_members(members: np.ndarray, opens: np.ndarray) -> np.ndarray:
 def _routed_segments(
     texts: DataFrame, index: SuffixIndex, partition: Partitioner, max_group: int
 ) -> DataFrame:
-    """For each document, its ``segments`` whose anchors recur, each with its group's ``route``."""
+    """The ``segments`` of each document whose anchors recur, with their group's ``route``."""
     schema = f"{_DOCUMENT}, anchor long, start int, length int, lead int"
     with temporary_table(texts.mapInArrow(partial(_segment, index), schema)) as segments:
         counts = segments.groupBy("anchor").count().where(F.col("count") > 1)
@@ -133,8 +140,13 @@ def _routed_segments(
         salt = F.pmod(F.xxhash64(*_PLACE), F.ceil(F.col("count") / capacity))
         route = F.xxhash64("group", salt).alias("route")
         salted = (F.col("count") > capacity).alias("salted")
-        listed = F.collect_set(F.struct(route, salted, "start", "length", "lead")).alias("segments")
-        return settle(segments.join(groups, "anchor").groupBy(*IDENTITY).agg(listed))
+        listed = F.sort_array(F.collect_set(F.struct("start", "length", "lead", route, salted)))
+        stretches = segments.join(groups, "anchor").groupBy(*IDENTITY, _stretch())
+        return settle(stretches.agg(listed.alias("segments")))
+
+
+def _stretch() -> Column:
+    return quotient("start", _STRETCH_BYTES).alias("stretch")
 
 
 def _with_content(utf8: Column) -> Column:

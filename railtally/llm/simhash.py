@@ -10,7 +10,7 @@ meet. Tasks then lengthen the chain, and count all differing bits only for the p
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -186,9 +186,12 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    shifted = (islice(words, at, None) for at in range(min(shingle_words, len(words))))
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SEED)), "<u8")
+    votes = np.zeros(BITS, np.uint32)
+    for start in range(0, len(hashes), _ROWS_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _ROWS_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 

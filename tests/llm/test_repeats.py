@@ -50,6 +50,12 @@ def test_bytes_equal_brute_force_when_groups_overflow(spark, as_if_large, length
     assert sorted_rows(found) == sorted_rows(plain.repeated_bytes(docs, length))
 
 
+def test_a_very_long_run_of_one_word_is_one_cut(spark):
+    docs = frame(spark, DOCUMENT_COLUMNS, [(1, "ab " * 200_000, None)])
+    assert rows_of(remove_repeated_bytes(docs), "removed_spans") == [([(3, 600_000)],)]
+    assert rows_of(remove_repeated_passages(docs), "removed_spans") == [([(3, 599_999)],)]
+
+
 def test_what_is_left_of_a_text_keeps_its_layout(spark):
     docs = [(1, "a b c", None), (2, "x\n\na  b\tc\ny ", None), (3, None, None)]
     cut = remove_repeated_passages(frame(spark, DOCUMENT_COLUMNS, docs), min_words=3)
