@@ -75,14 +75,13 @@ def with_repeated_spans(
     """Add ``removed_spans``: the bytes of each text's windows that also start earlier."""
     docs = identified(docs)
     texts = docs.select(*IDENTITY, "text")
-    segments = let(F.col("text").cast("binary"), _with_content)
-    found = settle(
-        texts.join(_routed_segments(texts, index, partition, max_group), IDENTITY)
-        .select(*IDENTITY, F.inline(segments))
-        .repartition("route")
-        .sortWithinPartitions("route")
-        .mapInArrow(partial(_compare, index), f"{_DOCUMENT}, start int, end int, window binary")
-    )
+    routed = texts.join(_routed_segments(texts, index, partition, max_group), IDENTITY)
+    filled = F.inline(let(F.col("text").cast("binary"), _with_content))
+    # Written down in between, so that the texts and the segments are never both being shuffled.
+    with temporary_table(routed.select(*IDENTITY, filled)) as segments:
+        grouped = segments.repartition("route").sortWithinPartitions("route")
+        schema = f"{_DOCUMENT}, start int, end int, window binary"
+        found = settle(grouped.mapInArrow(partial(_compare, index), schema))
     occurrence = F.rank().over(Window.partitionBy("window").orderBy(*_PLACE))
     beaten = found.where(F.col("window").isNotNull()).withColumn("occurrence", occurrence)
     merged = merged_spans(F.collect_list("start"), F.collect_list("end")).alias("removed_spans")
