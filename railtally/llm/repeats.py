@@ -75,7 +75,8 @@ def with_repeated_spans(
     """Add ``removed_spans``: the bytes of each text's windows that also start earlier."""
     docs = identified(docs)
     texts = docs.select(*IDENTITY, "text")
-    routed = texts.join(_routed_segments(texts, index, partition, max_group), IDENTITY)
+    wanted = _routed_segments(texts, index, partition, max_group)
+    routed = texts.dropDuplicates(IDENTITY).join(wanted, IDENTITY)
     filled = F.inline(let(F.col("text").cast("binary"), _with_content))
     # Written down in between, so that the texts and the segments are never both being shuffled.
     with temporary_table(routed.select(*IDENTITY, filled)) as segments:
@@ -176,7 +177,6 @@ def _compare(index: SuffixIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """The runs of repeated windows; and, with a digest, each window that is yet to be decided."""
     for batch in in_whole_groups(batches, "route", _SEGMENTS_AT_ONCE):
         batch = batch.sort_by([(name, "ascending") for name in _PLACE])
-        batch = batch.filter(run_starts(*(batch[name].to_numpy() for name in _PLACE)))
         contents = Texts.of(batch["content"])
         rows, starts, ends, repeated = index.windows(contents, batch["lead"].to_numpy())
 
