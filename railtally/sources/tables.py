@@ -231,16 +231,18 @@ class DatedTable(Table):
     def _rows_of(self, writes: Iterable[Write], days: Collection[str] | None = None) -> DataFrame:
         dated, undated, replaced = [], [], set()
         for write in writes:
-            wanted = write.days.keys() if days is None else write.days.keys() & days
-            for day in sorted(wanted - replaced):
-                (undated if day == _UNDATED else dated).append(f"{write.folder}/{_DAY}={day}")
+            wanted = (write.days.keys() if days is None else write.days.keys() & days) - replaced
+            folders = {day: f"{write.folder}/{_DAY}={day}" for day in sorted(wanted)}
+            if _UNDATED in folders:
+                undated.append(folders.pop(_UNDATED))
+            dated += [write.folder] if folders and wanted == write.days.keys() else folders.values()
             if write.kind == _DAYS:
                 replaced.update(write.days)
         parts = [self._scan(undated)] if undated or not dated else []
         if dated:
             # Taking the date from the folder's name is what lets Spark prune by it.
-            by_folder = self._scan(dated, _WRITE, _DAY).withColumn("run_ymd", F.col(_DAY))
-            parts.append(by_folder.drop(_WRITE, _DAY))
+            by_folder = self._scan(dated, _WRITE, _DAY).where(F.col(_DAY) != _UNDATED)
+            parts.append(by_folder.withColumn("run_ymd", F.col(_DAY)).drop(_WRITE, _DAY))
         return reduce(DataFrame.unionByName, parts)
 
 
