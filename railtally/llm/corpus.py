@@ -26,6 +26,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"doc_order": order, "text_hash": F.xxhash64("text")})
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """A table to be joined to the documents. It grows with them, so it is never broadcast."""
+    return findings.hint("merge")
+
+
 class Carrier:
     """Carries the columns that an operator does not use past it, whatever they are called.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.corpus import IDENTITY, Carrier, identified
+from railtally.llm.corpus import IDENTITY, Carrier, identified, per_document
 from railtally.llm.expressions import WORD, covered, let, merged_spans, or_empty, words
 from railtally.llm.scratch import settle
 from railtally.operators.joins import lookup
@@ -52,7 +52,7 @@ def apply_quality_rules(
     )
 
     measures = F.inline(F.array(let(words("text"), _measures)))
-    judged = rows.select("*", measures).join(removals, document, "left")
+    judged = rows.select("*", measures).join(per_document(removals), document, "left")
     n_words, lost = F.col("n_words"), F.coalesce("lost", F.lit(0))
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     base_failed = (n_words < min_words) | too_repetitive

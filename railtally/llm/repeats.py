@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.basics import quotient
 from railtally.llm.arrays import Texts, in_small_batches, in_whole_groups, run_starts, scrambled
-from railtally.llm.corpus import IDENTITY, identified
+from railtally.llm.corpus import IDENTITY, identified, per_document
 from railtally.llm.expressions import let, merged_spans
 from railtally.llm.scratch import group_capacity, settle, settle_measuring, temporary_table
 
@@ -76,7 +76,7 @@ def with_repeated_spans(
     docs = identified(docs)
     texts = docs.select(*IDENTITY, "text")
     wanted = _routed_segments(texts, index, partition, max_group)
-    routed = texts.dropDuplicates(IDENTITY).join(wanted, IDENTITY)
+    routed = texts.dropDuplicates(IDENTITY).join(per_document(wanted), IDENTITY)
     filled = F.inline(let(F.col("text").cast("binary"), _with_content))
     # Written down in between, so that the texts and the segments are never both being shuffled.
     with temporary_table(routed.select(*IDENTITY, filled)) as segments:
@@ -95,7 +95,7 @@ def with_repeated_spans(
         .groupBy(*IDENTITY)
         .agg(merged)
     )
-    marked = docs.join(cuts, IDENTITY, "left")
+    marked = docs.join(per_document(cuts), IDENTITY, "left")
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from railtally.llm.arrays import in_whole_groups
-from railtally.llm.corpus import IDENTITY, Carrier, identified
+from railtally.llm.corpus import IDENTITY, Carrier, identified, per_document
 from railtally.llm.scratch import group_capacity, settle, settle_measuring
 from railtally.operators.graphs import connected_components
 from railtally.operators.joins import lookup
@@ -96,7 +96,7 @@ def drop_near_duplicates(
     firsts = settle(members.select("first.*").select(*IDENTITY).distinct())
     tie_break = F.xxhash64(F.struct("doc_id", *carrier.extras).cast("string"))
     repeat_no = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(tie_break))
-    kept = identified(carrier.rows).join(firsts, IDENTITY, "left_semi")
+    kept = identified(carrier.rows).join(per_document(firsts), IDENTITY, "left_semi")
     return carrier.deliver(kept.withColumn("repeat_no", repeat_no).where(F.col("repeat_no") == 1))
 
 
