@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.corpus import Carrier
 from railtally.llm.expressions import word_count
-from railtally.llm.scratch import settle, settle_measuring
+from railtally.llm.scratch import settle, settle_measuring, temporary_table
 from railtally.operators.ordered import in_slices
 
 # A weight for each named source, or weights that are dealt in turn to the sources in their order.
@@ -21,6 +21,8 @@ def draw_copies(
     max_repeats: int = 3,
     size: str | None = None,
     seed: int = 0,
+    tolerance: float = 0.01,
+    attempts: int = 32,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document a mix takes.
 
@@ -30,20 +32,31 @@ def draw_copies(
     over size. A document is taken ``floor(rate)`` times, and once more with the probability of the
     fraction. That draw is a hash of ``seed``, id and text, so reruns and retried tasks agree.
 
+    A source of few or very unequal documents can miss its target widely by chance. One that misses
+    by more than ``tolerance`` is drawn again under the next seed, and if all ``attempts`` miss, the
+    nearest stands. This rejective sampling (Fuller, 2009) shifts the odds of a document that is a
+    large part of its source; a single attempt keeps them exact.
+
     Every row comes back, with its other columns; a result replaces a column of its name. Sources
     are ordered by code point, and null is one source, the last. A source without a weight or
     without any size is not taken. Null texts and sizes count as 0, and a long text counts in full.
     Null ids draw by their text. Repeated rows all count, and draw alike.
     """
+    if attempts < 1:
+        raise ValueError("a draw needs at least one attempt")
     carrier = Carrier(docs, "doc_id", "text", "source", *([size] if size else []))
-    measure = F.coalesce(size, F.lit(0)).cast("long") if size else word_count("text")
-    rows = carrier.rows.withColumns({"size": measure, "source_key": F.struct("source")})
-    sizes = settle(rows.groupBy("source_key").agg(F.sum("size").alias("source_size")))
-    rated = rows.join(_targets(_weighted(sizes, weights), total_share, max_repeats), "source_key")
-
-    rate = F.col("rate")
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-    copies = F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")
+    rows = carrier.rows.withColumns(
+        {
+            "size": F.coalesce(size, F.lit(0)).cast("long") if size else word_count("text"),
+            "source_key": F.struct("source"),
+            "ticket": F.xxhash64(F.lit(seed), "doc_id", "text"),
+        }
+    )
+    with temporary_table(rows.select("source_key", "size", "ticket")) as tickets:
+        sizes = settle(tickets.groupBy("source_key").agg(F.sum("size").alias("source_size")))
+        rates = _targets(_weighted(sizes, weights), total_share, max_repeats)
+        sources = settle(_with_accepted_attempt(rates, tickets, tolerance, attempts))
+    rated, copies = rows.join(sources, "source_key"), _copies(F.col("attempt"))
     return carrier.deliver(rated, "size", "source_size", "target", "rate", copies=copies)
 
 
@@ -87,3 +100,23 @@ def _targets(sources: DataFrame, total_share: float, max_repeats: int) -> DataFr
     target = F.least(weight * level, ceiling)
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
     return settle(sources.withColumns({"target": target, "rate": rate}).drop("weight"))
+
+
+def _copies(attempt: Column) -> Column:
+    chance = F.shiftrightunsigned(F.xxhash64("ticket", attempt), 11) / 2.0**53
+    whole = F.floor("rate")
+    return whole + (chance < F.col("rate") - whole).cast("long")
+
+
+def _with_accepted_attempt(
+    rates: DataFrame, tickets: DataFrame, tolerance: float, attempts: int
+) -> DataFrame:
+    """Add each source's ``attempt``. All are summed side by side, in one pass without the texts."""
+    target = F.col("target")
+    totals = F.array(*(F.sum(F.col("size") * _copies(F.lit(n))) for n in range(attempts)))
+    drawn = tickets.join(rates, "source_key").groupBy(*rates.columns).agg(totals.alias("totals"))
+    # All attempts within the tolerance tie, so the first of them wins.
+    allowed = tolerance * target
+    misses = F.transform("totals", lambda total: F.greatest(F.abs(total - target), allowed))
+    attempt = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    return drawn.select(*rates.columns, attempt.alias("attempt"))

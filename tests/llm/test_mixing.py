@@ -33,6 +33,25 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(docs):
     assert mixed == [(doc_id, n + 1) for doc_id in copies for n in range(copies[doc_id])]
 
 
+def test_sources_of_few_and_unequal_documents_come_near_their_targets(spark):
+    rows = [(n, "", f"source {n % 10}", 10 + (n * 37 % 101) ** 2) for n in range(500)]
+    uneven = frame(spark, f"{DOCUMENT_COLUMNS}, tokens int", rows)
+
+    def draw(**options):
+        drawn = draw_copies(uneven, (5, 2, 1), size="tokens", **options)
+        return rows_of(drawn, "source", "target", "size", "copies")
+
+    def worst_miss(drawn):
+        reached = Counter()
+        for source, target, size, copies in drawn:
+            reached[source] += size * copies / target
+        return max(abs(share - 1) for share in reached.values())
+
+    first_attempt = draw(attempts=1)
+    assert worst_miss(draw()) < 0.05 < worst_miss(first_attempt)
+    assert draw(tolerance=10.0) == first_attempt
+
+
 def test_given_sizes_and_sources_without_weight_or_size(spark):
     rows = [(1, None, "a", 10), (1, None, "a", 10), (2, "x", "unlisted", 20), (3, "x", "b", None)]
     sized = frame(spark, f"{DOCUMENT_COLUMNS}, tokens int", rows)
@@ -43,3 +62,8 @@ def test_given_sizes_and_sources_without_weight_or_size(spark):
 def test_negative_weights_are_refused(docs):
     with pytest.raises(ValueError, match="negative"):
         draw_copies(docs, (1, -1))
+
+
+def test_a_draw_without_attempts_is_refused(docs):
+    with pytest.raises(ValueError, match="attempt"):
+        draw_copies(docs, (1,), attempts=0)
