@@ -74,14 +74,16 @@ def window_gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, Weights, np.ndarray]:
     """The loss of a window of steps by lanes, its gradients, and the state after it."""
-    trace, slopes = [], {name: np.zeros_like(values) for name, values in weights.items()}
+    slopes = {name: np.zeros_like(values) for name, values in weights.items()}
+    # The allocator keeps one large block for the next window, but hands many small ones back.
+    block = np.empty((11, len(inputs), *state.shape), state.dtype)
+    d_drive, d_mixed, trace = np.split(block, [3, 6])
     states = _recur(weights, _drives(weights), inputs, state, trace)
     scores, d_states = _predict(weights, states, targets, slopes)
 
-    d_drive, d_mixed = np.empty((2, 3, *states.shape), states.dtype)
     backwards, d_state = weights["recurrent"].mT.copy(), 0
     for step in reversed(range(len(inputs))):
-        before, reset, keep, memory, fresh = trace[step]
+        before, reset, keep, memory, fresh = trace[:, step]
         d_state = d_state + d_states[step]
         d_kept = d_state * keep
         d_new = d_state - d_kept
@@ -95,7 +97,7 @@ def window_gradients(
 
     read, hidden = inputs.ravel(), states.shape[-1]
     d_drive, d_mixed = d_drive.reshape(3, -1, hidden), d_mixed.reshape(3, -1, hidden)
-    slopes["recurrent"] = np.concatenate([before for before, *_ in trace]).T @ d_mixed
+    slopes["recurrent"] = trace[0].reshape(-1, hidden).T @ d_mixed
     slopes["input"] = weights["embedding"].take(read, axis=0).T @ d_drive
     slopes["gate_bias"] = np.ones((1, len(read)), states.dtype) @ d_drive
     for unit, d_read in enumerate((weights["input"] @ d_drive.mT).sum(axis=0)):
@@ -108,18 +110,18 @@ def _recur(
     drives: np.ndarray,
     inputs: np.ndarray,
     state: np.ndarray,
-    trace: list | None = None,
+    trace: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The state after each step. ``trace`` is given what the backward pass needs."""
+    """The state after each step. ``trace`` is filled with what the backward pass needs."""
     states = np.empty((len(inputs), *state.shape), state.dtype)
     for step, (read, begins) in enumerate(zip(inputs, inputs == END)):
         state = state.copy()
         state[begins] = 0
         drive, mixed = drives.take(read, axis=1), state @ weights["recurrent"]
-        reset, keep = 0.5 + 0.5 * np.tanh(0.5 * (drive[:2] + mixed[:2]))
+        reset, keep = _logistic(drive[:2] + mixed[:2])
         fresh = np.tanh(drive[2] + reset * mixed[2])
         if trace is not None:
-            trace.append((state, reset, keep, mixed[2], fresh))
+            np.stack([state, reset, keep, mixed[2], fresh], out=trace[:, step])
         state = np.add(fresh, keep * (state - fresh), out=states[step])
     return states
 
@@ -159,6 +161,11 @@ def _predict(
     return scores[back].reshape(targets.shape), d_seen.take(back, axis=0).reshape(states.shape)
 
 
+def _logistic(values: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-values))
+
+
 def _drives(weights: Weights) -> np.ndarray:
     """What each symbol adds to the reset gate, the update gate and the fresh state."""
     return weights["embedding"] @ weights["input"] + weights["gate_bias"]
