@@ -32,10 +32,10 @@ def draw_copies(
     over size. A document is taken ``floor(rate)`` times, and once more with the probability of the
     fraction. That draw is a hash of ``seed``, id and text, so reruns and retried tasks agree.
 
-    A source of few or very unequal documents can miss its target widely by chance. One that misses
-    by more than ``tolerance`` is drawn again under the next seed, and if all ``attempts`` miss, the
-    nearest stands. This rejective sampling (Fuller, 2009) shifts the odds of a document that is a
-    large part of its source; a single attempt keeps them exact.
+    A source of few or very unequal documents can miss its target widely by chance. So each half of
+    it is drawn under ``attempts`` seeds, and the first two draws that together come within
+    ``tolerance`` stand, or else the nearest. This rejective sampling (Fuller, 2009) shifts the odds
+    of a document that is a large part of its source; a single attempt keeps them exact.
 
     Every row comes back, with its other columns; a result replaces a column of its name. Sources
     are ordered by code point, and null is one source, the last. A source without a weight or
@@ -55,8 +55,8 @@ def draw_copies(
     with temporary_table(rows.select("source_key", "size", "ticket")) as tickets:
         sizes = settle(tickets.groupBy("source_key").agg(F.sum("size").alias("source_size")))
         rates = _targets(_weighted(sizes, weights), total_share, max_repeats)
-        sources = settle(_with_accepted_attempt(rates, tickets, tolerance, attempts))
-    rated, copies = rows.join(sources, "source_key"), _copies(F.col("attempt"))
+        sources = settle(_with_accepted_attempts(rates, tickets, tolerance, attempts))
+    rated, copies = rows.join(sources, "source_key"), _copies(F.col("attempts")[_half()])
     return carrier.deliver(rated, "size", "source_size", "target", "rate", copies=copies)
 
 
@@ -108,15 +108,35 @@ def _copies(attempt: Column) -> Column:
     return whole + (chance < F.col("rate") - whole).cast("long")
 
 
-def _with_accepted_attempt(
+def _half() -> Column:
+    return F.pmod("ticket", F.lit(2)).cast("int")
+
+
+def _with_accepted_attempts(
     rates: DataFrame, tickets: DataFrame, tolerance: float, attempts: int
 ) -> DataFrame:
-    """Add each source's ``attempt``. All are summed side by side, in one pass without the texts."""
+    """Add the ``attempts`` of a source's two halves. All are summed in one pass without texts."""
     target = F.col("target")
     totals = F.array(*(F.sum(F.col("size") * _copies(F.lit(n))) for n in range(attempts)))
-    drawn = tickets.join(rates, "source_key").groupBy(*rates.columns).agg(totals.alias("totals"))
-    # All attempts within the tolerance tie, so the first of them wins.
-    allowed = tolerance * target
-    misses = F.transform("totals", lambda total: F.greatest(F.abs(total - target), allowed))
-    attempt = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
-    return drawn.select(*rates.columns, attempt.alias("attempt"))
+
+    def totals_of(half: int) -> Column:
+        own = F.max(F.when(F.col("half") == half, F.col("totals")))
+        return F.coalesce(own, F.array(F.lit(0).cast("long")))
+
+    def best_with(even: Column, i: Column) -> Column:
+        def outcome(odd: Column, j: Column) -> Column:
+            # All outcomes within the tolerance tie, so the first of them wins.
+            miss = F.greatest(F.abs(even + odd - target), tolerance * target)
+            return F.struct(miss.alias("miss"), F.array(i, j).alias("attempts"))
+
+        return F.array_min(F.transform("odd", outcome))
+
+    accepted = F.array_min(F.transform("even", best_with))["attempts"]
+    return (
+        tickets.join(rates, "source_key")
+        .groupBy(*rates.columns, _half().alias("half"))
+        .agg(totals.alias("totals"))
+        .groupBy(*rates.columns)
+        .agg(totals_of(0).alias("even"), totals_of(1).alias("odd"))
+        .select(*rates.columns, accepted.alias("attempts"))
+    )

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from railtally.llm.mixing import draw_copies, mix_sources
+from railtally.llm.queries import query_source_mix
 from tests.llm.corpora import DOCUMENT_COLUMNS
 from tests.support import frame, rows_of
 
@@ -52,6 +53,12 @@ def test_sources_of_few_and_unequal_documents_come_near_their_targets(spark):
     assert draw(tolerance=10.0) == first_attempt
 
 
+def test_every_source_of_an_ordinary_corpus_comes_near_its_target(spark, medium_tables):
+    sources = query_source_mix(spark, medium_tables).groupBy("source_size", "target").sum("taken")
+    _, targets, taken = zip(*rows_of(sources))
+    assert taken == pytest.approx(targets, rel=0.05)
+
+
 def test_given_sizes_and_sources_without_weight_or_size(spark):
     rows = [(1, None, "a", 10), (1, None, "a", 10), (2, "x", "unlisted", 20), (3, "x", "b", None)]
     sized = frame(spark, f"{DOCUMENT_COLUMNS}, tokens int", rows)
