@@ -7,15 +7,16 @@ cache, and give the tokenizer only what is in neither. No pre-token is shuffled.
 
 import json
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
+from math import ceil
 from pathlib import Path
 from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from railtally.llm.arrays import Texts, binary_array, in_small_batches, run_sums, slices_of
 from railtally.llm.corpus import Carrier
+from railtally.workspace import materialize_measuring, scratch_scope
 
 # Takes UTF-8 texts and returns the number of tokens of each.
 Encoder = Callable[[Sequence[bytes]], list[int]]
@@ -34,6 +36,8 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _LONGEST_KEPT = 64
 _BYTES_AT_ONCE = 2**21
 _PIECES_AT_ONCE = 2_000
+_SUMMARY = "pieces array<binary>, counts array<long>"
+_SUMMARIES_AT_ONCE = 32
 
 
 def count_tokens(
@@ -41,7 +45,6 @@ def count_tokens(
     tokenizer_file: str,
     table_entries: int = 2**18,
     cache_entries: int = 2**19,
-    sample_documents: int = 10_000,
 ) -> DataFrame:
     """Add ``n_tokens``: what the tokenizer makes of ``text``, with nothing added, padded or cut.
 
@@ -49,9 +52,9 @@ def count_tokens(
     is read here and sent to the executors. Special strings in a text count as the tokenizer counts
     them. Tokenizers other than a plain byte-level BPE are given whole texts, and gain no speed.
 
-    The broadcast table has up to ``table_entries`` pre-tokens, the most frequent in a sample of
-    about ``sample_documents``. A worker caches ``cache_entries`` more. These three decide only how
-    quick the count is, never what it is.
+    The broadcast table has up to ``table_entries`` pre-tokens, the most frequent of all documents.
+    A worker caches ``cache_entries`` more. These two decide only how quick the count is, never what
+    it is. With no table entries, the pass that finds them is left out.
 
     Every row comes back, with its other columns; the result replaces a column of its name. Null and
     empty texts have no tokens, and long ones count in full. Ids are not read, and repeated rows
@@ -62,8 +65,8 @@ def count_tokens(
     encoder = _encoder(suffix, content)
     specials = _special_strings_of_byte_bpe(content) if suffix == ".json" else None
     frequent = []
-    if specials is not None:
-        frequent = _frequent_pretokens(carrier.rows, specials, table_entries, sample_documents)
+    if specials is not None and table_entries:
+        frequent = frequent_pretokens(carrier.rows, specials, table_entries)
     table = _hash_table(frequent, encoder(frequent))
     # A worker keeps a broadcast value from task to task, and with it the cache and the encoder.
     shared = context.broadcast({"file": (suffix, content), "table": table, "cache": {}})
@@ -78,6 +81,22 @@ def count_tokens(
     return carrier.deliver(carrier.rows, n_tokens=n_tokens("text"))
 
 
+def frequent_pretokens(docs: DataFrame, specials: Sequence[bytes], entries: int) -> list[bytes]:
+    """At most ``entries`` short pre-tokens, the most frequent of all documents first.
+
+    Each task sums up its texts in one row of that many entries, and the rows are merged in a tree,
+    without a shuffle. A row forgets its rarest entries, so the choice near the cut is approximate.
+    """
+    summaries = docs.select("text").mapInArrow(partial(_summarise, specials, entries), _SUMMARY)
+    with scratch_scope(docs.sparkSession):
+        while True:
+            summaries, found = materialize_measuring(summaries, rows=F.count("*"))
+            if found["rows"] <= 1:
+                return pc.list_flatten(summaries.select("pieces").toArrow()["pieces"]).to_pylist()
+            branches = summaries.coalesce(ceil(found["rows"] / _SUMMARIES_AT_ONCE))
+            summaries = branches.mapInArrow(partial(_merge_summaries, entries), _SUMMARY)
+
+
 def pretoken_bounds(texts: Texts, specials: Sequence[bytes]) -> np.ndarray:
     """Where a byte-level BPE certainly begins a new pre-token, and where the last text ends.
 
@@ -152,28 +171,42 @@ def _encoder(suffix: str, content: bytes) -> Encoder:
     return encode
 
 
-def _frequent_pretokens(
-    docs: DataFrame, specials: Sequence[bytes], entries: int, sample_documents: int
-) -> list[bytes]:
-    share = min(1.0, sample_documents / max(docs.count(), 1))
-    sample = docs.select("text").sample(share, seed=0).repartition(1)
-    frequent = sample.mapInArrow(partial(_most_frequent, specials, entries), "piece binary")
-    return frequent.toArrow()["piece"].to_pylist()
-
-
-def _most_frequent(
+def _summarise(
     specials: Sequence[bytes], entries: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
-    for batch in in_small_batches(batches, "text", _BYTES_AT_ONCE):
+    def tally(batch: pa.RecordBatch) -> pa.Table:
         texts = Texts.of(batch["text"])
         seen = binary_array(texts.data, pretoken_bounds(texts, specials)).value_counts()
-        pieces, times = (column.to_pylist() for column in seen.flatten())
-        counts.update({p: n for p, n in zip(pieces, times) if len(p) <= _LONGEST_KEPT})
-        if len(counts) > 2 * entries:
-            counts = Counter(dict(counts.most_common(entries)))
-    frequent = sorted(counts, key=counts.get, reverse=True)[:entries]
-    yield pa.record_batch({"piece": pa.array(frequent, pa.binary())})
+        counted = pa.table(seen.flatten(), ["piece", "count"])
+        return counted.filter(pc.less_equal(pc.binary_length(counted["piece"]), _LONGEST_KEPT))
+
+    return _summary(map(tally, in_small_batches(batches, "text", _BYTES_AT_ONCE)), entries)
+
+
+def _merge_summaries(entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        return pa.table({"piece": batch["pieces"].flatten(), "count": batch["counts"].flatten()})
+
+    return _summary(map(tally, batches), entries)
+
+
+def _summary(tallies: Iterable[pa.Table], entries: int) -> Iterator[pa.RecordBatch]:
+    """One row with the commonest pieces of all tallies, or no row if there are no tallies."""
+
+    def commonest(tables: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(tables).group_by("piece", use_threads=False)
+        summed = grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        return summed.sort_by([("count", "descending")]).slice(0, entries)
+
+    held = []
+    for tally in tallies:
+        if sum(map(len, held)) > 4 * entries:
+            held = [commonest(held)]
+        held.append(tally)
+    if held:
+        columns = (column.combine_chunks() for column in commonest(held).columns)
+        lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+        yield pa.record_batch(lists, ["pieces", "counts"])
 
 
 def _hash_table(pieces: Sequence[bytes], lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from railtally.llm.token_counts import count_tokens
+from railtally.llm.token_counts import count_tokens, frequent_pretokens
 from tests.support import frame, rows_of
 
 # Made-up scraps that meet at every kind of border, with all the white space that Unicode has.
@@ -34,7 +34,7 @@ def counted(spark, texts, file, **sizes):
     [
         ("byte_bpe_50k.json", {}),
         ("byte_bpe_50k.json", {"table_entries": 0, "cache_entries": 0}),
-        ("byte_bpe_50k.json", {"table_entries": 50, "cache_entries": 50, "sample_documents": 100}),
+        ("byte_bpe_50k.json", {"table_entries": 50, "cache_entries": 50}),
         ("word_bpe_49k.json", {}),
     ],
 )
@@ -48,3 +48,11 @@ def test_counts_equal_those_of_sentencepiece(spark, tokenizer_folder, texts):
     file = tokenizer_folder / "piece_bpe_32k.model"
     expected = [len(ids) for ids in SentencePieceProcessor(model_file=str(file)).encode(texts)]
     assert counted(spark, texts, file) == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_the_table_holds_what_is_frequent_in_the_whole_corpus(spark, partitions):
+    texts = [f" spread spread {number}" for number in range(200)]
+    texts += [" burst" * 300, " less" * 100, f" {'x' * 100}" * 500, "", None]
+    docs = frame(spark, "doc_id long, text string", enumerate(texts)).repartition(partitions)
+    assert frequent_pretokens(docs, [], entries=3) == [b" spread", b" burst", b" less"]
