@@ -2,13 +2,16 @@
 
 The network has a symbol for each frequent word, and one for all the rest, which share its
 probability by their counts in the whole training text. So every word has a probability, unseen ones
-included. Tasks train on their own documents, and their weights are averaged a few times on the way.
+included. Documents are dealt into shards by a hash. Each shard trains its own copy of the network,
+and the copies are averaged a few times on the way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import log, log10
+from itertools import groupby
+from math import ceil, log, log10
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from railtally.llm.arrays import (
     binary_array,
     in_small_batches,
     offsets_of,
+    run_starts,
     run_sums,
 )
 from railtally.llm.scratch import settle, settle_measuring
@@ -50,14 +54,16 @@ _SCORED = (
 class ModelSettings:
     """The network has ``classes`` times ``class_size`` symbols and ``hidden`` units.
 
-    Training reads each document once, in ``averagings`` shares. The counts of ``broadcast_words``
-    words at most are sent to all tasks; those of all other words are joined in.
+    Training reads each document once, in ``averagings`` shares. Each share has as many shards of
+    about ``shard_tokens`` as it needs. The counts of ``broadcast_words`` words at most are sent to
+    all tasks; those of all other words are joined in.
     """
 
     classes: int = 32
     class_size: int = 32
     hidden: int = 16
     averagings: int = 4
+    shard_tokens: int = 2**21
     learning_rate: float = 0.02
     broadcast_words: int = 2**18
     seed: int = 0
@@ -65,6 +71,8 @@ class ModelSettings:
     def __post_init__(self):
         if not _FIRST_WORD <= self.classes * self.class_size < 2**16:
             raise ValueError("the network needs from 2 to 65,535 symbols")
+        if min(self.averagings, self.shard_tokens) < 1:
+            raise ValueError("training needs at least one share, and a token for each shard")
 
 
 def score_documents(
@@ -80,8 +88,8 @@ def score_documents(
 
     A null or empty text is just an end. A row for which ``held_out`` is null is held out. Repeated
     rows are each learnt from and each scored, and null ids stay null. Other columns are ignored.
-    With nothing to learn from, ``base_score`` is 0 and the network is untrained. The network, but
-    no other figure, depends on how the rows are partitioned.
+    With nothing to learn from, ``base_score`` is 0 and the network is untrained. Rounding apart,
+    no figure depends on the order of the rows, their partitions or the size of the cluster.
     """
     context = docs.sparkSession.sparkContext
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
@@ -148,19 +156,28 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 def _fit(encoded: DataFrame, symbol_counts: np.ndarray, settings: ModelSettings) -> gru.Weights:
     """One pass over the training documents. Only averaged weights are collected."""
+    spark = encoded.sparkSession
     weights = gru.initial_weights(symbol_counts, settings.hidden, settings.seed)
-    training = encoded.where(~F.col("held_out"))
-    share_of_row = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(settings.averagings))
+    shards = max(1, ceil(symbol_counts.sum() / (settings.averagings * settings.shard_tokens)))
+    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    training = (
+        encoded.where(~F.col("held_out"))
+        .select("symbols", F.xxhash64("doc_id", "symbols").alias("ticket"))
+        .withColumn("shard", F.pmod(F.xxhash64("ticket"), F.lit(shards)).cast("int"))
+    )
+    # Decimals add up to the same in any order, and the next share would magnify any difference.
+    weighted = (F.col("tokens") * F.col("weight")).cast("decimal(28, 9)")
     for share in range(settings.averagings):
-        start = encoded.sparkSession.sparkContext.broadcast(weights)
-        learn = partial(_learn, start, settings.learning_rate / (share + 1))
+        start = spark.sparkContext.broadcast(weights)
+        learn = partial(_learn, start, settings.learning_rate / (share + 1), settings.shard_tokens)
         averaged = (
-            training.where(share_of_row == share)
-            .select("symbols")
+            training.where(F.pmod("ticket", F.lit(settings.averagings)) == share)
+            .repartitionById(tasks, F.col("shard") % tasks)
+            .sortWithinPartitions("shard", "ticket")
             .mapInArrow(learn, "tokens long, weights array<float>")
             .select("tokens", F.posexplode("weights").alias("place", "weight"))
             .groupBy("place")
-            .agg((F.sum(F.col("tokens") * F.col("weight")) / F.sum("tokens")).alias("weight"))
+            .agg((F.sum(weighted).cast("double") / F.sum("tokens")).alias("weight"))
             .toArrow()
             .sort_by("place")
         )
@@ -221,18 +238,36 @@ def _encode(
 
 
 def _learn(
-    start: Broadcast, learning_rate: float, batches: Iterator[pa.RecordBatch]
+    start: Broadcast, learning_rate: float, run_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    weights, tokens = {name: values.copy() for name, values in start.value.items()}, 0
-    for batch in in_small_batches(batches, "symbols", 2 * _BYTES_AT_ONCE):
-        symbols, _ = _symbols_of(batch)
-        gru.train(weights, symbols, learning_rate)
-        tokens += len(symbols)
-    if tokens:
+    """For each shard, its number of tokens and the weights that it leads to from ``start``."""
+    for _, pieces in groupby(_by_shard(batches), itemgetter(0)):
+        weights, tokens = {name: values.copy() for name, values in start.value.items()}, 0
+        for symbols in _in_runs(map(itemgetter(1), pieces), run_length):
+            gru.train(weights, symbols, learning_rate)
+            tokens += len(symbols)
         flat = np.concatenate([values.ravel() for values in weights.values()])
         yield pa.record_batch({"tokens": [tokens], "weights": [flat]})
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        (symbols, offsets), shards = _symbols_of(batch), batch["shard"].to_numpy()
+        firsts = np.flatnonzero(run_starts(shards))
+        yield from zip(shards[firsts].tolist(), np.split(symbols, offsets[firsts[1:]]))
+
+
+def _in_runs(pieces: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """Recut pieces into runs of ``length``. The last takes the rest too, so no scrap is left."""
+    waiting = np.empty(0, "<u2")
+    for piece in pieces:
+        waiting = np.concatenate([waiting, piece])
+        while len(waiting) >= 2 * length:
+            yield waiting[:length]
+            waiting = waiting[length:]
+    yield waiting
+
+
 def _score(weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_small_batches(batches, "symbols", 2 * _BYTES_AT_ONCE):
         scores = gru.log_likelihoods(weights.value, *_symbols_of(batch)) / log(10)

@@ -75,6 +75,22 @@ def test_the_model_learns_word_order_from_all_partitions(spark):
     assert jumbled[2] < ordered[1] < 3 * ordered[2]
 
 
+def test_scores_do_not_depend_on_partitions_order_or_batches(spark):
+    rows = [(n, prose(n, 20 + 7 * n), None) for n in range(60)] + [(60, prose(60, 4_000), None)] * 2
+    settings = ModelSettings(averagings=2, shard_tokens=1_000)
+
+    def scores(docs) -> np.ndarray:
+        scored = score_documents(docs, F.col("doc_id") < 5, settings)
+        return np.array(rows_of(scored, "doc_id", "score"))
+
+    together = scores(frame(spark, DOCUMENT_COLUMNS, rows).coalesce(1))
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    apart = scores(frame(other, DOCUMENT_COLUMNS, rows[::-1]).repartition(7))
+    assert apart == pytest.approx(together, rel=1e-5)
+
+
 def test_counts_are_the_same_whether_broadcast_or_joined(spark):
     docs = frame(spark, DOCUMENT_COLUMNS, [(n, prose(n, 300), None) for n in range(20)])
 
