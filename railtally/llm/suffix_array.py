@@ -32,6 +32,10 @@ from railtally.llm.repeats import (
 DIGIT_BYTES = 8
 
 _WINDOWS_AT_ONCE = 2**16
+# The last bytes of a UTF-8 character at the start of a piece, and its first bytes at the end.
+_CUT_AT_START = r"\A[\x80-\xBF]+"
+_CUT_AT_END = r"(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+_BYTEWISE = "ISO-8859-1"
 
 
 def remove_repeated_bytes(
@@ -129,5 +133,7 @@ def _order_within(groups: np.ndarray, digits: np.ndarray) -> np.ndarray:
 
 
 def _whole_characters(piece: Column) -> Column:
-    mended = F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
+    spelled = F.decode(piece.cast("binary"), _BYTEWISE)
+    trimmed = F.regexp_replace(spelled, f"{_CUT_AT_START}|{_CUT_AT_END}", "")
+    mended = F.encode(trimmed, _BYTEWISE).cast("string")
     return F.when(F.is_valid_utf8(piece), piece).otherwise(mended)

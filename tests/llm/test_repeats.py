@@ -72,6 +72,14 @@ def test_a_split_character_stays_in_the_bytes_but_not_in_the_text(spark):
     assert rows_of(cut, "text", "kept_bytes")[1:] == [("<>", b"<\xa8>"), (None, b"")]
 
 
+def test_whole_characters_beside_a_split_one_stay_even_if_they_mark_damage(spark):
+    # Made-up texts with replacement characters, as an earlier decoding would have left them.
+    texts = ["12345678é", "12345678è�>", "😀abcdefgh", "<�\U0001d400abcdefgh"]
+    docs = frame(spark, "doc_id long, text string", enumerate(texts))
+    cut = dict(rows_of(remove_repeated_bytes(docs, min_bytes=8), "doc_id", "text"))
+    assert (cut[1], cut[3]) == ("�>", "<�")
+
+
 def test_prefixes_grow_only_as_long_as_their_groups_need(spark):
     rare, common, hot = 1 << 56, 2 << 56, 3 << 56
     anchors = [(rare + (n << 48), 2) for n in range(5)]
