@@ -35,15 +35,20 @@ def settle_measuring(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame,
         return materialize_measuring(rows, **figures)
 
 
+def settle_in(rows: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`settle`, into a new ``folder`` of the caller's choice."""
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(verbatim(folder))
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once, into a table that is removed when the block ends."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     try:
-        with _releasing_shuffles(spark):
-            rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(verbatim(folder))
+        yield settle_in(rows, folder)
     finally:
         file_system, path = hadoop_path(spark, folder)
         file_system.delete(path, True)
