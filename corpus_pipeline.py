@@ -17,10 +17,11 @@ from railtally.llm.expressions import WORD
 from railtally.llm.mixing import mix_sources
 from railtally.llm.quality import apply_quality_rules
 from railtally.llm.queries import SOURCE_WEIGHTS
-from railtally.llm.scratch import settle
+from railtally.llm.scratch import settle_in
 from railtally.llm.simhash import drop_near_duplicates
 from railtally.llm.suffix_tree import remove_repeated_passages
 from railtally.session import build_session
+from railtally.workspace import Steps, new_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the mix."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's ``documents``, and return the mix.
+
+    A stage's working tables are removed when it ends, and its result when the next one does. So the
+    scratch folder never holds more than one stage's input, working tables and result.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Steps(spark)
+    for name, stage in STAGES:
+        with results.step():
+            folder = new_folder(spark, name)
+            with scratch_scope(spark):
+                docs = settle_in(stage(spark, docs, sf_dir), folder)
     return docs
 
 
