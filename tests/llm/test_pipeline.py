@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from railtally import workspace
 from railtally.llm.corpus import read_corpus_table
 from tests.llm import plain
 from tests.llm.corpora import CLASHING, odd_items, prose, write_corpus
@@ -45,12 +46,28 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert rows_of(spark.read.parquet(f"{folder}/mix")) == rows_of(docs)
 
 
-def test_odd_rows_come_out_as_distinct_documents_with_words(spark, odd_corpus):
-    mixed = corpus_pipeline.run(spark, odd_corpus).where("copy_no = 1")
-    texts = [text for (text,) in rows_of(mixed, "text")]
+@pytest.fixture(scope="module")
+def shared_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="module")
+def odd_mix(spark, odd_corpus, shared_folder):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "shared_folder", lambda _: str(shared_folder))
+        return corpus_pipeline.run(spark, odd_corpus)
+
+
+def test_odd_rows_come_out_as_distinct_documents_with_words(odd_mix):
+    texts = [text for (text,) in rows_of(odd_mix.where("copy_no = 1"), "text")]
     assert texts and len(set(texts)) == len(texts) and all(map(plain.words, texts))
 
 
+def test_only_the_mix_is_left_in_the_scratch_folder(odd_mix, shared_folder):
+    tables = {file.parent.name for file in shared_folder.rglob("*.parquet")}
+    assert tables == {Path(odd_mix.inputFiles()[0]).parent.name}
+
+
 @pytest.mark.parametrize(
     ("corpus", "rows"), [("blank_corpus", [0, 1, 4, 4, 0]), ("empty_corpus", [0] * 5)]
 )
