@@ -6,6 +6,8 @@ Many documents are read side by side, in *lanes*. Each ends with ``END``, which
 """
 
 from collections.abc import Iterator
+from heapq import heapreplace
+from itertools import cycle
 from math import ceil
 
 import numpy as np
@@ -19,6 +21,8 @@ _MOST_TRAINING_LANES = 512
 _FEWEST_UPDATES = 64
 _SCORING_LANES = 1024
 _SYMBOLS_AT_ONCE = 8192
+# Up to here, exponentials and their sums are well inside the range of 32-bit numbers.
+_SAFE_LOGIT = 60
 
 
 def initial_weights(counts: np.ndarray, hidden: int, seed: int) -> Weights:
@@ -45,9 +49,9 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, offsets: np.ndarray)
     stream = np.full(lanes * steps, END, symbols.dtype)
     for place, start, size in zip(places, offsets, sizes):
         stream[place : place + size] = symbols[start : start + size]
-    state, drives, scores = _blank_state(weights, lanes), _drives(weights), []
+    state, forward, scores = _blank_state(weights, lanes), _forward_weights(weights), []
     for inputs, targets in _windows(stream.reshape(lanes, steps), ceil(_SYMBOLS_AT_ONCE / lanes)):
-        states = _recur(weights, drives, inputs, state)
+        states = _recur(*forward, inputs, state)
         scores.append(_predict(weights, states, targets)[0])
         state = states[-1]
     scores = np.concatenate(scores).T.ravel()
@@ -74,101 +78,149 @@ def window_gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, Weights, np.ndarray]:
     """The loss of a window of steps by lanes, its gradients, and the state after it."""
-    slopes = {name: np.zeros_like(values) for name, values in weights.items()}
     # The allocator keeps one large block for the next window, but hands many small ones back.
-    block = np.empty((11, len(inputs), *state.shape), state.dtype)
-    d_drive, d_mixed, trace = np.split(block, [3, 6])
-    states = _recur(weights, _drives(weights), inputs, state, trace)
+    trace = np.empty((len(inputs), 5, *state.shape), state.dtype)
+    states, slopes = _recur(*_forward_weights(weights), inputs, state, trace), {}
     scores, d_states = _predict(weights, states, targets, slopes)
 
-    backwards, d_state = weights["recurrent"].mT.copy(), 0
+    backwards, d_state = weights["recurrent"].mT.copy(), np.zeros_like(state)
+    slopes["recurrent"] = np.zeros_like(backwards)
     for step in reversed(range(len(inputs))):
-        before, reset, keep, memory, fresh = trace[:, step]
-        d_state = d_state + d_states[step]
+        # Each of the first three is replaced by its gradient, so that a step stays in the cache.
+        reset, keep, memory, fresh, before = trace[step]
+        d_state += d_states[step]
         d_kept = d_state * keep
         d_new = d_state - d_kept
-        d_drive[2, step] = d_fresh = d_new * (1 - fresh * fresh)
-        d_mixed[2, step] = d_memory = d_fresh * reset
-        d_mixed[1, step] = d_new * keep * (before - fresh)
-        d_mixed[0, step] = d_memory * memory * (1 - reset)
-        d_state = d_kept + (d_mixed[:, step] @ backwards).sum(axis=0)
+        d_fresh = d_new * (1 - fresh * fresh)
+        d_memory = d_fresh * reset
+        np.multiply(d_memory * memory, 1 - reset, out=reset)
+        keep *= d_new * (before - fresh)
+        memory[:] = d_memory
+        slopes["recurrent"] += before.T @ trace[step, :3]
+        d_state = sum(trace[step, :3] @ backwards, d_kept)
         d_state[inputs[step] == END] = 0
-    d_drive[:2] = d_mixed[:2]
-
-    read, hidden = inputs.ravel(), states.shape[-1]
-    d_drive, d_mixed = d_drive.reshape(3, -1, hidden), d_mixed.reshape(3, -1, hidden)
-    slopes["recurrent"] = trace[0].reshape(-1, hidden).T @ d_mixed
-    slopes["input"] = weights["embedding"].take(read, axis=0).T @ d_drive
-    slopes["gate_bias"] = np.ones((1, len(read)), states.dtype) @ d_drive
-    for unit, d_read in enumerate((weights["input"] @ d_drive.mT).sum(axis=0)):
-        slopes["embedding"][:, unit] = np.bincount(read, d_read, len(weights["embedding"]))
+        memory[:] = d_fresh
+
+    read, d_drives = _sum_by_symbol(inputs, trace)
+    slopes["input"] = weights["embedding"][read].T @ d_drives
+    slopes["gate_bias"] = np.ones((1, len(read)), state.dtype) @ d_drives
+    slopes["embedding"] = np.zeros_like(weights["embedding"])
+    slopes["embedding"][read] = (d_drives @ weights["input"].mT).sum(axis=0)
     return -scores.sum(), slopes, states[-1]
 
 
+def _sum_by_symbol(inputs: np.ndarray, trace: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols read, and the gradient of what each adds to the three gates."""
+    _, parts, lanes, hidden = trace.shape
+    order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
+    rows = order + order // lanes * (parts - 1) * lanes + lanes * np.arange(3)[:, None]
+    times = np.bincount(inputs.ravel())
+    read = np.flatnonzero(times)
+    ordered = trace.reshape(-1, hidden).take(rows, axis=0)
+    return read, np.add.reduceat(ordered, (np.cumsum(times) - times)[read], axis=1)
+
+
 def _recur(
-    weights: Weights,
     drives: np.ndarray,
+    recurrent: np.ndarray,
     inputs: np.ndarray,
     state: np.ndarray,
     trace: np.ndarray | None = None,
 ) -> np.ndarray:
     """The state after each step. ``trace`` is filled with what the backward pass needs."""
     states = np.empty((len(inputs), *state.shape), state.dtype)
-    for step, (read, begins) in enumerate(zip(inputs, inputs == END)):
-        state = state.copy()
-        state[begins] = 0
-        drive, mixed = drives.take(read, axis=1), state @ weights["recurrent"]
-        reset, keep = _logistic(drive[:2] + mixed[:2])
-        fresh = np.tanh(drive[2] + reset * mixed[2])
-        if trace is not None:
-            np.stack([state, reset, keep, mixed[2], fresh], out=trace[:, step])
-        state = np.add(fresh, keep * (state - fresh), out=states[step])
+    if trace is None:
+        trace = np.empty((1, 5, *state.shape), state.dtype)
+    slots = cycle([(slot[:3], slot[:2], *slot) for slot in trace])
+    with np.errstate(over="ignore"):
+        for read, begins, after, slot in zip(inputs, inputs == END, states, slots):
+            mixed, gates, reset, keep, memory, fresh, before = slot
+            before[:] = state
+            before[begins] = 0
+            drive = drives.take(read, axis=1)
+            np.matmul(before, recurrent, out=mixed)
+            gates += drive[:2]
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            np.multiply(reset, memory, out=fresh)
+            fresh += drive[2]
+            np.tanh(fresh, out=fresh)
+            state = np.subtract(before, fresh, out=after)
+            state *= keep
+            state += fresh
     return states
 
 
 def _predict(
     weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each target. With ``slopes``, also the gradient of the states."""
-    classes, members = np.divmod(targets.ravel().astype(np.uint16), weights["member"].shape[1])
-    order = np.argsort(classes, kind="stable")
-    classes, members = classes[order], members[order]
-    seen = states.reshape(targets.size, -1).take(order, axis=0)
-    scores, d_seen = np.zeros(targets.size, states.dtype), np.zeros_like(seen)
-
-    def choose(layer: str, part, rows: slice, chosen: np.ndarray) -> None:
-        logits = weights[layer][part] @ seen[rows].T
-        logits += weights[f"{layer}_bias"][part]
-        logits -= logits.max(axis=0)
-        picked = chosen[rows], np.arange(logits.shape[1])
-        scores[rows] += logits[picked]
-        odds = np.exp(logits, out=logits)
-        total = odds.sum(axis=0)
-        scores[rows] -= np.log(total)
-        if slopes is not None:
-            odds *= 1 / total
-            odds[picked] -= 1
-            slopes[layer][part] = odds @ seen[rows]
-            slopes[f"{layer}_bias"][part] = odds.sum(axis=1, keepdims=True)
-            d_seen[rows] += odds.T @ weights[layer][part]
-
-    choose("class", ..., slice(None), classes)
-    edges = np.searchsorted(classes, np.arange(len(weights["class"]) + 1))
-    for number in np.flatnonzero(np.diff(edges)):
-        choose("member", number, slice(edges[number], edges[number + 1]), members)
+    symbols, (n_classes, class_size, hidden) = targets.ravel(), weights["member"].shape
+    order = np.argsort(symbols.astype(np.uint16) // class_size, kind="stable")
+    symbols = symbols[order]
+    classes = symbols // class_size
+    members = symbols - classes * class_size
+    edges = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
+    by_class = dict(enumerate(map(slice, edges, edges[1:])))
+    # A last unit that is always 1 lets one product add the biases too.
+    seen = np.ones((targets.size, hidden + 1), states.dtype)
+    seen[:, :-1] = states.reshape(-1, hidden).take(order, axis=0)
+
+    of_class, d_of_class = _choose(weights, "class", {...: slice(None)}, seen, classes, slopes)
+    in_class, d_in_class = _choose(weights, "member", by_class, seen, members, slopes)
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return scores[back].reshape(targets.shape), d_seen.take(back, axis=0).reshape(states.shape)
+    scores = (of_class + in_class)[back].reshape(targets.shape)
+    if slopes is None:
+        return scores, None
+    return scores, (d_of_class + d_in_class).take(back, axis=0).reshape(states.shape)
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-values))
-
-
-def _drives(weights: Weights) -> np.ndarray:
-    """What each symbol adds to the reset gate, the update gate and the fresh state."""
-    return weights["embedding"] @ weights["input"] + weights["gate_bias"]
+def _choose(
+    weights: Weights,
+    layer: str,
+    blocks: dict,
+    seen: np.ndarray,
+    chosen: np.ndarray,
+    slopes: Weights | None,
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """One softmax of :func:`_predict`. ``blocks`` has the rows that each part of a layer serves."""
+    plain, bias = weights[layer], weights[f"{layer}_bias"]
+    whole = np.concatenate([plain, bias - bias.max(axis=-2, keepdims=True)], axis=-1).mT.copy()
+    options = whole.shape[-1]
+    logits = np.empty((len(seen), options), seen.dtype)
+    for part, rows in blocks.items():
+        np.matmul(seen[rows], whole[part], out=logits[rows])
+    # States lie between -1 and 1, so the weights alone tell whether a logit can overflow.
+    if np.abs(plain).sum(axis=-1).max() > _SAFE_LOGIT:
+        logits -= logits.max(axis=1, keepdims=True)
+    picked = np.arange(0, logits.size, options) + chosen
+    scores = logits.take(picked)
+    odds = np.exp(logits, out=logits)
+    total = odds @ np.ones(options, odds.dtype)
+    scores -= np.log(total)
+    if slopes is None:
+        return scores, None
+
+    odds *= (1 / total)[:, None]
+    odds.ravel()[picked] -= 1
+    d_whole, d_seen = np.zeros_like(whole), np.empty((len(seen), plain.shape[-1]), seen.dtype)
+    for part, rows in blocks.items():
+        np.matmul(seen[rows].T, odds[rows], out=d_whole[part])
+        np.matmul(odds[rows], plain[part], out=d_seen[rows])
+    slopes[layer], slopes[f"{layer}_bias"] = np.split(d_whole.mT, [-1], axis=-1)
+    return scores, d_seen
+
+
+def _forward_weights(weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """What each symbol and the state add to the reset gate, the update gate and the fresh state.
+
+    Those of the gates are negated already, as the logistic function needs them.
+    """
+    signs = np.array([-1, -1, 1], np.float32)[:, None, None]
+    drives = weights["embedding"] @ (signs * weights["input"]) + signs * weights["gate_bias"]
+    return drives, signs * weights["recurrent"]
 
 
 def _blank_state(weights: Weights, lanes: int) -> np.ndarray:
@@ -185,10 +237,11 @@ def _windows(lanes: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.nda
 
 def _pack(sizes: np.ndarray) -> tuple[np.ndarray, int, int]:
     """Lay whole documents into lanes of equal length: their places, the lanes and that length."""
-    steps = max(int(sizes.max()), ceil(sizes.sum() / _SCORING_LANES))
-    places, used = np.empty(len(sizes), np.int64), 0
+    lanes = min(_SCORING_LANES, ceil(sizes.sum() / sizes.max()))
+    filled, laid = [(0, lane) for lane in range(lanes)], np.empty((len(sizes), 2), np.int64)
+    # The longest go first, each into the emptiest lane, which leaves next to no padding.
     for document in np.argsort(-sizes):
-        if used % steps + sizes[document] > steps:
-            used += steps - used % steps
-        places[document], used = used, used + sizes[document]
-    return places, ceil(used / steps), steps
+        used, lane = laid[document] = filled[0]
+        heapreplace(filled, (used + int(sizes[document]), lane))
+    steps = max(filled)[0]
+    return laid[:, 1] * steps + laid[:, 0], lanes, steps

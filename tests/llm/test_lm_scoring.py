@@ -45,6 +45,15 @@ def test_lanes_and_windows_do_not_change_a_documents_likelihood(weights):
     assert scores == pytest.approx([one_symbol_at_a_time(weights, doc) for doc in documents])
 
 
+@pytest.mark.parametrize("scale", [10, 100])
+def test_large_output_weights_do_not_overflow_single_precision(weights, scale):
+    weights |= {layer: scale * weights[layer] for layer in ("class", "member")}
+    single = {name: values.astype(np.float32) for name, values in weights.items()}
+    document = [*np.random.default_rng(4).integers(1, 12, 200), gru.END]
+    scores = gru.log_likelihoods(single, np.array(document), np.array([0, len(document)]))
+    assert scores == pytest.approx([one_symbol_at_a_time(weights, document)], rel=1e-4)
+
+
 def test_gradients_equal_finite_differences(weights):
     noise = np.random.default_rng(3)
     stream, state = noise.integers(0, 12, (9, 6)), noise.normal(0, 0.5, (6, 5))
