Split texts into terms more cheaply for the licence scan

Symptom: The licence scan (op6) took 592 CPU seconds a GB, nearly as much to count words as to match notices.
Evidence: Both passes split every text into terms (139 and 154 JVM seconds on 0.51 GB). Timed piece by piece, the negated character class and the per-character translate() were most of it.
Fix: terms() lists the characters that a term holds, and lowers A to Z a whole ASCII stretch at a time. The terms are the same, also for other alphabets and broken UTF-8.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 518 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5084 -> 1550 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 59 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 254 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,6 @@
 """Column expressions on texts and on spans of them. All run in the JVM."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +9,8 @@ from railtally.functions.basics import ColumnOrName, as_column
 
 # A word lies between ASCII white space. A term also ends at ASCII punctuation and controls.
 WORD = r"[^\x20\x09-\x0D]+"
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lists what a term holds: Java is several times slower with a negated class of three ranges.
+TERM = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,8 +37,22 @@ def word_count(text: ColumnOrName) -> Column:
 
 def terms(text: ColumnOrName) -> Column:
     """The terms of a text, with A to Z in lower case. Null has none."""
-    folded = F.translate(or_empty(text), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(TERM), 0)
+    return F.regexp_extract_all(_ascii_lower(or_empty(text)), F.lit(TERM), 0)
+
+
+def _ascii_lower(text: Column) -> Column:
+    """A text with A to Z in lower case, and all other letters as they are.
+
+    ``translate`` makes a string of every character. ``lower`` is quick but changes other letters
+    too, so it is given only the stretches of ASCII that begin with a capital.
+    """
+
+    def folded(stretch: Column) -> Column:
+        capitalised = F.ascii(stretch).between(ord("A"), ord("Z"))
+        return F.when(capitalised, F.lower(stretch)).otherwise(stretch)
+
+    stretches = F.regexp_extract_all(text, F.lit(r"[A-Z]\p{ASCII}*|[^A-Z]+"), 0)
+    return F.array_join(F.transform(stretches, folded), "")
 
 
 def array_sum(values: Column, kind: str = "long") -> Column:

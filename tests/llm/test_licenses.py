@@ -1,12 +1,13 @@
 """Licence notices in files that are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from railtally.llm.license_notices import NOTICES, Notice
 from railtally.llm.licenses import scan_licenses
 from tests.llm import plain
 from tests.llm.corpora import prose
-from tests.support import frame
+from tests.support import final_plan, frame, rows_of
 
 # A made-up licence. The files below make its first four words the common ones.
 LICENCE = Notice("toy", "you may now and grant every otter warm pebbles", ("warm pebbles",))
@@ -45,3 +46,18 @@ def test_rare_words_must_stand_in_place_and_key_phrases_are_mandatory(spark):
 def test_a_name_alone_gives_its_label_without_a_score(spark):
     [found] = scan(spark, ["no MIT license here"]).values()
     assert (found.mentions, found.labels, found.notices) == ([("mit", 1)], ["mit"], [])
+
+
+def test_null_empty_and_repeated_files_all_come_back(spark):
+    rows = [(1, None), (2, ""), (3, "?!"), *[(4, "É: ALL Rights reserved")] * 2, (None, "none")]
+    scanned = scan_licenses(frame(spark, "doc_id long, text string", rows))
+    assert rows_of(scanned, "doc_id", "n_words", "labels") == [
+        *[(doc_id, 0, []) for doc_id in (1, 2, 3)],
+        *[(4, 4, ["all-rights-reserved"])] * 2,
+        (None, 1, []),
+    ]
+
+
+def test_texts_are_not_folded_character_by_character(spark):
+    files = spark.range(3).select(F.format_string("MIT License %d", "id").alias("text"))
+    assert "translate(" not in final_plan(scan_licenses(files))
