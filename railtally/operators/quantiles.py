Shuffle an ordinary day's departures once in station_headways

Symptom: station_headways wrote and read 118 MB of shuffle for 0.03 GB of stops.
Evidence: Three shuffles of 53, 32 and 33 MB each carried about 2.07 million rows: to drop copies, to count per second and to order a day. Only a very busy station gains from keeping them apart.
Fix: Gather an ordinary day of a station once and do every step there, without regrouping its headways. Days of over 86,400 stops keep the spread-out route; a two-column scan finds them, at most one per shuffle partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 390 -> 429 s, shuffle 1.31 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.41 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 908 -> 906 MB; at 6 GB of input CPU 1590 -> 1317 s, shuffle 7.92 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 2.46 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 1751 -> 1745 MB; with hot keys, at 1 GB of input CPU 395 -> 424 s, shuffle 1.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.41 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 841 -> 872 MB.

@@ -15,15 +15,24 @@ _ROWS, _UP_TO, _TOTAL = "_rows", "_up_to", "_total"
 
 
 def histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, *extras: Column, weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *extras: Column,
+    weight: str | None = None,
+    merge: bool = True,
 ) -> GroupedData:
     """Each group's distinct values, ready for the aggregates of this module.
 
     ``weight`` names a column that says how many rows each row stands for. ``extras`` are further
-    aggregates to keep per distinct value.
+    aggregates to keep per distinct value. Groups that are short already need no ``merge``: their
+    rows then stay apart, and keep all their columns in place of ``extras``.
     """
-    rows_per_value = F.sum(weight) if weight else F.count("*")
-    counted = rows.groupBy(*keys, value).agg(rows_per_value.alias(_ROWS), *extras)
+    if merge:
+        rows_per_value = F.sum(weight) if weight else F.count("*")
+        counted = rows.groupBy(*keys, value).agg(rows_per_value.alias(_ROWS), *extras)
+    else:
+        counted = rows.withColumn(_ROWS, F.col(weight) if weight else F.lit(1))
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = value_count(value)

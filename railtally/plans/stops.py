@@ -1,10 +1,12 @@
 """What the actual stops show about routes, stations and the stretches between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.basics import is_present
-from railtally.functions.times import from_whole_seconds, parse_time, whole_seconds
+from railtally.functions.times import SECONDS_PER_DAY, from_whole_seconds, parse_time, whole_seconds
 from railtally.operators.projection import with_computed
 from railtally.operators.quantiles import histogram, mean, median, row_count, value_count
 from railtally.operators.sequences import as_lists
@@ -14,6 +16,10 @@ from railtally.sources.inputs import read_table
 ROUTE_SEPARATOR = " > "
 NAMELESS_STOP = "?"
 
+STATION_DAY = ["stn_nm", "run_ymd"]
+# Beyond this many stops, counting a station's day per second is bound to shrink it.
+CROWDED_DAY_STOPS = SECONDS_PER_DAY
+
 
 def departure_second() -> Column:
     """A stop's departure in whole seconds; null unless its text is valid."""
@@ -25,11 +31,18 @@ def arrival_second() -> Column:
     return whole_seconds(parse_time("trn_arvl_dt"))
 
 
-def measured_calls(stops: DataFrame, name: str, measure: Column) -> DataFrame:
-    """The distinct stops at named stations that have a ``measure``, with it as ``name``."""
+def measured_calls(
+    stops: DataFrame, name: str, measure: Column, gather_by: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct stops at named stations that have a ``measure``, with it as ``name``.
+
+    ``gather_by`` names groups that are small enough for one task, copies included. The shuffle that
+    finds the copies then also serves all later steps on these groups.
+    """
     measured = with_computed(stops.where(is_present("stn_nm")), **{name: measure})
     usable = measured.where(F.col(name).isNotNull())
-    return usable.select(*RUN, "src_seq", "stn_nm", name).distinct()
+    calls = usable.select(*RUN, "src_seq", "stn_nm", name)
+    return (calls.repartition(*gather_by) if gather_by else calls).distinct()
 
 
 def legs(stops: DataFrame, timed: bool = True) -> DataFrame:
@@ -98,27 +111,48 @@ def segment_run_times(stops: DataFrame) -> DataFrame:
 def station_headways(stops: DataFrame) -> DataFrame:
     """The seconds between successive departures at each station on each service date.
 
-    Departures are counted per second first, so the busiest station's window holds no more rows
-    than its service day has seconds.
+    An ordinary day of a station is shuffled once, to one task. A crowded one is spread over all
+    tasks and counted per second first, so its window holds no more rows than the day has seconds.
     """
-    day = ["stn_nm", "run_ymd"]
-    seconds = measured_calls(stops, "second", departure_second()).groupBy(*day, "second").count()
+    crowded_days = F.broadcast(_crowded_days(stops))
+    ordinary, crowded = (stops.join(crowded_days, STATION_DAY, how) for how in ("anti", "semi"))
+    gathered = measured_calls(ordinary, "second", departure_second(), gather_by=STATION_DAY)
+    spread = measured_calls(crowded, "second", departure_second())
+    return _headway_figures(gathered.withColumn("count", F.lit(1))).unionByName(
+        _headway_figures(spread.groupBy(*STATION_DAY, "second").count())
+    )
+
+
+def _crowded_days(stops: DataFrame) -> DataFrame:
+    """The stations and dates with too many stops for one task.
+
+    There is at most one per shuffle partition, as any further one is smaller than an average task.
+    """
+    partitions = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = stops.where(is_present("stn_nm")).groupBy(*STATION_DAY).count()
+    crowded = sizes.where(F.col("count") > CROWDED_DAY_STOPS)
+    return crowded.orderBy(F.desc("count"), *STATION_DAY).limit(partitions).drop("count")
+
+
+def _headway_figures(seconds: DataFrame) -> DataFrame:
+    """The figures of each station and date, from rows of ``count`` departures in a ``second``."""
+    in_day = Window.partitionBy(*STATION_DAY).orderBy("second")
     second, before = F.col("second"), F.col("before")
     waits = F.array(
         _waits(length=second - before, start=before, times=F.lit(1)),
         _waits(length=F.lit(0), start=second, times=F.col("count") - 1),
     )
     headways = (
-        seconds.withColumn("before", F.lag(second).over(Window.partitionBy(*day).orderBy(second)))
-        .select(*day, F.inline(waits))
+        seconds.withColumn("before", F.lag(second).over(in_day))
+        .select(*STATION_DAY, F.inline(waits))
         .where(F.col("start").isNotNull() & (F.col("times") > 0))
     )
-    first_start = F.min("start").alias("first_start")
-    return histogram(headways, day, "headway", first_start, weight="times").agg(
+    longest_then_earliest = F.struct(-F.col("headway"), "start")
+    return histogram(headways, STATION_DAY, "headway", weight="times", merge=False).agg(
         (row_count() + 1).alias("departures"),
         median("headway").alias("median_headway"),
         F.max("headway").alias("max_headway"),
-        from_whole_seconds(F.max_by("first_start", "headway")).alias("longest_wait_from"),
+        from_whole_seconds(F.min_by("start", longest_then_earliest)).alias("longest_wait_from"),
     )
 
 
