@@ -15,16 +15,24 @@ from railtally.functions.basics import quotient
 from railtally.operators.joins import lookup
 from railtally.operators.latest import has_key
 from railtally.operators.ranking import first_per_group
+from railtally.workspace import materialize_measuring
 
 PIECE_LENGTH = 1024
+MOST_BROADCAST_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class Lists:
-    """Made by :func:`as_lists`. ``pieces`` has the keys, ``piece_no`` and the ordered ``items``."""
+    """Made by :func:`as_lists`. ``pieces`` has the keys, ``piece_no`` and the ordered ``items``.
+
+    They are gathered from ``rows``, each of which has a ``position`` and makes one ``item``.
+    """
 
     pieces: DataFrame
     keys: Sequence[str]
+    rows: DataFrame
+    position: str
+    item: Column
 
     def first_items(self, limit: int) -> DataFrame:
         """One row per key, whose ``items`` are the first ``limit`` of its list."""
@@ -34,22 +42,20 @@ class Lists:
         items = F.slice(F.sort_array(F.flatten(F.collect_list("items"))), 1, limit)
         return heads.groupBy(*self.keys).agg(items.alias("items"))
 
-    def neighbours(self) -> DataFrame:
+    def neighbours(self, with_first: bool = True) -> DataFrame:
         """One row per item: the key, the item as ``this`` and the one ahead of it as ``previous``.
 
-        ``previous`` is null for the first item. Positions may have gaps.
+        ``previous`` is null for the first item. Positions may have gaps. Leaving the first items
+        out is cheaper, as a list of one piece is then done in the task that gathers it.
         """
         rest = F.size("items") - 1
         previous, this = F.slice("items", 1, rest), F.slice("items", 2, rest)
         inside = F.inline(F.arrays_zip(previous.alias("previous"), this.alias("this")))
         in_list = Window.partitionBy(*self.keys).orderBy("piece_no")
-        ends = self.pieces.select(
-            *self.keys,
-            "piece_no",
-            F.col("items")[0].alias("this"),
-            F.element_at("items", -1).alias("last"),
-        )
+        ends = self._piece_ends() if with_first else self._joinable_piece_ends()
         seams = ends.select(*self.keys, F.lag("last").over(in_list).alias("previous"), "this")
+        if not with_first:
+            seams = seams.where(F.col("previous").isNotNull())
         return seams.unionByName(self.pieces.select(*self.keys, inside))
 
     def distinct_items(self, name: str) -> DataFrame:
@@ -63,15 +69,40 @@ class Lists:
         named = pieces.select(F.unhex(F.sha2(identity, 256)).alias(name), "items")
         return named.distinct().select(name, F.inline("items"))
 
+    def _piece_ends(self) -> DataFrame:
+        """Each piece's first item as ``this``, and its ``last``."""
+        first, last = F.col("items")[0], F.element_at("items", -1)
+        return self.pieces.select(*self.keys, "piece_no", first.alias("this"), last.alias("last"))
+
+    def _joinable_piece_ends(self) -> DataFrame:
+        """The same for at least the lists that reach outside piece 0; no other has two pieces.
+
+        While those are few, their ends come from their own rows, so that the shuffle of all pieces
+        is not read a second time.
+        """
+        # Unlike a test of the piece number, this lets Parquet skip whole row groups.
+        outside = ~F.col(self.position).between(1 - PIECE_LENGTH, PIECE_LENGTH - 1)
+        long_lists, measured = materialize_measuring(
+            self.rows.where(outside).select(*self.keys).distinct(), keys=F.count("*")
+        )
+        if measured["keys"] > MOST_BROADCAST_KEYS:
+            return self._piece_ends()
+        return (
+            self.rows.join(F.broadcast(long_lists), list(self.keys), "semi")
+            .groupBy(*self.keys, "piece_no")
+            .agg(F.min(self.item).alias("this"), F.max(self.item).alias("last"))
+        )
+
 
 def as_lists(rows: DataFrame, keys: Sequence[str], position: str) -> Lists:
     """Gather rows into lists whose items are structs of the position and all other columns."""
     others = [name for name in rows.columns if name != position and name not in keys]
-    items = F.sort_array(F.collect_set(F.struct(position, *others))).alias("items")
+    item = F.struct(position, *others)
+    items = F.sort_array(F.collect_set(item)).alias("items")
     piece = [*keys, "piece_no"]
     # Joining pieces up would add this filter on one side only, and so repeat the shuffle.
     numbered = rows.withColumn("piece_no", piece_number(position)).where(has_key(piece))
-    return Lists(numbered.groupBy(*piece).agg(items), keys)
+    return Lists(numbered.groupBy(*piece).agg(items), keys, numbered, position, item)
 
 
 def piece_number(position: str) -> Column:

@@ -53,7 +53,7 @@ def legs(stops: DataFrame, timed: bool = True) -> DataFrame:
     times = [departure_second().alias("departs"), arrival_second().alias("arrives")]
     ends = [F.col("previous.departs"), F.col("this.arrives")]
     calls = stops.select(*RUN, "src_seq", "stn_nm", *(times if timed else []))
-    moves = as_lists(calls, RUN, "src_seq").neighbours().select(
+    moves = as_lists(calls, RUN, "src_seq").neighbours(with_first=False).select(
         *RUN,
         F.col("this.src_seq"),
         F.col("previous.stn_nm").alias("from_stn"),

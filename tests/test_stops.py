@@ -5,8 +5,10 @@ from datetime import datetime
 
 import pytest
 
+from railtally.operators import sequences
+from railtally.operators.sequences import PIECE_LENGTH, as_lists
 from railtally.plans import stops, stops_sql
-from tests.support import assert_matches_sql, final_plan, rows_of, table
+from tests.support import assert_matches_sql, final_plan, frame, rows_of, table
 
 DAY = "20260317"
 
@@ -58,3 +60,37 @@ def test_no_day_is_lost_when_more_are_crowded_than_there_are_tasks(spark, monkey
     headways = stops.query_station_headways(spark, odd_tables)
     days = assert_matches_sql(headways, stops_sql.STATION_HEADWAYS, odd_tables)
     assert days > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_short_runs_are_paired_in_one_reading_of_one_shuffle(spark, small_tables):
+    plan = final_plan(stops.query_segment_run_times(spark, small_tables))
+    assert sum("trn_no" in keys for keys in shuffle_keys(plan)) == 1
+    assert "ReusedExchange" not in plan and plan.count("FileScan") == 1
+
+
+def test_legs_of_copies_null_keys_and_runs_of_several_pieces(spark):
+    calls = [stop("short", 1, "a", "06:00"), stop("short", 2, "b", arrives="06:10")] * 2
+    calls += [stop("long", 1, "a", "07:00"), stop("long", 5 * PIECE_LENGTH, "b", arrives="07:20")]
+    calls += [stop("below", -PIECE_LENGTH, "a"), stop("below", 0, "b")]
+    calls += [stop("blank", nth, name) for nth, name in enumerate(["a", None, "b", "", "a"])]
+    calls += [stop(None, 1, "a"), stop(None, PIECE_LENGTH, "b"), stop("short", None, "c")]
+    times = stops.segment_run_times(table(spark, "run_stops", calls))
+    assert rows_of(times) == [("a", "b", 3, 2, 600, 600, 900.0)]
+
+
+@pytest.mark.parametrize("most_keys", [1, 100])
+def test_leaving_out_the_first_items_changes_no_pair(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(sequences, "MOST_BROADCAST_KEYS", most_keys)
+    edges = [-(2**63), -PIECE_LENGTH, 1 - PIECE_LENGTH, PIECE_LENGTH - 1, PIECE_LENGTH, 2**63 - 1]
+    rows = [
+        (f"{low} {high}", position, value)
+        for low in edges
+        for high in edges
+        for position in (low, high, None)
+        for value in (None, 1, 1, 2)
+    ]
+    lists = as_lists(frame(spark, "key string, at long, value int", rows), ["key"], "at")
+    expected = lists.neighbours().where("previous IS NOT NULL")
+    pairs, columns = lists.neighbours(with_first=False), ("key", "previous.*", "this.*")
+    assert rows_of(pairs, *columns) == rows_of(expected, *columns)
+    assert ("Broadcast" in final_plan(pairs)) == (most_keys > len(edges) ** 2)
