Walk a text's words once in the licence scan

Symptom: The matching pass of the licence scan (op6) took 57 JVM seconds on 0.51 GB, against 41 for the counting pass over the same words.
Evidence: Its plan went through every word of every text twice, once for the rare words of notices and once for the first words of licence names.
Fix: One walk finds the places of both, and votes and names each pick theirs from that short list.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 518 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5084 -> 1550 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 59 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 254 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -49,13 +49,18 @@ def scan_licenses(
         raise ValueError("a scan needs notices and names, and each needs a word")
     rarity = _inverse_document_frequencies(carrier.rows, set().union(*spelled))
     postings = _postings(spelled, rarity, rare_words)
+    wanted = [*postings, *(_terms_of(name)[0] for name in names)]
 
     def scan(words: Column) -> Column:
-        alignments = let(_votes(words, postings), lambda votes: _tally(votes, rare_words, slack))
+        return let(_places_of(words, wanted), lambda places: findings(words, places))
+
+    def findings(words: Column, places: Column) -> Column:
+        votes = _votes(words, places, postings)
+        alignments = let(votes, lambda cast: _tally(cast, rare_words, slack))
         strong = F.filter(alignments, lambda found: found["score"] >= min_score)
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            _mentions(words, names).alias("mentions"),
+            _mentions(words, places, names).alias("mentions"),
             _verified(strong, words, notices, slack).alias("notices"),
         )
 
@@ -90,7 +95,7 @@ def _postings(
     return postings
 
 
-def _votes(words: Column, postings: Mapping[str, list[dict]]) -> Column:
+def _votes(words: Column, places: Column, postings: Mapping[str, list[dict]]) -> Column:
     """The notice and the ``origin`` that each rare word of a file speaks for, sorted."""
     index = F.map_from_arrays(_constant(list(postings)), _constant(list(postings.values())))
 
@@ -101,7 +106,8 @@ def _votes(words: Column, postings: Mapping[str, list[dict]]) -> Column:
 
         return F.transform(index[words[at]], vote)
 
-    return F.sort_array(F.flatten(F.transform(_places_of(words, list(postings)), votes_of)))
+    rare = F.filter(places, lambda at: words[at].isin(list(postings)))
+    return F.sort_array(F.flatten(F.transform(rare, votes_of)))
 
 
 def _tally(votes: Column, rare_words: int, slack: int) -> Column:
@@ -151,7 +157,7 @@ def _verified(alignments: Column, words: Column, notices: Sequence[Notice], slac
     return F.transform(F.reverse(let(ranked, best_of_each)), report)
 
 
-def _mentions(words: Column, names: Mapping[str, str]) -> Column:
+def _mentions(words: Column, places: Column, names: Mapping[str, str]) -> Column:
     spelled = [(_terms_of(name), label) for name, label in names.items()]
 
     def standing_at(at: Column) -> Column:
@@ -161,7 +167,7 @@ def _mentions(words: Column, names: Mapping[str, str]) -> Column:
 
         return F.array_compact(F.array(*(mention(*name) for name in spelled)))
 
-    openings = _places_of(words, [phrase[0] for phrase, _ in spelled])
+    openings = F.filter(places, lambda at: words[at].isin([phrase[0] for phrase, _ in spelled]))
     return F.flatten(F.transform(openings, standing_at))
 
 

@@ -1,5 +1,7 @@
 """Licence notices in files that are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,13 @@ def test_null_empty_and_repeated_files_all_come_back(spark):
 def test_texts_are_not_folded_character_by_character(spark):
     files = spark.range(3).select(F.format_string("MIT License %d", "id").alias("text"))
     assert "translate(" not in final_plan(scan_licenses(files))
+
+
+def test_one_walk_over_the_words_finds_both_names_and_notices(spark):
+    text = "the MIT license or the MIT way: grant every otter warm pebbles"
+    files = spark.range(1).select(F.format_string(f"{text} %d", "id").alias("text"))
+    common = frame(spark, "text string", [("you may now and",)] * 50)
+    scanned = scan_licenses(files.union(common), notices=[LICENCE])
+    assert len(re.findall(r"THEN lambda \w+#\d+ END", final_plan(scanned))) == 1
+    found = rows_of(scanned.where("score > 0"), "mentions", "notices")
+    assert found == [([("mit", 1)], [("toy", 3, 1.0)])]
